@@ -93,6 +93,11 @@ class TrainingSet:
         """The best vector of each user against fixed vectors of all the rated movies."""
         return _as_factors(self._refit("uid", self._start_from(movie_vectors), reg), "uid")
 
+    def largest_block(self) -> int:
+        """The most rated pairs in any block, which is what one task has to hold."""
+        blocks = self._pairs.selectExpr("posexplode(array(uid_block, mid_block))")
+        return blocks.groupBy(blocks.columns).count().agg(F.max("count")).first()[0] or 0
+
     def _movie_links(self) -> DataFrame:
         """Each movie with the user blocks that need its vector."""
         return self._pairs.groupBy(F.col("mid").alias("id")).agg(

@@ -9,12 +9,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are many and small, so their fixed costs matter most.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "marquee",
@@ -25,5 +33,6 @@ def build_session(
     conf = SparkConf().setAppName(app_name)
     if master:
         conf.setMaster(master)
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    conf.setAll(list({**DEFAULT_SETTINGS, **local, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

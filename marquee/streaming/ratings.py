@@ -94,7 +94,8 @@ def monthly_counts_stream(
         after = batch.cache(before.union(new).groupBy(PAIR).agg(F.min("ts").alias("ts")))
         first_times.replace(after, batch.position)
         cell = [year_month(F.col("ts")).alias("yearmonth"), "mid"]
-        batch.add_counts(counts, _moves(before, after, cell, "n_ratings"), ["mid", "yearmonth"])
+        moves = _moves(before, after, cell, "n_ratings").where("yearmonth is not null")
+        batch.add_counts(counts, moves, ["mid", "yearmonth"])
 
     run_batches(_events(warehouse, feed), update, warehouse, "monthly_counts", feed)
     return counts.read()
