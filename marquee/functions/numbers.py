@@ -23,9 +23,14 @@ def finite(column: str) -> Column:
     return F.when(is_finite(column), F.col(column))
 
 
-def comparable(score: Column | str) -> Column:
-    """A computed score as thresholds and rankings see it, free of summation-order noise."""
-    return F.round(score, SCORE_DECIMALS)
+def comparable(score: str) -> Column:
+    """A computed score as thresholds and rankings see it: at six decimals, free of summing noise.
+
+    This is ``round`` in plain arithmetic; Spark's own goes through a decimal text for every row.
+    """
+    scale = f"1e{SCORE_DECIMALS}"
+    nearest = f"signum({score}) * floor(abs({score}) * {scale} + 0.5d) / {scale}"
+    return F.expr(f"if(abs({score}) < 1e9, {nearest}, {score})")
 
 
 def parse_integer(text: Column) -> Column:

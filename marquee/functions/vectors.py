@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix; ``dtype=None`` keeps their precision."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: str = "float64") -> np.ndarray:
+    """Equally long Arrow lists as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     values = np.asarray(vectors.flatten().to_numpy(zero_copy_only=False), dtype=dtype)
@@ -26,6 +26,23 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, which Spark copies whole instead of number by number."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    return rows.cast(pa.binary())
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The inverse of ``pack``."""
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    width = len(packed[0].as_py())
+    rows = packed.cast(pa.binary(width))
+    data = rows.buffers()[1].slice(rows.offset * width, len(rows) * width)
+    return np.frombuffer(data, dtype).reshape(len(rows), -1)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product in double precision; null if either vector is null."""
     products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))

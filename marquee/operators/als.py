@@ -14,10 +14,12 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.least_squares import solve_block, solve_equations
+from marquee.functions.vectors import from_matrix, pack, to_matrix, unpack
 from marquee.operators.joins import lookup_join, union_all
 from marquee.operators.statistics import with_finite_score
 from marquee.runtime import materialize, task_count
@@ -60,8 +62,9 @@ class TrainingSet:
         )
         n_pairs = pairs.count()
         if block_pairs is None:
-            per_core = math.ceil(n_pairs / spark.sparkContext.defaultParallelism)
-            block_pairs = min(max(per_core, _MIN_BLOCK_PAIRS), _NUMBERS_PER_BLOCK // n_factors)
+            per_core = max(n_pairs / spark.sparkContext.defaultParallelism, _MIN_BLOCK_PAIRS)
+            blocks_per_core = math.ceil(per_core * n_factors / _NUMBERS_PER_BLOCK)
+            block_pairs = math.ceil(per_core / blocks_per_core)
         n_blocks = max(1, math.ceil(n_pairs / block_pairs))
         self._n_tasks = min(n_blocks, task_count(spark))
         self._pairs, self._split_sides = _assign_blocks(pairs, n_blocks, block_pairs)
@@ -80,18 +83,19 @@ class TrainingSet:
         """
         noise = f"xxhash64(id, factor, {seed}) / {2.0**63 * math.sqrt(n_factors)}d"
         features = f"transform(sequence(1, {n_factors}), factor -> if(factor = 1, 1, {noise}))"
-        start = self._movie_links().withColumn("features", F.expr(features).cast("array<float>"))
-        return self._alternate(start, reg, iterations)
+        start = self._movie_links().withColumn("features", F.expr(features))
+        return self._alternate(start, reg, iterations, "float32")
 
     def refine(
         self, movie_vectors: DataFrame, reg: float = REGULARISATION, iterations: int = ITERATIONS
     ) -> Factors:
         """Train in double precision from given vectors, which must cover every rated movie."""
-        return self._alternate(self._start_from(movie_vectors), reg, iterations)
+        return self._alternate(self._start_from(movie_vectors), reg, iterations, "float64")
 
     def fit_users(self, movie_vectors: DataFrame, reg: float = REGULARISATION) -> DataFrame:
         """The best vector of each user against fixed vectors of all the rated movies."""
-        return _as_factors(self._refit("uid", self._start_from(movie_vectors), reg), "uid")
+        movies = _packed(self._start_from(movie_vectors), "float64")
+        return _as_factors(self._refit("uid", movies, reg, "float64"), "uid", "float64")
 
     def largest_block(self) -> int:
         """The most rated pairs in any block, which is what one task has to hold."""
@@ -105,21 +109,22 @@ class TrainingSet:
         )
 
     def _start_from(self, movie_vectors: DataFrame) -> DataFrame:
-        given = movie_vectors.selectExpr("mid as id", "cast(features as array<double>) as features")
-        return self._movie_links().join(given, "id")
+        return self._movie_links().join(movie_vectors.selectExpr("mid as id", "features"), "id")
 
-    def _alternate(self, movies: DataFrame, reg: float, iterations: int) -> Factors:
+    def _alternate(self, start: DataFrame, reg: float, iterations: int, dtype: str) -> Factors:
         if iterations < 1:
             raise ValueError("Training needs at least one iteration.")
+        movies = _packed(start, dtype)
         for iteration in range(1, iterations + 1):
-            users = self._refit("uid", movies, reg)
+            users = self._refit("uid", movies, reg, dtype)
             if iteration == iterations or iteration % _ITERATIONS_PER_LINEAGE == 0:
                 users = materialize(users)
-            movies = self._refit("mid", users, reg)
-        return Factors(_as_factors(users, "uid"), materialize(_as_factors(movies, "mid")))
+            movies = self._refit("mid", users, reg, dtype)
+        movies = materialize(_as_factors(movies, "mid", dtype))
+        return Factors(_as_factors(users, "uid", dtype), movies)
 
-    def _refit(self, side: str, partners: DataFrame, reg: float) -> DataFrame:
-        """New vectors of one side, as (id, n_ratings, features, wanted_by), from the other's."""
+    def _refit(self, side: str, partners: DataFrame, reg: float, dtype: str) -> DataFrame:
+        """New vectors of one side, as (id, n_ratings, packed, wanted_by), from the other's."""
         if reg <= 0:
             raise ValueError("The regularisation must be positive.")
         pairs = self._pairs.selectExpr(
@@ -131,20 +136,19 @@ class TrainingSet:
             f"{side}_split as split",
             f"{_PARTNER[side]}_block as partner_block",
         )
-        sent = partners.selectExpr("explode(wanted_by) as block", "id", "features")
-        vector_type = partners.schema["features"].dataType.simpleString()
+        sent = partners.selectExpr("explode(wanted_by) as block", "id", "packed")
         pair_blocks, vector_blocks = (
             rows.repartitionById(self._n_tasks, "block").groupBy("block") for rows in (pairs, sent)
         )
         solved = pair_blocks.cogroup(vector_blocks).applyInArrow(
-            lambda block, vectors: solve_block(block, vectors, reg),
-            f"id bigint, n_ratings bigint, features {vector_type}, wanted_by array<int>, "
+            lambda block, vectors: solve_block(block, vectors, reg, dtype),
+            "id bigint, n_ratings bigint, packed binary, wanted_by array<int>, "
             "equations array<double>",
         )
         if side not in self._split_sides:
             return solved.drop("equations")
         solved = materialize(solved)
-        joined = _join_shares(solved.where("size(equations) > 0"), vector_type)
+        joined = _join_shares(solved.where("size(equations) > 0"), dtype)
         return solved.where("size(equations) = 0").drop("equations").unionByName(joined)
 
 
@@ -204,7 +208,7 @@ def _assign_blocks(pairs: DataFrame, n_blocks: int, block_pairs: int) -> tuple[D
     return (materialize(pairs) if split_sides else pairs), split_sides
 
 
-def _join_shares(shares: DataFrame, vector_type: str) -> DataFrame:
+def _join_shares(shares: DataFrame, dtype: str) -> DataFrame:
     """Sum the blocks' shares of each split id's equations, number by number, and solve them."""
     sums = (
         shares.selectExpr("id", "posexplode(equations) as (place, number)")
@@ -216,18 +220,34 @@ def _join_shares(shares: DataFrame, vector_type: str) -> DataFrame:
         shares.select("id", "n_ratings"),
         shares.selectExpr("id", "explode(wanted_by) as block").distinct(),
     ]
-    solve = F.arrow_udf(solve_equations, "array<double>")
+
+    @F.arrow_udf("binary")
+    def solve(equations: pa.Array) -> pa.Array:
+        return solve_equations(equations, dtype)
+
     return (
         union_all(parts)
         .groupBy("id")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
-            F.expr("sort_array(collect_list(entry)).number as features"),
+            solve(F.expr("sort_array(collect_list(entry)).number")).alias("packed"),
             F.collect_set("block").alias("wanted_by"),
         )
-        .withColumn("features", solve("features").cast(vector_type))
     )
 
 
-def _as_factors(vectors: DataFrame, side: str) -> DataFrame:
-    return vectors.selectExpr(f"id as {side}", "n_ratings", "features")
+def _packed(vectors: DataFrame, dtype: str) -> DataFrame:
+    @F.arrow_udf("binary")
+    def to_bytes(features: pa.Array) -> pa.Array:
+        return pack(to_matrix(features, dtype))
+
+    return vectors.withColumn("packed", to_bytes("features"))
+
+
+def _as_factors(vectors: DataFrame, side: str, dtype: str) -> DataFrame:
+    @F.arrow_udf("array<float>" if dtype == "float32" else "array<double>")
+    def to_numbers(packed: pa.Array) -> pa.Array:
+        return from_matrix(unpack(packed, dtype))
+
+    features = to_numbers("packed").alias("features")
+    return vectors.select(F.col("id").alias(side), "n_ratings", features)

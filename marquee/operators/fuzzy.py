@@ -10,7 +10,7 @@ Both sides are given keys such that strings within two edits always share one:
 from pyspark.sql import DataFrame
 
 from marquee.operators.joins import Sliced, tiled_join
-from marquee.runtime import materialize
+from marquee.runtime import materialize_all
 
 MAX_EDITS = 2
 _LONGEST_SHORT_TERM = 14
@@ -34,9 +34,8 @@ def near_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         f"""explode(if(length(term) <= {_LONGEST_SHORT_TERM},
                        {_deletions("term")}, {_pieces("term", 0)})) as key""",
     )
-    sharing = tiled_join(
-        Sliced(materialize(text_keys), "text"), Sliced(materialize(term_keys), "term"), ["key"]
-    )
+    text_keys, term_keys = materialize_all(text_keys, term_keys)
+    sharing = tiled_join(Sliced(text_keys, "text"), Sliced(term_keys, "term"), ["key"])
     allowed = f"case when length(text) <= 2 then 0 when length(text) <= 5 then 1 else {MAX_EDITS} end"
     return (
         sharing.selectExpr("text", "term", f"levenshtein(text, term, {MAX_EDITS}) as edits")

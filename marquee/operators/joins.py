@@ -14,6 +14,8 @@ TILE_COLUMNS = ("_left_slice", "_right_slice")
 MAX_LISTED_KEYS = 200
 # Up to this many keys are broadcast, so that the table they select from is not shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
+# Up to this many narrow rows are broadcast in a many-to-many join, which then needs no tiles.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup_join(
@@ -25,7 +27,7 @@ def lookup_join(
     partitions of ``rows``, but only if the join shares its shuffles with no aggregate or window
     before or after it. Adding the hash of the key to the key gives it shuffles of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     hashed = f"xxhash64({', '.join(keys)}) as _key_hash"
     joined = rows.selectExpr("*", hashed).join(
         table.selectExpr("*", hashed), [*keys, "_key_hash"], how
@@ -65,11 +67,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 class Sliced(NamedTuple):
-    """One side of a many-to-many join: within a key, it is cut by ``by`` into slices of ``size``."""
+    """One side of a many-to-many join: within a key, it is cut by ``by`` into slices of ``size``.
+
+    ``n_rows`` spares counting the rows where their number is known.
+    """
 
     rows: DataFrame
-    by: str
+    by: str | Sequence[str]
     size: int = 512
+    n_rows: int | None = None
 
 
 def tile(left: Sliced, right: Sliced, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +100,7 @@ def tile(left: Sliced, right: Sliced, on: Sequence[str]) -> tuple[DataFrame, Dat
     def spread(side: Sliced, own: str, other: str) -> DataFrame:
         return lookup_join(side.rows, grid, on).selectExpr(
             *side.rows.columns,
-            f"int(pmod(xxhash64({side.by}), {own}s)) as {own}",
+            f"int(pmod(xxhash64({', '.join(_names(side.by))}), {own}s)) as {own}",
             f"explode(sequence(0, {other}s - 1)) as {other}",
         )
 
@@ -107,6 +113,17 @@ def by_tile(side: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def tiled_join(left: Sliced, right: Sliced, on: Sequence[str]) -> DataFrame:
-    """An inner equi-join for keys that are frequent on both sides; see ``tile``."""
+    """An inner equi-join that multiplies rows, which adaptive execution cannot foresee.
+
+    The right side is counted first, so it should be a stored table. If it is small, spreading the
+    left side evenly is enough; otherwise both are salted by ``tile``.
+    """
+    if (right.n_rows or right.rows.count()) <= MAX_BROADCAST_ROWS:
+        spread = left.rows.repartition(task_count(left.rows.sparkSession), *_names(left.by))
+        return spread.join(F.broadcast(right.rows), list(on))
     left_tiles, right_tiles = (by_tile(side, on) for side in tile(left, right, on))
     return left_tiles.join(right_tiles.hint("merge"), [*on, *TILE_COLUMNS]).drop(*TILE_COLUMNS)
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup_join
+from marquee.runtime import materialize
 
 HASHED_FEATURES = 50
 
@@ -35,6 +36,7 @@ def hashed_term_counts(
 
 def tfidf(counts: DataFrame, n_movies: int) -> DataFrame:
     """Add ``df`` and ``weight`` = tf * ln((N + 1) / (df + 1)); N counts movies without terms too."""
+    counts = materialize(counts)
     frequencies = counts.groupBy("term").agg(F.count("tf").alias("df"))
     return lookup_join(counts, frequencies, "term").selectExpr(
         "mid", "term", "tf", "df", f"tf * ln({n_movies + 1} / (df + 1)) as weight"

@@ -1,9 +1,11 @@
 """What jobs need from the cluster: shared scratch space and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
@@ -15,24 +17,42 @@ from marquee.sources.files import Location
 
 T = TypeVar("T")
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the folder that ``spark.checkpoint.dir`` names.
 
-    It lasts until the application exits. Only a local session may leave the setting out.
+    It lasts until the application exits, or to the end of the enclosing ``scratch_scope``. Only a
+    local session may leave the setting out.
     """
+    return f"{_scope.get() or _application_scratch(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block at its end, so that endless jobs do not pile them up."""
+    with Location(spark, _application_scratch(spark)).temporary_folder("scope") as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _application_scratch(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = Path(tempfile.gettempdir()).as_uri()
-    return f"{_scratch_root(spark, shared)}/{label}-{uuid4().hex}"
+    return _own_folder(spark, shared)
 
 
 @cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    return Location(spark, shared).make_temporary_folder("marquee").path
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Location(spark, shared).folder_until_exit("marquee").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work far exceeds its input, which must not be coalesced."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,5 +83,8 @@ def concurrently(
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

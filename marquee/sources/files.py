@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,7 +53,17 @@ class Location:
         if not self._files.rename(draft._path, final._path):
             raise OSError(f"Could not create {final.path}")
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a uniquely named subfolder that is removed at the end of the block."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
+    def folder_until_exit(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that is removed when the application exits."""
         folder = self / f"{prefix}-{uuid4().hex}"
         self._files.mkdirs(folder._path)

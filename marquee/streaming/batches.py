@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.operators.joins import key_selection
-from marquee.runtime import task_count
+from marquee.runtime import materialize, scratch_scope
 from marquee.sources.feeds import Feed
 from marquee.sources.tables import Position, Table
 from marquee.sources.warehouse import Warehouse
@@ -23,20 +23,9 @@ class Batch:
 
     def __init__(self, rows: DataFrame, position: Position):
         self.position = position
-        self._cached: list[DataFrame] = []
-        # Coalescing also hides the sort order of a streaming aggregate, which Spark fails to cache.
-        self.rows = self.cache(rows.coalesce(task_count(rows.sparkSession)))
+        self.rows = materialize(rows)
         self.size = self.rows.count()
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need until the batch is done."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def release(self) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
     def touched(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
         """A selection of the rows that agree with some row of the batch in these columns."""
         return key_selection(self.rows.select(*columns), self.size)
@@ -47,7 +36,7 @@ class Batch:
         ``key`` is the table's key. The result is the counts that the touched keys have afterwards.
         """
         *groups, count = changes.columns
-        changes = self.cache(changes.groupBy(groups).agg(F.sum(count).alias(count)))
+        changes = materialize(changes.groupBy(groups).agg(F.sum(count).alias(count)))
         keys = changes.select(*key)
         stored = table.read(self.position, key_selection(keys, changes.count()))
         totals = stored.unionByName(changes).groupBy(groups).agg(F.sum(count).alias(count))
@@ -72,12 +61,10 @@ def run_batches(
     """Give ``handle`` each batch of the stream's new or updated rows, unless it is empty."""
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(rows, Position(name, batch_id))
-        try:
+        with scratch_scope(warehouse.spark):
+            batch = Batch(rows, Position(name, batch_id))
             if batch.size:
                 handle(batch)
-        finally:
-            batch.release()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     run_query(writer, warehouse, name, feed)

@@ -13,7 +13,7 @@ from marquee.functions.dates import year_month
 from marquee.operators.joins import union_all, without_keys
 from marquee.operators.ratings import PAIR, apply_changes, latest_events
 from marquee.operators.statistics import monthly_counts, monthly_totals, with_finite_score
-from marquee.runtime import concurrently
+from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming.batches import Batch, run_batches
@@ -34,7 +34,7 @@ def rating_upsert_stream(
         changes = batch.rows.selectExpr(
             *PAIR, "score as new_score", "first_ts as new_ts", "false as removed"
         )
-        stored = batch.cache(batch.touched(*PAIR)(starting))
+        stored = materialize(batch.touched(*PAIR)(starting))
         ratings.replace(apply_changes(stored, changes), batch.position)
 
     run_batches(latest_events(_events(warehouse, feed)), merge, warehouse, "rating_upsert", feed)
@@ -55,8 +55,8 @@ def movie_statistics_stream(
 
     def update(batch: Batch) -> None:
         at = batch.position
-        before = batch.cache(scores.read(at, batch.touched(*PAIR)))
-        after = batch.cache(latest_events(before.unionByName(batch.rows)))
+        before = materialize(scores.read(at, batch.touched(*PAIR)))
+        after = materialize(latest_events(before.unionByName(batch.rows)))
         moves = _moves(before, after, ["mid", "score"], "n_raters")
         contributions = [
             batch.add_counts(score_counts, moves, ["mid"]),
@@ -89,9 +89,9 @@ def monthly_counts_stream(
 
     def update(batch: Batch) -> None:
         of_pairs = batch.touched(*PAIR)
-        before = batch.cache(first_times.read(batch.position, of_pairs))
+        before = materialize(first_times.read(batch.position, of_pairs))
         new = without_keys(batch.rows.select(before.columns), of_pairs(history), PAIR)
-        after = batch.cache(before.union(new).groupBy(PAIR).agg(F.min("ts").alias("ts")))
+        after = materialize(before.union(new).groupBy(PAIR).agg(F.min("ts").alias("ts")))
         first_times.replace(after, batch.position)
         cell = [year_month(F.col("ts")).alias("yearmonth"), "mid"]
         moves = _moves(before, after, cell, "n_ratings").where("yearmonth is not null")

@@ -11,7 +11,7 @@ from marquee.operators.joins import lookup_join
 from marquee.operators.requests import accepted, of_route, screen
 from marquee.operators.text_index import field_lengths, tag_term_counts
 from marquee.operators.tfidf import term_counts
-from marquee.runtime import concurrently
+from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming.batches import Batch, run_batches
@@ -36,7 +36,7 @@ def tag_index_stream(
         profiles = batch.touched("username")(warehouse.read("user_profiles"))
         listed = batch.touched("mid")(warehouse.read("movies").select("mid"))
         tags = lookup_join(accepted(screen(batch.rows, profiles)), listed, "mid")
-        added = batch.cache(term_counts(tags, words("text")))
+        added = materialize(term_counts(tags, words("text")))
         totals = batch.add_counts(postings, added, posting)
         new_postings = totals.join(added, [*posting, "tf"], "left_semi")
         updates = [
@@ -67,11 +67,11 @@ def account_changes_stream(
 
     def merge(batch: Batch) -> None:
         at, of_hashes = batch.position, batch.touched("uid")
-        requests = batch.cache(kept_requests.read(at, of_hashes).unionByName(batch.rows))
+        requests = materialize(kept_requests.read(at, of_hashes).unionByName(batch.rows))
         # A stored profile matters under its uid and, should that differ, under its name's hash.
         hashes = F.explode(F.array_distinct(F.array("uid", name_hash("username"))))
         filed = starting.select(hashes.alias("uid"), F.struct(*starting.columns).alias("profile"))
-        involved = batch.cache(of_hashes(filed).select("profile.*"))
+        involved = materialize(of_hashes(filed).select("profile.*"))
         names = requests.select("username").distinct()
         writes = [
             partial(profiles.replace, replay_accounts(involved, requests), at, names),

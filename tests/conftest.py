@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from marquee.operators import joins
 from marquee.session import build_session
 from tests.sites import ODD_SITE, write_tables
 
@@ -56,3 +57,10 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def without_broadcasts(settings, monkeypatch):
+    """Make small tables take the joins that large ones do."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marquee.operators import vector_index
+from marquee.operators import factor_lists, vector_index
 from marquee.operators.als import Factors, fit_als
 from marquee.operators.factor_lists import best_movies, nearest_movies
 from marquee.plans import collaborative
@@ -20,6 +20,12 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(vector_index, "TILE_QUERIES", 50)
 
 
+@pytest.fixture
+def small_cells(monkeypatch):
+    """Cells so small that the sample catalogue has a dozen, most of which can be skipped."""
+    monkeypatch.setattr(factor_lists, "APPROXIMATE_CELL_ITEMS", 30)
+
+
 def clustered_vectors(n: int, seed: int) -> list[tuple]:
     """Vectors in clusters, a third of them copies of one, with a zero and extreme ids."""
     draw = np.random.default_rng(seed)
@@ -63,13 +69,13 @@ def test_rated_movies_are_left_out_before_the_cut(spark, small_tiles):
     assert_rows(found, expected)
 
 
-def test_approximate_neighbours_find_nine_in_ten(spark, larger_site):
+def test_approximate_neighbours_find_nine_in_ten(spark, larger_site, small_cells):
     everything = brute_force.nearest(as_vectors(read_rows(larger_site, "movie_vectors")), None, 0.8)
     found = collaborative.approximate_vector_neighbours(spark, larger_site).collect()
     assert_nearly_all_found(found, everything, 20)
 
 
-def test_approximate_user_lists_find_nine_in_ten_and_leave_nobody_out(spark, larger_site):
+def test_approximate_user_lists_find_nine_in_ten_and_leave_nobody_out(spark, larger_site, small_cells):
     listed = {row[0] for row in read_rows(larger_site, "movies")}
     movies = as_vectors(row for row in read_rows(larger_site, "movie_vectors") if row[0] in listed)
     users = as_vectors(read_rows(larger_site, "user_vectors"))
