@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -45,7 +46,7 @@ _JOB_MODULES = (
 )
 
 _OPTIONS = {
-    "delivery_dir": ("--delivery", "folder with the text files movies, ratings and tags"),
+    "delivery": ("--delivery", "folder with the text files movies, ratings and tags"),
     "run_id": ("--run-id", "name of this run; a restart under it skips the finished stages"),
     "time_zone": ("--time-zone", "zone in which months begin (default: UTC)"),
 }
@@ -59,7 +60,7 @@ def jobs() -> dict[str, Callable]:
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "inputs"]
     }
 
 
@@ -82,8 +83,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if "feed" in parameters:
         arguments["feed"] = feed_from(options)
     result = job(spark, **arguments)
-    if "output_dir" not in parameters and options.output_dir:
-        path = f"{options.output_dir}/{options.job}.parquet"
+    if "output" not in parameters and options.output:
+        path = f"{options.output}/{options.job}.parquet"
         result.write.mode("overwrite").parquet(path)
         result = spark.read.parquet(path)
     if options.show:
@@ -97,6 +98,8 @@ def feed_from(options: argparse.Namespace) -> Feed:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("marquee").setLevel(logging.INFO)
     spark = build_session(f"marquee {options.job}", options.master, dict(options.conf))
     try:
         run(spark, options)
@@ -107,9 +110,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
     add = command.add_argument
     pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    add("--input", dest="input_dir", required=True, help="location of the input tables")
-    add("--output", dest="output_dir", required="output_dir" in parameters, help="where to publish")
-    add("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
+    add("--input", dest="inputs", nargs="+", required=True, help="table locations, in search order")
+    add("--output", required="output" in parameters, help="where to publish")
+    add("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     add("--master", help="Spark master; leave it out under spark-submit")
     add("--conf", help="a Spark setting", **pairs)
     for parameter, (flag, meaning) in _OPTIONS.items():
@@ -118,7 +121,7 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) ->
     if "feed" in parameters:
         add("--once", action="store_true", help="work off what has arrived, then stop")
         add("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds per batch")
-        add("--format", default="parquet", help="parquet, json, csv, orc, text or kafka")
+        add("--format", default="parquet", help="parquet, orc, json, text, kafka or payloads")
         add("--path", help="the feed's files, if they are not in the input location")
         add("--option", help="an option of the stream reader", **pairs)
 

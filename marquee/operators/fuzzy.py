@@ -26,7 +26,8 @@ def near_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         "text",
         f"""explode(array_union(
             if(length(text) <= {_LONGEST_SHORT_TERM + MAX_EDITS}, {_deletions("text")}, array()),
-            if(length(text) > {_LONGEST_SHORT_TERM - MAX_EDITS}, {_pieces("text", MAX_EDITS)}, array())
+            if(length(text) > {_LONGEST_SHORT_TERM - MAX_EDITS},
+               {_pieces("text", MAX_EDITS)}, array())
         )) as key""",
     )
     term_keys = terms.selectExpr(
@@ -36,7 +37,7 @@ def near_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     )
     text_keys, term_keys = materialize_all(text_keys, term_keys)
     sharing = tiled_join(Sliced(text_keys, "text"), Sliced(term_keys, "term"), ["key"])
-    allowed = f"case when length(text) <= 2 then 0 when length(text) <= 5 then 1 else {MAX_EDITS} end"
+    allowed = f"if(length(text) <= 2, 0, if(length(text) <= 5, 1, {MAX_EDITS}))"
     return (
         sharing.selectExpr("text", "term", f"levenshtein(text, term, {MAX_EDITS}) as edits")
         .where(f"edits between 0 and {allowed}")
@@ -65,4 +66,5 @@ def _pieces(column: str, slack: int) -> str:
     return f"""flatten(flatten(
         transform(sequence(length({column}) - {slack}, length({column}) + {slack}), size ->
         transform(sequence(0, {n_pieces - 1}), number ->
-        transform(sequence(-{slack}, {slack}), shift -> concat_ws(':', size, number, {piece}))))))"""
+        transform(sequence(-{slack}, {slack}), shift ->
+            concat_ws(':', size, number, {piece}))))))"""

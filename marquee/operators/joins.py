@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -96,15 +97,29 @@ def tile(left: Sliced, right: Sliced, on: Sequence[str]) -> tuple[DataFrame, Dat
         )
         .where("_left_slices > 0 and _right_slices > 0")
     )
+    return _salted(left, right, lambda rows: lookup_join(rows, grid, on))
 
-    def spread(side: Sliced, own: str, other: str) -> DataFrame:
-        return lookup_join(side.rows, grid, on).selectExpr(
+
+def tile_single_key(left: Sliced, right: Sliced) -> tuple[DataFrame, DataFrame]:
+    """The same as ``tile`` for sides that hold just one key and whose ``n_rows`` are known."""
+    n_slices = {
+        f"{column}s": F.lit(max(1, math.ceil(side.n_rows / side.size)))
+        for column, side in zip(TILE_COLUMNS, (left, right))
+    }
+    return _salted(left, right, lambda rows: rows.withColumns(n_slices))
+
+
+def _salted(
+    left: Sliced, right: Sliced, with_n_slices: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    def salt(side: Sliced, own: str, other: str) -> DataFrame:
+        return with_n_slices(side.rows).selectExpr(
             *side.rows.columns,
             f"int(pmod(xxhash64({', '.join(_names(side.by))}), {own}s)) as {own}",
             f"explode(sequence(0, {other}s - 1)) as {other}",
         )
 
-    return spread(left, *TILE_COLUMNS), spread(right, *reversed(TILE_COLUMNS))
+    return salt(left, *TILE_COLUMNS), salt(right, *reversed(TILE_COLUMNS))
 
 
 def by_tile(side: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -37,8 +37,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int | None) ->
 
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows overall with their ``rank``. Only those ``n`` pass through one task."""
-    whole_chart = Window.partitionBy(F.lit(0)).orderBy(*order)
-    return rows.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(whole_chart))
+    first = rows.orderBy(*order).limit(n)
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -16,15 +16,20 @@ def of_route(requests: DataFrame, *routes: str) -> DataFrame:
 
 
 def with_profile(
-    requests: DataFrame, profiles: DataFrame, *columns: str, how: str = "inner"
+    requests: DataFrame,
+    profiles: DataFrame,
+    *columns: str,
+    on: str = "username",
+    how: str = "inner",
 ) -> DataFrame:
-    """Add ``uid`` and further ``columns`` of the profile that has exactly the request's name."""
-    return lookup_join(requests, profiles.select("username", "uid", *columns), "username", how)
+    """Add name, uid and ``columns`` of the profile with exactly the request's name, or its uid."""
+    return lookup_join(requests, profiles.select("username", "uid", *columns), on, how)
 
 
 def list_requests(requests: DataFrame, profiles: DataFrame, route: str) -> DataFrame:
     """The requests of known users for a list of at least one movie, with their preferences."""
-    asked = of_route(requests, route).where("num > 0").select("request_id", "username", "mid", "num")
+    wanting = of_route(requests, route).where("num > 0")
+    asked = wanting.select("request_id", "username", "mid", "num")
     return with_profile(asked, profiles, "pref_genres")
 
 

@@ -57,20 +57,16 @@ def all_time_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def score_histograms(users: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Ten rows (bucket, n_ratings) for each row of ``users``: its uid's ratings by half stars."""
+def with_score_counts(users: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add ``counts``: how many ratings each row's uid has given for 1 to 10 half stars."""
     counts = ", ".join(f"count_if(bucket = {bucket})" for bucket in HALF_STAR_BUCKETS)
     histograms = (
         ratings.select("uid", half_star_bucket("score").alias("bucket"))
         .groupBy("uid")
         .agg(F.expr(f"array({counts}) as counts"))
     )
-    filled = f"coalesce(counts, array_repeat(0L, {len(HALF_STAR_BUCKETS)}))"
-    return (
-        lookup_join(users, histograms, "uid", "left")
-        .selectExpr(*users.columns, f"posexplode({filled}) as (place, n_ratings)")
-        .selectExpr(*users.columns, "place + 1 as bucket", "n_ratings")
-    )
+    filled = F.expr(f"coalesce(counts, array_repeat(0L, {len(HALF_STAR_BUCKETS)}))")
+    return lookup_join(users, histograms, "uid", "left").withColumn("counts", filled)
 
 
 def user_activity(ratings: DataFrame, profiles: DataFrame) -> DataFrame:

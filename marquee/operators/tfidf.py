@@ -35,7 +35,7 @@ def hashed_term_counts(
 
 
 def tfidf(counts: DataFrame, n_movies: int) -> DataFrame:
-    """Add ``df`` and ``weight`` = tf * ln((N + 1) / (df + 1)); N counts movies without terms too."""
+    """Add ``df`` and ``weight`` = tf * ln((N + 1) / (df + 1)), where N counts all movies."""
     counts = materialize(counts)
     frequencies = counts.groupBy("term").agg(F.count("tf").alias("df"))
     return lookup_join(counts, frequencies, "term").selectExpr(

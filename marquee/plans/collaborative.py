@@ -1,5 +1,6 @@
 """Collaborative filtering: training and judging factor models, and the lists they give."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from marquee.operators.ranking import nest, unnest
 from marquee.operators.ratings import PAIR
 from marquee.operators.statistics import with_finite_score
 from marquee.runtime import concurrently
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Inputs, Warehouse
 
 # The share of the exact lists that approximate searches aim for; 0.9 is the least acceptable.
 TARGET_RECALL = 0.96
 
+_log = logging.getLogger(__name__)
+
 
 def stored_model(warehouse: Warehouse) -> Factors:
     """The factors that are in service."""
@@ -31,9 +34,10 @@ def publish_user_lists(warehouse: Warehouse, model: Factors) -> DataFrame:
 
 
 def publish_similar_movies(warehouse: Warehouse, vectors: DataFrame) -> DataFrame:
-    """Replace the table of each movie's nearest movies; return it as (mid, other_mid, sim, rank)."""
+    """Replace the table of each movie's nearest; return it as (mid, other_mid, sim, rank)."""
     edge = ("mid", "other_mid", "sim")
-    return unnest(warehouse.overwrite("similar_movies", nest(nearest_movies(vectors), *edge)), *edge)
+    lists = nest(nearest_movies(vectors), *edge)
+    return unnest(warehouse.overwrite("similar_movies", lists), *edge)
 
 
 def publish_model_lists(warehouse: Warehouse) -> list[DataFrame]:
@@ -49,67 +53,70 @@ def publish_model_lists(warehouse: Warehouse) -> list[DataFrame]:
 
 
 def offline_recommender_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Train the model, then publish each user's 20 best movies and each movie's 20 nearest."""
-    user_lists, similar_movies = publish_model_lists(Warehouse(spark, input_dir, output_dir))
+    user_lists, similar_movies = publish_model_lists(Warehouse(spark, inputs, output))
     return user_lists.selectExpr("'user' as kind", "uid as owner_id", "rank", "mid", "score").union(
         similar_movies.selectExpr("'movie'", "mid", "rank", "other_mid", "sim")
     )
 
 
-def als_factors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_factors(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Train the model and keep its user and movie factors for later jobs."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     return _publish_factors(warehouse, fit_als(warehouse.read("ratings")))
 
 
-def als_warm_start(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_warm_start(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Refresh the model in service on today's ratings, starting from its movie vectors."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     model = warm_start(warehouse.read("ratings"), warehouse.read("movie_vectors"))
     return _publish_factors(warehouse, model)
 
 
-def new_user_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+def new_user_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Vectors for the raters whom the model in service does not know, without retraining it."""
-    warehouse = Warehouse(spark, input_dir)
+    warehouse = Warehouse(spark, inputs)
     model = stored_model(warehouse)
     return fold_in_users(without_keys(warehouse.read("ratings"), model.users, "uid"), model.movies)
 
 
-def holdout_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ratings, split at random but repeatably into 80% for training and 20% for testing."""
-    return with_side(Warehouse(spark, input_dir).read("ratings"))
+    return with_side(Warehouse(spark, inputs).read("ratings"))
 
 
-def als_holdout_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+def als_holdout_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Train on four fifths of the pairs and predict the other fifth, to judge the model.
 
     The side of a row follows from its ids, so the repeats of a pair cannot leak into training.
     """
-    ratings = with_finite_score(Warehouse(spark, input_dir).read("ratings"))
+    ratings = with_finite_score(Warehouse(spark, inputs).read("ratings"))
     held_out = F.expr("pmod(uid, 5) = pmod(mid, 5)")
     actuals = ratings.where(held_out).groupBy(PAIR).agg(F.avg("score").alias("actual"))
     return with_prediction(actuals, fit_als(ratings.where(~held_out)))
 
 
-def als_tuning_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_tuning_job(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Compare twelve settings of factors and regularisation by hold-out error; flag the best."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    return warehouse.overwrite("tuning_results", tune(warehouse.read("ratings")))
+    warehouse = Warehouse(spark, inputs, output)
+    results = warehouse.overwrite("tuning_results", tune(warehouse.read("ratings")))
+    best = results.where("is_best").first()
+    _log.info("Best setting: %s factors, reg %s, RMSE %s", best.n_factors, best.reg, best.rmse)
+    return results
 
 
-def predict_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the model in service predicts for each user and movie that were rated live."""
-    warehouse = Warehouse(spark, input_dir)
+    warehouse = Warehouse(spark, inputs)
     pairs = warehouse.read("rating_events").select(PAIR).distinct()
     return with_prediction(pairs, stored_model(warehouse))
 
 
-def model_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
+def model_rmse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The error of the model in service on the history and on the live ratings."""
-    warehouse = Warehouse(spark, input_dir)
+    warehouse = Warehouse(spark, inputs)
     model = stored_model(warehouse)
     return union_all(
         prediction_error(warehouse.read(source), model).select(F.lit(source).alias("source"), "*")
@@ -118,35 +125,35 @@ def model_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_movies_per_user(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Publish each user's 20 best movies by the factors in service; rated movies stay."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     return publish_user_lists(warehouse, stored_model(warehouse))
 
 
-def unseen_top_movies(spark: SparkSession, input_dir: str) -> DataFrame:
+def unseen_top_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each user's 20 best movies among those they have rated neither in the past nor live."""
-    warehouse = Warehouse(spark, input_dir)
+    warehouse = Warehouse(spark, inputs)
     rated = union_all(warehouse.read(table).select(PAIR) for table in ("ratings", "rating_events"))
     return best_movies(stored_model(warehouse), warehouse.read("movies"), rated=rated)
 
 
-def approximate_top_movies(spark: SparkSession, input_dir: str) -> DataFrame:
+def approximate_top_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Nearly all of each user's 20 best movies, from the most promising part of the catalogue."""
-    warehouse = Warehouse(spark, input_dir)
+    warehouse = Warehouse(spark, inputs)
     return best_movies(stored_model(warehouse), warehouse.read("movies"), recall=TARGET_RECALL)
 
 
-def vector_neighbours(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def vector_neighbours(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish each movie's 20 nearest movies by the cosine of the factors in service."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     return publish_similar_movies(warehouse, warehouse.read("movie_vectors"))
 
 
-def approximate_vector_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+def approximate_vector_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Nearly all of each movie's 20 nearest movies, from the clusters around it."""
-    return nearest_movies(Warehouse(spark, input_dir).read("movie_vectors"), recall=TARGET_RECALL)
+    return nearest_movies(Warehouse(spark, inputs).read("movie_vectors"), recall=TARGET_RECALL)
 
 
 def _publish_factors(warehouse: Warehouse, model: Factors) -> DataFrame:

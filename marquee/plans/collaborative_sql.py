@@ -26,7 +26,8 @@ BEST_MOVIES = f"select *, {_USER_RANK} from ({_ALL_PREDICTIONS}) qualify rank <=
 
 BEST_UNRATED_MOVIES = f"""
 select *, {_USER_RANK}
-from ({_ALL_PREDICTIONS}) anti join ratings using (uid, mid) anti join rating_events using (uid, mid)
+from ({_ALL_PREDICTIONS})
+anti join ratings using (uid, mid) anti join rating_events using (uid, mid)
 qualify rank <= 20"""
 
 NEAREST_MOVIES = """

@@ -16,7 +16,8 @@ with recent as (
 ),
 candidates as (
     from (
-        select uid, other_mid as mid, sim from recent join movie_neighbours using (mid) where age = 1
+        select uid, other_mid as mid, sim
+        from recent join movie_neighbours using (mid) where age = 1
     ) anti join ({rated}) using (uid, mid)
     qualify row_number() over (partition by uid order by sim desc, mid) <= 20
 )
@@ -39,7 +40,9 @@ with events as (
     from rating_events where isfinite(score)
 ),
 candidates as (
-    from (select seq, uid, turn, other_mid as mid, sim from events join movie_neighbours using (mid)) c
+    from (
+        select seq, uid, turn, other_mid as mid, sim from events join movie_neighbours using (mid)
+    ) c
     where not exists (from ratings r where r.uid = c.uid and r.mid = c.mid)
       and not exists (from events e where e.uid = c.uid and e.mid = c.mid and e.turn <= c.turn)
     qualify row_number() over (partition by seq order by sim desc, mid) <= 20
@@ -52,7 +55,8 @@ recent as materialized (
 offers as (
     select c.seq, c.mid, {_PRIORITY} as priority
     from candidates c join recent on recent.seq = c.seq
-    join movie_neighbours edge on edge.mid = c.mid and edge.other_mid = recent.mid and edge.sim > 0.7
+    join movie_neighbours edge on edge.mid = c.mid and edge.other_mid = recent.mid
+    where edge.sim > 0.7
     group by c.seq, c.mid
 )
 select seq, uid, count(offers.mid)::int as n_recs,

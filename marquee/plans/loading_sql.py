@@ -70,7 +70,8 @@ movie_tags as (select * from ({PARSED_TAG_LINES}) where status = 'ok')"""
 LOADED_MOVIES = f"""
 with {LOADED_TABLES}
 select mid, name, genres,
-       (select string_agg(distinct tag, '|' order by tag) from movie_tags where mid = m.mid) as tags,
+       (select string_agg(distinct tag, '|' order by tag) from movie_tags where mid = m.mid)
+           as tags,
        (select count(*) from ratings where mid = m.mid) as n_ratings,
        (select count(*) from movie_tags where mid = m.mid) as n_tags,
        (select avg(score) from ratings where mid = m.mid) as avg_score

@@ -1,6 +1,6 @@
 """The results of ``lookups`` in DuckDB SQL."""
 
-from marquee.plans.statistics_sql import MOVIES_WITH_MEANS, SECONDS
+from marquee.plans.statistics_sql import MOVIES_WITH_MEANS, SCORE_HISTOGRAMS, SECONDS
 
 _STORED_SCORES = f"""
 select uid, mid, score as stored_score from ratings
@@ -23,6 +23,12 @@ from service_requests join user_profiles using (username)
 left join ({_STORED_SCORES}) as stored using (uid, mid)
 where route = 'rate' and mid is not null"""
 
+REQUESTED_HISTOGRAMS = f"""
+select request_id, username, list(n_ratings order by bucket) as counts
+from service_requests join ({SCORE_HISTOGRAMS}) using (username)
+where route = 'stat'
+group by all"""
+
 REQUESTED_TAGS = """
 select uid, mid, tag, ts from movie_tags
 where mid in (select mid from service_requests where route = 'tag')"""

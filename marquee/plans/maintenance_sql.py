@@ -4,7 +4,7 @@ from marquee.plans.search_sql import DOCUMENTS
 
 _REQUEST_SECONDS = "(ts_ms - (ts_ms % 1000 + 1000) % 1000) // 1000"
 
-_SUBMISSIONS = f"""
+SUBMISSIONS = f"""
 select request_id, ts_ms, uid, mid, {_REQUEST_SECONDS} as ts,
        round((score / 2)::varchar::decimal(38, 20), 2) as stars
 from service_requests join user_profiles using (username)
@@ -23,13 +23,14 @@ select uid, mid, coalesce(new_score, score) as score, ts,
        if(new_score is null, 'kept', 'updated') as status
 from ({stored}) left join ({changes}) using (uid, mid)
 union all
-select uid, mid, new_score, new_ts, 'inserted' from ({changes}) anti join ({stored}) using (uid, mid)"""
+select uid, mid, new_score, new_ts, 'inserted'
+from ({changes}) anti join ({stored}) using (uid, mid)"""
 
 
 _CHANGES = """
 select uid, mid, last(stars order by ts_ms, request_id)::double as new_score, min(ts) as new_ts"""
 
-UPSERTED_RATINGS = merged_ratings("from ratings", f"{_CHANGES} from ({_SUBMISSIONS}) group by all")
+UPSERTED_RATINGS = merged_ratings("from ratings", f"{_CHANGES} from ({SUBMISSIONS}) group by all")
 
 _REMOVALS = """
 select request_id, ts_ms, uid, mid from service_requests join user_profiles using (username)
@@ -37,7 +38,7 @@ where route = 'remove_rating'"""
 
 _LASTING_CHANGES = f"""
 {_CHANGES}
-from ({_SUBMISSIONS}) s
+from ({SUBMISSIONS}) s
 where not exists (
     from ({_REMOVALS}) r
     where r.uid = s.uid and r.mid = s.mid and (r.ts_ms, r.request_id) > (s.ts_ms, s.request_id)
@@ -53,7 +54,7 @@ RATING_LOG_LINES = f"""
 select request_id,
        'MOVIE_RATING_PREFIX:'
        || concat_ws('|', uid, mid, regexp_replace(stars::varchar, '0$', ''), ts) as line
-from ({_SUBMISSIONS})"""
+from ({SUBMISSIONS})"""
 
 FIGURES_AROUND_SUBMISSIONS = f"""
 select mid,
@@ -97,7 +98,8 @@ enrolled as (
 select request_id, username, uid,
        case when username is null then 'invalid'
             when request_id in (select request_id from enrolled) then 'accepted'
-            when username in (select username from user_profiles union select username from enrolled)
+            when username in (select username from user_profiles)
+                or username in (select username from enrolled)
                 then 'name_taken'
             else 'uid_taken' end as outcome
 from hashed"""

@@ -6,30 +6,24 @@ from marquee.operators.catalogue import with_details
 from marquee.operators.joins import lookup_join
 from marquee.operators.requests import of_route
 from marquee.operators.search import search_fuzzy, search_like, search_words
-from marquee.operators.statistics import mean_scores
 from marquee.operators.tags import with_tags
-from marquee.operators.text_index import (
-    TERM,
-    build_index,
-    catalogue_postings,
-    document_postings,
-    with_statistics,
-)
-from marquee.sources.warehouse import Warehouse
+from marquee.operators.text_index import TERM, document_postings, with_statistics
+from marquee.plans import served
+from marquee.sources.warehouse import Inputs, Warehouse
 
 SEARCHED_FIELDS = ("name", "descri")
 
 
-def search_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_documents(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish one search document per movie: its record and its distinct tags."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     documents = with_tags(warehouse.read("movies"), warehouse.read("movie_tags"))
     return warehouse.overwrite("search_documents", documents)
 
 
-def search_index_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_index_job(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Rebuild the documents, postings and statistics; list each posting with what scoring needs."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     movies, tags = warehouse.read("movies"), warehouse.read("movie_tags")
     warehouse.overwrite_all(
         {
@@ -43,25 +37,23 @@ def search_index_job(spark: SparkSession, input_dir: str, output_dir: str | None
     return lookup_join(with_terms, warehouse.read("field_statistics"), "field")
 
 
-def full_text_search(spark: SparkSession, input_dir: str) -> DataFrame:
+def full_text_search(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every 'search' request with the 100 movies whose name or plot matches best."""
-    warehouse = Warehouse(spark, input_dir)
-    movies = warehouse.read("movies")
-    index = build_index(catalogue_postings(movies, SEARCHED_FIELDS))
+    warehouse = Warehouse(spark, inputs)
+    index = served.text_index(warehouse, SEARCHED_FIELDS)
     hits = search_words(of_route(warehouse.read("service_requests"), "search"), index)
-    return with_details(hits, movies, mean_scores(warehouse.read("ratings")))
+    return with_details(hits, warehouse.read("movies"), served.means(warehouse))
 
 
-def fuzzy_genre_search(spark: SparkSession, input_dir: str) -> DataFrame:
+def fuzzy_genre_search(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every 'genres' request, misspelt or not, with the 100 best matching movies."""
-    warehouse = Warehouse(spark, input_dir)
-    index = build_index(catalogue_postings(warehouse.read("movies"), ["genres"]))
+    warehouse = Warehouse(spark, inputs)
+    index = served.text_index(warehouse, ["genres"])
     return search_fuzzy(of_route(warehouse.read("service_requests"), "genres"), index)
 
 
-def more_like_this(spark: SparkSession, input_dir: str) -> DataFrame:
+def more_like_this(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each movie that a 'same' request names, the 100 closest by text, cast and tags."""
-    warehouse = Warehouse(spark, input_dir)
-    index = build_index(document_postings(warehouse.read("movies"), warehouse.read("movie_tags")))
+    warehouse = Warehouse(spark, inputs)
     seeds = of_route(warehouse.read("service_requests"), "same").selectExpr("mid as seed_mid")
-    return search_like(seeds, index)
+    return search_like(seeds, served.text_index(warehouse))

@@ -8,7 +8,9 @@ _BM25 = """ln(1 + (n_docs - df + 0.5) / (df + 0.5))
     * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * field_length / avg_length))"""
 
 DOCUMENTS = """
-select *, (select string_agg(distinct tag, '|' order by tag) from movie_tags where mid = m.mid) as tags
+select *, (
+    select string_agg(distinct tag, '|' order by tag) from movie_tags where mid = m.mid
+) as tags
 from movies m"""
 
 POSTINGS = f"""

@@ -8,20 +8,20 @@ from marquee.operators.ranking import clustered, nest_edges, unnest
 from marquee.operators.statistics import key_totals
 from marquee.operators.validation import check_ratings, check_tags
 from marquee.sources.documents import read_documents, write_documents
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Inputs, Warehouse
 
 RATING_LAYOUTS = {"ratings_by_user": ("uid", "mid"), "ratings_by_movie": ("mid", "uid")}
 PROFILE_DOCUMENTS = "profile_documents"
 
 
 def ratings_clustered_write(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Store the ratings sorted by user and by movie, and total what each copy holds per key.
 
     Sorted files stand in for a database's indexes: a lookup reads only those with its key.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     ratings = warehouse.read("ratings")
     warehouse.overwrite_all(
         {table: clustered(ratings, *keys) for table, keys in RATING_LAYOUTS.items()}
@@ -33,10 +33,10 @@ def ratings_clustered_write(
 
 
 def profile_documents_round_trip(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Export the profiles as JSON and read them back, also as the view ``profile_documents``."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     folder = f"{warehouse.output.path}/{PROFILE_DOCUMENTS}"
     write_documents(warehouse.read("user_profiles"), folder)
     profiles = read_documents(spark, folder, "user_profiles")
@@ -45,18 +45,18 @@ def profile_documents_round_trip(
 
 
 def neighbour_lists_round_trip(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Store the similarity graph as one ordered list per movie, and from that as ranked edges."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     lists = warehouse.overwrite("neighbour_lists", nest_edges(warehouse.read("movie_neighbours")))
     warehouse.table("neighbour_edges").overwrite(unnest(lists, "mid", "other_mid", "sim"))
     return lists.selectExpr("mid", "size(recs) as n_recs", "recs")
 
 
-def ratings_validation(spark: SparkSession, input_dir: str) -> DataFrame:
+def ratings_validation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the stored ratings and tags that are orphaned, undated, off the scale or repeated."""
-    warehouse = Warehouse(spark, input_dir)
+    warehouse = Warehouse(spark, inputs)
     movies, profiles = warehouse.read("movies"), warehouse.read("user_profiles")
     return union_all(
         check(warehouse.read(table), movies, profiles).select(F.lit(table).alias("table_name"), "*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import TABLES
 from marquee.sources.files import Location
+from marquee.sources.records import EVENT_PAYLOAD, accepted_lines, parse_lines
 from marquee.sources.warehouse import Warehouse
 
 # Room below a message's offset, or a file's time, for telling apart what arrives together.
@@ -18,10 +19,11 @@ _SEQ_STRIDE = 2**20
 class Feed:
     """Where a streaming job reads from, and how often.
 
-    ``format`` is a file format with a schema (parquet, json, csv, orc), 'text' or 'kafka', and
-    ``options`` go to Spark's reader: ``maxBytesPerTrigger``, ``subscribe`` and the like. Files are
-    read from ``path``, by default the feed's table in the input location. With an ``interval`` in
-    seconds the job runs until it is stopped; without one it works off what is there and returns.
+    ``format`` is a file format with a schema (parquet, orc, json), or a source of messages: 'text',
+    'kafka', or 'payloads' for the folder that the log filter fills. ``options`` go to Spark's
+    reader: ``maxBytesPerTrigger``, ``subscribe`` and the like. Files are read from ``path``, by
+    default the feed's table among the inputs. With an ``interval`` in seconds the job runs until it
+    is stopped; without one it works off what is there and returns.
     """
 
     format: str = "parquet"
@@ -34,10 +36,12 @@ class Feed:
         reader = warehouse.spark.readStream.format(self.format).options(**self.options)
         if self.format == "kafka":
             return decode_messages(number_kafka_records(reader.load()), table)
-        # The braces make a pattern of the name, which lets it be a single file as well as a folder.
-        path = self.path or f"{warehouse.input.path}/{{{table}.{self.format}}}"
+        path = self.path or _find_files(warehouse, f"{table}.{self.format}")
         if self.format == "text":
             return decode_messages(number_text_lines(reader.load(path)), table)
+        if self.format == "payloads":
+            payloads = reader.schema("seq bigint, payload string").parquet(path)
+            return decode_messages(payloads.toDF("seq", "line"), table)
         return reader.schema(TABLES[table].columns).load(path)
 
     def trigger(self) -> dict:
@@ -47,6 +51,14 @@ class Feed:
         return {"processingTime": f"{int(self.interval * 1000)} milliseconds"}
 
 
+def _find_files(warehouse: Warehouse, name: str) -> str:
+    for location in warehouse.inputs:
+        if (location / name).exists():
+            # The braces make a pattern of the name, so that it may be a single file too.
+            return f"{location.path}/{{{name}}}"
+    raise FileNotFoundError(f"There is no feed {name} among the inputs")
+
+
 def number_kafka_records(records: DataFrame) -> DataFrame:
     """(seq, line) of Kafka records; ``seq`` is unique in a topic and rises in each partition."""
     return records.selectExpr(f"offset * {_SEQ_STRIDE} + partition as seq", "string(value) as line")
@@ -61,9 +73,11 @@ def number_text_lines(lines: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, table: str) -> DataFrame:
-    """Numbered messages as rows of ``table``: log lines as they are, anything else from JSON."""
+    """Numbered messages as rows of ``table``: log lines, rating payloads or JSON documents."""
     if table == "app_log":
         return messages
+    if table == "rating_events":
+        return accepted_lines(parse_lines(messages, EVENT_PAYLOAD)).drop("line")
     return messages.select(F.from_json("line", TABLES[table].columns).alias("row")).select("row.*")
 
 

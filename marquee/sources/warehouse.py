@@ -1,7 +1,7 @@
 """Where a job finds its tables and publishes its results."""
 
-from collections.abc import Mapping
-from functools import cached_property, partial
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,42 +10,46 @@ from marquee.schemas import TABLES
 from marquee.sources.files import Location
 from marquee.sources.tables import Table
 
+# One input location, or several to search in their order.
+Inputs = str | Sequence[str]
+
+FILE_FORMATS = ("parquet", "orc", "json")
+
 
 class Warehouse:
-    """An input location, and an output location whose tables take the place of the input's.
+    """Input locations, and an output location whose tables take the place of theirs.
 
-    The input holds ``<table>.parquet`` files or folders, or the tables that another job published.
-    Once a job has published a table in the output, jobs with the same output read that one, so
-    they build on each other. Without an output location, results go to scratch space.
+    An input holds files or folders named like ``ratings.parquet``, or the tables that another job
+    published. Once a job has published a table in the output, jobs with the same output read that
+    one, so they build on each other. Without an output location, results go to scratch space.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, inputs: Inputs, output: str | None = None):
         self.spark = spark
-        self.input = Location(spark, input_dir)
-        self._output_dir = output_dir
-
-    @cached_property
-    def output(self) -> Location:
-        self._output_dir = self._output_dir or scratch_path(self.spark, "output")
-        return Location(self.spark, self._output_dir)
+        paths = inputs if isinstance(inputs, list | tuple) else [inputs]
+        self.inputs = [Location(spark, path) for path in paths]
+        self.output = Location(spark, output or scratch_path(spark, "output"))
 
     def table(self, name: str) -> Table:
         """The table of that name in the output location."""
         return Table(self.spark, f"{self.output.path}/{name}", TABLES[name])
 
+    def find(self, name: str) -> DataFrame | None:
+        """The current rows of a table with its declared schema, or None if there is none."""
+        return self._first_in([self.output, *self.inputs], name)
+
     def read(self, name: str, view: str | None = None) -> DataFrame:
-        """The current rows of a table with its declared schema, optionally also as a SQL view."""
-        published = self._output_dir is not None and self.table(name).exists()
-        rows = self.table(name).read() if published else self._read_input(name)
+        """The current rows of a table that must exist, optionally also as a SQL view."""
+        rows = self._required(self.find(name), name)
         if view:
             rows.createOrReplaceTempView(view)
         return rows
 
     def starting_rows(self, name: str) -> DataFrame:
-        """A table as the input holds it: what a stream starts from, also after a restart."""
-        if self.input.is_same(self.output):
-            raise ValueError("This job needs an output location other than its input.")
-        return self._read_input(name)
+        """A table as the inputs hold it: what a stream starts from, also after a restart."""
+        if any(self.output.is_same(location) for location in self.inputs):
+            raise ValueError("This job needs an output location other than its inputs.")
+        return self._required(self._first_in(self.inputs, name), name)
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the output and return what was stored."""
@@ -65,9 +69,18 @@ class Warehouse:
             table.overwrite(rows)
         return table
 
-    def _read_input(self, name: str) -> DataFrame:
-        published = Table(self.spark, f"{self.input.path}/{name}", TABLES[name])
-        if published.exists():
-            return published.read()
-        reader = self.spark.read.schema(TABLES[name].columns)
-        return reader.parquet(f"{self.input.path}/{name}.parquet")
+    def _first_in(self, locations: Sequence[Location], name: str) -> DataFrame | None:
+        for location in locations:
+            published = Table(self.spark, f"{location.path}/{name}", TABLES[name])
+            if published.exists():
+                return published.read()
+            for file_format in FILE_FORMATS:
+                if (files := location / f"{name}.{file_format}").exists():
+                    return self.spark.read.load(files.path, file_format, TABLES[name].columns)
+        return None
+
+    def _required(self, rows: DataFrame | None, name: str) -> DataFrame:
+        if rows is None:
+            searched = ", ".join(location.path for location in self.inputs)
+            raise FileNotFoundError(f"There is no table {name} in {searched}")
+        return rows

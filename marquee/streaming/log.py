@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.feeds import Feed
 from marquee.sources.records import accepted_lines, parse_log, rating_payloads, rejected_lines
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches, run_query
 
 PAYLOAD_FOLDER = "rating_payloads"
 
 
 def log_filter_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Forward the payload of every rating line to a Parquet folder that another stream can read."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    """Forward the payload of every rating line to a folder that other streams can follow.
+
+    Any job that reads rating events takes that folder as a feed of the format 'payloads'.
+    """
+    warehouse = Warehouse(spark, inputs, output)
     payloads = rating_payloads(feed.read(warehouse, "app_log"))
     folder = f"{warehouse.output.path}/{PAYLOAD_FOLDER}"
     writer = payloads.writeStream.format("parquet").option("path", folder)
@@ -23,10 +26,10 @@ def log_filter_job(
 
 
 def rating_event_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Turn the log into a table of typed rating events, setting bad payloads aside."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     events, quarantine = warehouse.table("parsed_events"), warehouse.table("rejected_payloads")
 
     def store(batch: Batch) -> None:

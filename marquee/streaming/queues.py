@@ -11,7 +11,7 @@ from marquee.operators.priority import QUEUE_LENGTH
 from marquee.operators.statistics import with_finite_score
 from marquee.schemas import TABLES
 from marquee.sources.feeds import Feed
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
 
 _ENTRY = ("seq", "mid", "score", "ts")
@@ -35,7 +35,9 @@ def rating_queues(events: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
             yield rows[~full]
         yield from held
 
-    def enqueue(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def enqueue(
+        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         parts = [dict(zip(_ENTRY, state.get))] if state.exists else []
         for chunk in chunks:
             merged = {name: np.concatenate([p[name] for p in [*parts, chunk]]) for name in _ENTRY}
@@ -56,10 +58,10 @@ def rating_queues(events: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
 
 
 def recent_ratings_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep and publish each user's queue of the 40 most recent live ratings."""
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     published = warehouse.table("rating_queues")
 
     def publish(batch: Batch) -> None:

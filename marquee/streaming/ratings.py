@@ -15,18 +15,18 @@ from marquee.operators.ratings import PAIR, apply_changes, latest_events
 from marquee.operators.statistics import monthly_counts, monthly_totals, with_finite_score
 from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
 
 
 def rating_upsert_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Merge the live ratings into the ratings table; a pair's last event by time wins.
 
     A streaming aggregate tracks each pair, and a batch rewrites only the pairs that it touched.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     starting = warehouse.starting_rows("ratings")
     ratings = warehouse.started_from("ratings", starting)
 
@@ -42,14 +42,14 @@ def rating_upsert_stream(
 
 
 def movie_statistics_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep each movie's live raters and mean score; a re-rating replaces the earlier score.
 
     The mean comes from counts of raters per score, so that taking a score back is exact and a
     popular movie's raters are never read again.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     scores, statistics = warehouse.table("live_scores"), warehouse.table("live_statistics")
     score_counts = warehouse.table("live_score_counts")
 
@@ -68,21 +68,22 @@ def movie_statistics_stream(
             F.sum("n_raters").alias("n_raters"),
             F.expr("sum(score * n_raters) / sum(n_raters) as avg_score"),
         )
-        concurrently(spark, [partial(statistics.replace, figures, at), partial(scores.replace, after, at)])
+        writes = [partial(statistics.replace, figures, at), partial(scores.replace, after, at)]
+        concurrently(spark, writes)
 
     run_batches(_events(warehouse, feed), update, warehouse, "movie_statistics", feed)
     return statistics.read()
 
 
 def monthly_counts_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep the monthly counts behind the trending chart current.
 
     A pair that the history lacks counts once, in the month of its earliest event. A late event can
     move it to an earlier month.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     history = warehouse.starting_rows("ratings")
     counts = warehouse.started_from("monthly_counts", monthly_counts(monthly_totals(history)))
     first_times = warehouse.table("live_first_times")

@@ -1,6 +1,7 @@
 """The final results of ``recommender`` in DuckDB SQL."""
 
 from marquee.plans.history_sql import lists_by_priority
+from marquee.plans.maintenance_sql import SUBMISSIONS
 from marquee.streaming.log_sql import PARSED_EVENTS
 
 
@@ -14,6 +15,10 @@ LIVE_LISTS = _lists_after("from rating_events where isfinite(score)")
 
 LIVE_LISTS_FROM_LOG = _lists_after(f"from ({PARSED_EVENTS}) where status = 'ok'")
 
+LIVE_LISTS_FROM_SUBMISSIONS = _lists_after(
+    f"select request_id as seq, uid, mid, stars::double as score, ts from ({SUBMISSIONS})"
+)
+
 CANDIDATES_PER_EVENT = """
 select seq, other_mid, uid, sim,
        row_number() over (partition by seq order by sim desc, other_mid)::int as rank

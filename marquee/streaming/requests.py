@@ -13,19 +13,19 @@ from marquee.operators.text_index import field_lengths, tag_term_counts
 from marquee.operators.tfidf import term_counts
 from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
-from marquee.sources.warehouse import Warehouse
+from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
 
 
 def tag_index_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep the tag field of the search index current from the stream of tag submissions.
 
     Postings, field lengths and document frequencies are separate counts, so a new tag rewrites
     just its own terms and not all of a much-tagged movie or a common term.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     at_first = tag_term_counts(warehouse.read("movies"), warehouse.starting_rows("movie_tags"))
     postings = warehouse.started_from("tag_postings", at_first)
     lengths = warehouse.started_from("tag_field_lengths", field_lengths(postings.read()))
@@ -52,7 +52,7 @@ def tag_index_stream(
 
 
 def account_changes_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep the user profiles current from one stream of sign-ups and genre choices.
 
@@ -60,7 +60,7 @@ def account_changes_stream(
     choices. Only names with the same hash affect each other, so the requests are kept under that
     hash, and each batch replays those of the hashes that it touches.
     """
-    warehouse = Warehouse(spark, input_dir, output_dir)
+    warehouse = Warehouse(spark, inputs, output)
     starting = warehouse.starting_rows("user_profiles")
     profiles = warehouse.started_from("user_profiles", starting)
     kept_requests = warehouse.table("account_requests")

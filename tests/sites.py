@@ -66,14 +66,14 @@ def _build_odd_site() -> dict[str, list[tuple]]:
     genres = ["Action", "DRAMA", "Science fiction", "Musical", "Docudrama", " War ", "Dram", ""]
 
     def text(n_words: int) -> str:
-        return draw.choice([" ", ", ", " ", "—"]).join(draw.choices(words, k=n_words))
+        return draw.choice([" ", ", ", "\u00a0", "—"]).join(draw.choices(words, k=n_words))
 
     movies = [
         movie(MIN_ID, "red planet", "a red red storm", "Action|Science fiction", "March 4, 2011"),
-        movie(MAX_ID, "red planet", "a red red storm", "science FICTION|action|", " march 04, 2011 "),
+        movie(MAX_ID, "red planet", "a red red storm", "science FICTION|action|", " may 04, 2011 "),
         movie(BIG_ID, None, None, None, None),
         movie(-1, "", "", "", ""),
-        movie(1, "élan 🎬", text(3000), "Drama|Drama\tWar", "February 29, 2023"),
+        movie(1, "e\u0301lan 🎬", text(3000), "Drama|Drama\tWar", "February 29, 2023"),
         movie(2, "...", "!!!", "Supercalifragilisticexpialidocious", "February 29, 2024"),
         movie(3, "Moon", text(5), "Tv", "Mar 4, 2030"),
         movie(4, "Moon", text(5), "Tv movie", "December 31, 9999"),
@@ -87,7 +87,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
         profile("ann", 1, ["Science fiction"]),
         profile("Ann", 1, ["Drama", "Action"], created_ms=5),
         profile("zoë", 2, []),
-        profile("zoë", -3, None),
+        profile("zoe\u0308", -3, None),
         profile("max", MAX_ID, ["Music", "War", "Tv movie"]),
         profile("min", MIN_ID, ["Drama", "Drama", "Action"]),
         profile("big", BIG_ID, [None, "drama"]),
@@ -120,7 +120,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
             draw.choice([BIG_ID] * 5 + uids + [50]),
             draw.choice(mids[:14] + [999]),
             draw.choice(scores),
-            draw.choice([-5, MAX_ID] * (seq % 20 == 0) + [JULY_2024 + draw.randrange(-9, 9) * 10**6]),
+            JULY_2024 + draw.randrange(-9, 9) * 10**6 if seq % 25 else draw.choice([-5, MAX_ID]),
         )
         for seq in range(1, 161)
     ]
@@ -128,7 +128,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
     edges = [
         (mid, other, draw.choice(sims))
         for mid in mids[:-2] + [999]
-        for other in draw.sample([*mids, *range(100, 200)] if mid == 1 else mids, 110 if mid == 1 else 28)
+        for other in ([*mids, *range(100, 200)] if mid == 1 else draw.sample(mids, 28))
         if other != mid and mid != 3
     ]
 
@@ -141,7 +141,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
         "remove_tag": tag_texts,
         "pref": ["War", "Drama,,War,", ",", "", " Tv ,Tv", ",Action", None],
         "search": ["red storm", "STORM red red", "", "?!", None, "月亮 moon", "élan", "unheard"],
-        "genres": ["Acton", "darma", "Drama", "tv", "t", "", None, " war", "Science fiction", "drämá"]
+        "genres": ["Acton", "darma", "Drama", "tv", "t", "", None, " war", "Tv movie", "drämá"]
         + ["supercalifragilisticexpialidocius", "xupercalifragilisticexpialidociouss"],
     }
     routes = [*texts, "rate", "rate", "rate", "remove_rating", "guess", "guess", "wish", "same"]
@@ -173,7 +173,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
         request("wish", "min", num=3),
     ]
 
-    numbers = ["1", " 2\t", "+3", "-0", "007", "1.0", "1e2", "", "x", "٣", "1 ", "1 "]
+    numbers = ["1", " 2\t", "+3", "-0", "007", "1.0", "1e2", "", "x", "٣", "1\u2028", "1\u00a0"]
     numbers += [str(MAX_ID), str(MAX_ID + 1), str(MIN_ID), "100000000000", "99999999999"]
     decimals = ["4.5", " .5", "5.", "-1E+1", "NaN", "Infinity", "1e999", "4d", "0x1p2", "", "."]
 
@@ -199,7 +199,8 @@ def _build_odd_site() -> dict[str, list[tuple]]:
     lines += [("tags", record(["Moon", " moon ", "", '"x', "a,b"], ",")) for _ in range(60)]
     marker = "MOVIE_RATING_PREFIX:"
     log = [f"12:00 INFO : {marker}{record(decimals, '|')}" for _ in range(90)]
-    log += ["", "no marker", marker, f"{marker.lower()}1|2|3|4", f"{marker} 1|2|3|4 {marker}5|6|1|8"]
+    log += ["", "no marker", marker, f"{marker.lower()}1|2|3|4"]
+    log += [f"{marker} 1|2|3|4 {marker}5|6|1|8"]
     draw.shuffle(log)
 
     return {
@@ -207,7 +208,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
         "ratings": ratings,
         "movie_tags": tags,
         "user_profiles": profiles,
-        "genre_labels": [(g,) for g in ("Action", "Drama", "Science", "Music", "War", "Tv", "Western")],
+        "genre_labels": [(label,) for label in "Action Drama Science Music War Tv Western".split()],
         "import_lines": [(number, *line) for number, line in enumerate(lines)][::-1],
         "app_log": list(enumerate(log, 1)),
         "rating_events": events,

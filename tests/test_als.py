@@ -53,8 +53,10 @@ def test_hot_movie_and_hot_user_are_split_without_changing_the_result(spark):
     triples += [(-(2**40), mid, float(draw.integers(1, 6))) for mid in range(100)]
     triples += [(int(u), int(m), 2.5) for u, m in draw.integers(0, 100, (100, 2))]
     start = {mid: draw.normal(size=3) for mid in range(100)}
-    training = TrainingSet(frame(spark, triples, "uid long, mid long, score double"), block_pairs=40)
-    vectors = frame(spark, [(m, v.tolist()) for m, v in start.items()], "mid long, features array<double>")
+    ratings = frame(spark, triples, "uid long, mid long, score double")
+    training = TrainingSet(ratings, block_pairs=40)
+    rows = [(mid, vector.tolist()) for mid, vector in start.items()]
+    vectors = frame(spark, rows, "mid long, features array<double>")
     model = training.refine(vectors, iterations=2)
     users, movies = brute_force.alternate(triples, start, 0.1, 2)
     assert_rows(model.users, expected_rows(users, [row[0] for row in triples]))
@@ -66,7 +68,8 @@ def test_a_step_agrees_with_the_estimator_of_spark(spark):
     draw = np.random.default_rng(2)
     triples = [(int(u), int(m), float(s)) for u, m, s in draw.integers(1, 9, (120, 3))]
     ratings = frame(spark, triples, "uid long, mid long, score double")
-    estimator = ALS(rank=6, maxIter=2, regParam=0.1, userCol="uid", itemCol="mid", ratingCol="score")
+    columns = {"userCol": "uid", "itemCol": "mid", "ratingCol": "score"}
+    estimator = ALS(rank=6, maxIter=2, regParam=0.1, **columns)
     theirs = estimator.setNumBlocks(1).fit(ratings)
     movies = theirs.itemFactors.selectExpr("bigint(id) as mid", "features")
     ours = fold_in_users(ratings, movies).select("uid", "features")
@@ -84,9 +87,10 @@ def test_fit_does_not_depend_on_the_blocks(spark, odd_site):
 def test_factors_fit_the_training_ratings(spark, request, site):
     site = request.getfixturevalue(site)
     rows = collaborative.als_factors(spark, site).collect()
-    users, movies = (as_vectors(r[1:] for r in rows if r.side == side) for side in ("user", "movie"))
+    users = as_vectors(row[1:] for row in rows if row.side == "user")
+    movies = as_vectors(row[1:] for row in rows if row.side == "movie")
     triples = usable(read_rows(site, "ratings"))
-    counts = Counter(("user", row[0]) for row in triples) + Counter(("movie", row[1]) for row in triples)
+    counts = Counter(key for uid, mid, _ in triples for key in (("user", uid), ("movie", mid)))
     assert {(row.side, row.id): row.n_ratings for row in rows} == counts
     assert all(len(row.features) == 200 and np.isfinite(row.features).all() for row in rows)
     assert brute_force.rmse(triples, users, movies) < 0.7 * np.std([row[2] for row in triples])
@@ -129,7 +133,8 @@ def test_tuning_finds_the_rank_of_a_planted_matrix(spark):
 def test_error_leaves_out_pairs_that_the_model_does_not_know(spark):
     users = frame(spark, [(1, [1, 1])], "user_vectors")
     movies = frame(spark, [(1, [1, 0]), (3, [2, 0])], "movie_vectors")
-    ratings = frame(spark, [(1, 1, 2.0, 0), (1, 3, 5.0, 0), (9, 1, 3.0, 0), (1, 1, None, 0)], "ratings")
+    rows = [(1, 1, 2.0, 0), (1, 3, 5.0, 0), (9, 1, 3.0, 0), (1, 1, None, 0)]
+    ratings = frame(spark, rows, "ratings")
     assert_rows(prediction_error(ratings, Factors(users, movies)), [(3, 2, 5**0.5)])
 
 

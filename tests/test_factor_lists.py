@@ -23,6 +23,7 @@ def small_tiles(monkeypatch):
 @pytest.fixture
 def small_cells(monkeypatch):
     """Cells so small that the sample catalogue has a dozen, most of which can be skipped."""
+    monkeypatch.setattr(factor_lists, "MIN_CLUSTERED_ITEMS", 0)
     monkeypatch.setattr(factor_lists, "APPROXIMATE_CELL_ITEMS", 30)
 
 
@@ -64,7 +65,8 @@ def test_rated_movies_are_left_out_before_the_cut(spark, small_tiles):
     rated = [(uid, mid) for uid, _ in users for mid, _ in movies if (uid + mid) % 4 == 0]
     rated += [(5, mid) for mid, _ in movies[:-30]] + [(5, 10**6)]
     model = Factors(frame(spark, users, "user_vectors"), frame(spark, movies, "movie_vectors"))
-    found = best_movies(model, model.movies, 7, frame(spark, rated, "uid long, mid long"), n_cells=6)
+    history = frame(spark, rated, "uid long, mid long")
+    found = best_movies(model, model.movies, k=7, rated=history, n_cells=6)
     expected = brute_force.best_products(as_vectors(users), as_vectors(movies), 7, 0, set(rated))
     assert_rows(found, expected)
 
@@ -75,7 +77,7 @@ def test_approximate_neighbours_find_nine_in_ten(spark, larger_site, small_cells
     assert_nearly_all_found(found, everything, 20)
 
 
-def test_approximate_user_lists_find_nine_in_ten_and_leave_nobody_out(spark, larger_site, small_cells):
+def test_approximate_user_lists_find_nine_in_ten_for_everyone(spark, larger_site, small_cells):
     listed = {row[0] for row in read_rows(larger_site, "movies")}
     movies = as_vectors(row for row in read_rows(larger_site, "movie_vectors") if row[0] in listed)
     users = as_vectors(read_rows(larger_site, "user_vectors"))
@@ -88,7 +90,7 @@ def test_approximate_user_lists_find_nine_in_ten_and_leave_nobody_out(spark, lar
 def test_offline_job_publishes_the_exact_lists_of_its_model(spark, sample_site, output):
     warehouse = Warehouse(spark, sample_site, output)
     users, movies = (as_vectors(side.collect()) for side in fit_als(warehouse.read("ratings")))
-    listed = {row[0]: movies[row[0]] for row in read_rows(sample_site, "movies") if row[0] in movies}
+    listed = {mid: movies[mid] for mid, *_ in read_rows(sample_site, "movies") if mid in movies}
     lists = {
         "user": brute_force.best_products(users, listed, 20, 0),
         "movie": brute_force.nearest(movies, 20, 0.8),

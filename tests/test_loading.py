@@ -11,10 +11,11 @@ def test_text_files_load_the_same_twice_and_the_last_line_wins(spark, tmp_path,
     settings({"spark.sql.files.maxPartitionBytes": "300"})
     versions = "".join(f"1^Cut {n}^^^^^^Drama^^\n" for n in range(100))
     (tmp_path / "movies.csv").write_text(versions + "1^Too short\n")
-    (tmp_path / "ratings.csv").write_text("uid,mid,score,ts\r\n7, 1 ,4.5,1700000000999\r\n7,2,1,5\r\n")
+    ratings = ["uid,mid,score,ts", "7, 1 ,4.5,1700000000999", "7,2,1,5"]
+    (tmp_path / "ratings.csv").write_text("\r\n".join(ratings))
     (tmp_path / "tags").write_text('7,1,b,5\n7,1,B,5\n7,1,b,5\n7,1,"a,b",5\n')
     for _ in range(2):
-        summary = bulk_load_job(spark, str(tmp_path), output, delivery_dir=str(tmp_path))
+        summary = bulk_load_job(spark, str(tmp_path), output, delivery=str(tmp_path))
     assert_rows(summary, [(1, "Cut 99", "Drama", "B|b", 1, 3, 4.5)])
     read = Warehouse(spark, output).read
     assert_rows(read("ratings"), [(7, 1, 4.5, 1700000000), (7, 2, 1.0, 5)])

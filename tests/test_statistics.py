@@ -21,7 +21,8 @@ MOVIES = [
 @pytest.mark.parametrize("max_inline", [100, 0])
 def test_labels_match_as_substrings_however_many_they_are(spark, max_inline):
     labels = [(label,) for label in ("Action", "Actions", "Music", "Tv", "n|S", "")]
-    matches = match_genres(frame(spark, MOVIES, "movies"), frame(spark, labels, "genre_labels"), max_inline)
+    movies = frame(spark, MOVIES, "movies")
+    matches = match_genres(movies, frame(spark, labels, "genre_labels"), max_inline)
     expected = [("Action", 1), ("Action", 2), ("Music", 3), ("Tv", 2), ("n|S", 1)]
     assert_rows(matches.select("genre", "mid"), expected + [("", mid) for mid in (1, 2, 3)])
 
@@ -33,7 +34,8 @@ def test_newest_by_date_or_by_text(spark, as_text, order):
 
 
 def test_a_second_run_replaces_the_four_tables(spark, tmp_path, output):
-    ratings = [(1, 1, 4.0, 1262303999), (2, 1, 3.0, 1262304000), (1, 2, 4.0, None), (1, 99, None, 0)]
+    ratings = [(1, 1, 4.0, 1262303999), (2, 1, 3.0, 1262304000)]
+    ratings += [(1, 2, 4.0, None), (1, 99, None, 0)]
     for day, rows in enumerate(([(1, 3, 5.0, 0)], ratings)):
         labels = [("Action",), ("Music",)]
         site = write_tables(tmp_path / str(day), movies=MOVIES, ratings=rows, genre_labels=labels)

@@ -16,7 +16,7 @@ from marquee.schemas import TABLES
 from marquee.sources.feeds import Feed, decode_messages, number_kafka_records
 from marquee.sources.tables import Table
 from marquee.sources.warehouse import Warehouse
-from marquee.streaming import log, recommender, requests
+from marquee.streaming import log, queues, recommender, requests
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.sites import (
@@ -35,6 +35,7 @@ FEED_OF = {
     log.log_filter_job: "app_log",
     log.rating_event_stream: "app_log",
     recommender.log_to_recommendations_job: "app_log",
+    recommender.submissions_to_recommendations_job: "service_requests",
     requests.tag_index_stream: "service_requests",
     requests.account_changes_stream: "service_requests",
 }
@@ -115,11 +116,13 @@ def test_a_late_signup_takes_the_uid_from_a_later_one(spark, tmp_path, output):
 
 
 def test_the_change_feed_is_a_log_that_a_stream_reads_once(spark, tmp_path, output):
-    arrivals = numbered_requests([request("rate", "ann", mid, 7.0, at=mid * 1000) for mid in (1, 2)])
+    submissions = [request("rate", "ann", mid, 7.0, at=mid * 1000) for mid in (1, 2)]
     feed = Feed("text", f"{output}/{RATING_FEED}/*")
     for n_requests in (1, 2, 2):
         site = write_tables(
-            tmp_path / "site", user_profiles=[profile("ann", 9)], service_requests=arrivals[:n_requests]
+            tmp_path / "site",
+            user_profiles=[profile("ann", 9)],
+            service_requests=numbered_requests(submissions[:n_requests]),
         )
         rating_change_feed(spark, site, output)
         events = log.rating_event_stream(spark, site, output, feed)
@@ -143,10 +146,8 @@ def test_a_continuous_filter_feeds_another_stream(spark, tmp_path, output):
         finally:
             for query in spark.streams.active:
                 query.stop()
-    follower = spark.readStream.schema("seq long, payload string").parquet(str(payloads))
-    writer = follower.writeStream.format("memory").queryName("forwarded")
-    writer.trigger(availableNow=True).start().awaitTermination()
-    assert_rows(spark.table("forwarded"), [(1, "1|2|3.0|4")])
+    queued = queues.recent_ratings_stream(spark, site, output, Feed("payloads", str(payloads)))
+    assert_rows(queued.drop("position"), [(1, 1, 2, 3.0, 4)])
 
 
 def test_bad_payloads_are_kept_with_their_reason(spark, tmp_path, output):
@@ -158,9 +159,10 @@ def test_bad_payloads_are_kept_with_their_reason(spark, tmp_path, output):
 
 
 def test_kafka_records_become_log_lines_or_typed_rows(spark):
-    message = '{"seq": 1, "uid": 2, "mid": 3, "score": 4.5, "ts": 6}'
-    records = [(0, 7, message.encode()), (1, 7, message.encode()), (0, 8, message.encode())]
+    records = [(0, 7, b"2|3|4.5|6"), (1, 7, b"2|3"), (0, 8, b'{"request_id": 5, "route": "pref"}')]
     lines = number_kafka_records(frame(spark, records, "partition int, offset long, value binary"))
     numbers = [row.seq for row in decode_messages(lines, "app_log").collect()]
     assert numbers == sorted(set(numbers))
-    assert_rows(decode_messages(lines, "rating_events"), [(1, 2, 3, 4.5, 6)] * 3)
+    assert_rows(decode_messages(lines, "rating_events"), [(numbers[0], 2, 3, 4.5, 6)])
+    choices = decode_messages(lines, "service_requests").where("route = 'pref'")
+    assert_rows(choices.select("request_id"), [(5,)])

@@ -2,10 +2,11 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from marquee.runtime import materialize
+from marquee.runtime import materialize, materialize_all, scratch_scope
 from marquee.schemas import TableSpec
 from marquee.sources import tables
 from marquee.sources.tables import Position, Table
@@ -95,6 +96,28 @@ def test_published_tables_take_the_place_of_the_input(spark, tmp_path, output):
         Warehouse(spark, output, output + "/").starting_rows("genre_labels")
 
 
+def test_inputs_are_searched_in_order_and_may_be_documents(spark, tmp_path):
+    older = write_tables(tmp_path / "older", genre_labels=[("War",)], app_log=[(1, "made up")])
+    (tmp_path / "genre_labels.json").write_text('{"genre": "Tv", "_id": 1}')
+    warehouse = Warehouse(spark, [str(tmp_path), older])
+    assert_rows(warehouse.read("genre_labels"), [("Tv",)])
+    assert_rows(warehouse.read("app_log"), [(1, "made up")])
+    with pytest.raises(FileNotFoundError, match="ratings"):
+        warehouse.read("ratings")
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def files(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = materialize_all(spark.range(3))
+        assert inside.count() == 3
+    assert not any(file.exists() for file in files(inside))
+    assert all(file.exists() for file in files(outside))
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path, settings):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path)})
