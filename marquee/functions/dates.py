@@ -23,6 +23,12 @@ def epoch_seconds(column: str) -> Column:
     return F.expr(f"if({column} >= {MILLISECONDS_FROM}, {column} div 1000, {column})")
 
 
+def storable_time(column: str) -> Column:
+    """A time as seconds, unless those would be so many that a reader took them for milliseconds."""
+    seconds = epoch_seconds(column)
+    return F.when(seconds < MILLISECONDS_FROM, seconds).otherwise(F.col(column))
+
+
 def year_month(seconds: Column, time_zone: str = "UTC") -> Column:
     """The month as the integer yyyyMM; null outside the years 1970 to 9999."""
     local = seconds

@@ -66,7 +66,8 @@ class TrainingSet:
             blocks_per_core = math.ceil(per_core * n_factors / _NUMBERS_PER_BLOCK)
             block_pairs = math.ceil(per_core / blocks_per_core)
         n_blocks = max(1, math.ceil(n_pairs / block_pairs))
-        self._n_tasks = min(n_blocks, task_count(spark))
+        # Spark would shuffle a single partition once more before grouping it.
+        self._n_tasks = max(2, min(n_blocks, task_count(spark)))
         self._pairs, self._split_sides = _assign_blocks(pairs, n_blocks, block_pairs)
 
     def fit(

@@ -83,8 +83,8 @@ def tile(left: Sliced, right: Sliced, on: Sequence[str]) -> tuple[DataFrame, Dat
     """Salt both sides of a many-to-many join, so that no task gets more than a tile of a key.
 
     Each side of a key is cut into as many slices as its row count asks for, and every slice is
-    repeated for the slices of the other side. Rare keys make one tile and are not repeated. The
-    sides come back with ``TILE_COLUMNS`` added and without unmatched keys.
+    repeated for the slices of the other side. Most keys make one tile and are not repeated, and
+    only the others have to be looked up. The sides come back with ``TILE_COLUMNS`` added.
     """
     tagged = left.rows.selectExpr(*on, "true as _left").unionByName(
         right.rows.selectExpr(*on, "false as _left")
@@ -92,12 +92,13 @@ def tile(left: Sliced, right: Sliced, on: Sequence[str]) -> tuple[DataFrame, Dat
     grid = materialize(
         tagged.groupBy(*on)
         .agg(
-            F.expr(f"int(ceil(count_if(_left) / {left.size})) as _left_slices"),
-            F.expr(f"int(ceil(count_if(not _left) / {right.size})) as _right_slices"),
+            F.expr(f"int(count_if(_left) div {left.size}) + 1 as _left_slices"),
+            F.expr(f"int(count_if(not _left) div {right.size}) + 1 as _right_slices"),
         )
-        .where("_left_slices > 0 and _right_slices > 0")
+        .where("_left_slices > 1 or _right_slices > 1")
     )
-    return _salted(left, right, lambda rows: lookup_join(rows, grid, on))
+    unsliced = {"_left_slices": 1, "_right_slices": 1}
+    return _salted(left, right, lambda rows: lookup_join(rows, grid, on, "left").fillna(unsliced))
 
 
 def tile_single_key(left: Sliced, right: Sliced) -> tuple[DataFrame, DataFrame]:

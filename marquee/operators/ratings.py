@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import epoch_seconds, millis_to_seconds
 from marquee.functions.numbers import finite, to_stars
-from marquee.operators.joins import lookup_join, union_all, with_keys, without_keys
+from marquee.operators.joins import lookup_join, with_keys, without_keys
 from marquee.operators.requests import REQUEST_ORDER, of_route
 
 PAIR = ["uid", "mid"]
@@ -94,20 +94,28 @@ def apply_changes(ratings: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def figures_around_changes(ratings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Count and mean score, before and after the changes, of each movie that they touch."""
-    before = with_keys(ratings, changes, "mid")
-    after = apply_changes(before, changes)
-    sides = [
-        rows.select("mid", F.lit(1).alias(f"row_{side}"), finite("score").alias(f"score_{side}"))
-        for side, rows in (("before", before), ("after", after))
-    ]
+    """Count and mean score of each movie, before and after its ``submitted_changes``."""
+    # The stored rows shrink to one total per changed pair, and one for the rest of each movie.
+    totals = (
+        lookup_join(with_keys(ratings, changes, "mid"), changes, PAIR, "left")
+        .groupBy(F.expr("if(new_score is null, null, uid) as uid"), "mid")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(finite("score")).alias("n_scores"),
+            F.sum(finite("score")).alias("score_sum"),
+        )
+    )
     return (
-        union_all(sides)
+        totals.join(changes, PAIR, "full")
+        .withColumn("n_kept", F.expr("coalesce(n_rows, 1)"))
         .groupBy("mid")
         .agg(
-            F.count("row_before").alias("n_before"),
-            F.avg("score_before").alias("avg_before"),
-            F.count("row_after").alias("n_after"),
-            F.avg("score_after").alias("avg_after"),
+            F.expr("coalesce(sum(n_rows), 0) as n_before"),
+            F.expr("try_divide(sum(score_sum), sum(n_scores)) as avg_before"),
+            F.expr("sum(n_kept) as n_after"),
+            F.expr(
+                """sum(coalesce(new_score * n_kept, score_sum))
+                   / sum(if(new_score is null, n_scores, n_kept)) as avg_after"""
+            ),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import MILLISECONDS_FROM
 from marquee.functions.text import trim_blanks
-from marquee.operators.joins import lookup_join
+from marquee.operators.joins import union_all
 from marquee.operators.statistics import HALF_STAR_BUCKETS
 
 
@@ -32,7 +32,10 @@ def _check(
     repeat_rule: str,
     identity: Sequence[str],
 ) -> DataFrame:
-    """Apply all rules in one pass. Rows that are equal in ``identity`` count as repeats."""
+    """Count the failures of all rules. Rows that are equal in ``identity`` are repeats.
+
+    References are checked on counts per id, so that the rows themselves are never joined.
+    """
     rules = {
         "missing_time": F.isnull("ts"),
         "time_in_ms": F.col("ts") >= MILLISECONDS_FROM,
@@ -40,17 +43,17 @@ def _check(
     }
     groups = rows.groupBy(*identity).agg(
         F.count("*").alias("n_rows"),
+        (F.count("*") - 1).alias(repeat_rule),
         *(F.count_if(broken).alias(name) for name, broken in rules.items()),
     )
-    groups = lookup_join(groups, movies.selectExpr("mid", "true as listed"), "mid", "left")
-    users = profiles.selectExpr("uid", "true as registered").distinct()
-    failures = lookup_join(groups, users, "uid", "left").selectExpr(
-        "n_rows",
-        "if(listed, 0, n_rows) as unknown_movie",
-        "if(registered, 0, n_rows) as unknown_user",
-        f"n_rows - 1 as {repeat_rule}",
-        *rules,
-    )
+    orphans = [
+        rows.groupBy(key).agg(F.count("*").alias(rule)).join(known, key, "left_anti").drop(key)
+        for rule, key, known in (
+            ("unknown_movie", "mid", movies),
+            ("unknown_user", "uid", profiles.select("uid").distinct()),
+        )
+    ]
+    failures = union_all([groups.drop(*identity), *orphans])
     totals = failures.selectExpr(*(f"coalesce(sum({c}), 0) as {c}" for c in failures.columns))
     return totals.unpivot("n_rows", None, "check_name", "n_failed").select(
         "check_name", "n_rows", "n_failed"

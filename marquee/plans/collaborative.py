@@ -1,11 +1,11 @@
 """Collaborative filtering: training and judging factor models, and the lists they give."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import comparable
 from marquee.operators.als import Factors, fit_als, fold_in_users, warm_start
 from marquee.operators.evaluation import prediction_error, tune, with_prediction, with_side
 from marquee.operators.factor_lists import best_movies, nearest_movies
@@ -27,29 +27,33 @@ def stored_model(warehouse: Warehouse) -> Factors:
     return Factors(warehouse.read("user_vectors"), warehouse.read("movie_vectors"))
 
 
-def publish_user_lists(warehouse: Warehouse, model: Factors) -> DataFrame:
-    """Replace the table of each user's best movies; return it as (uid, mid, score, rank)."""
-    lists = nest(best_movies(model, warehouse.read("movies")), "uid")
-    return unnest(warehouse.overwrite("user_lists", lists), "uid")
+def publish_user_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
+    """Replace the table of each user's best movies by (uid, mid, score, rank), and read it back."""
+    return unnest(warehouse.overwrite("user_lists", nest(lists, "uid")), "uid")
 
 
-def publish_similar_movies(warehouse: Warehouse, vectors: DataFrame) -> DataFrame:
-    """Replace the table of each movie's nearest; return it as (mid, other_mid, sim, rank)."""
-    edge = ("mid", "other_mid", "sim")
-    lists = nest(nearest_movies(vectors), *edge)
-    return unnest(warehouse.overwrite("similar_movies", lists), *edge)
+def publish_similar_movies(warehouse: Warehouse, edges: DataFrame) -> DataFrame:
+    """Replace the table of nearest movies by (mid, other_mid, sim, rank), and read it back."""
+    columns = ("mid", "other_mid", "sim")
+    return unnest(warehouse.overwrite("similar_movies", nest(edges, *columns)), *columns)
 
 
 def publish_model_lists(warehouse: Warehouse) -> list[DataFrame]:
-    """Train one model on the ratings, and publish and return both kinds of list from it."""
+    """Train one model on the ratings, and publish and return both kinds of list from it.
+
+    Scores are stored as they are compared, at six decimals: the model is no more precise.
+    """
     model = fit_als(warehouse.read("ratings"))
-    return concurrently(
-        warehouse.spark,
-        [
-            partial(publish_user_lists, warehouse, model),
-            partial(publish_similar_movies, warehouse, model.movies),
-        ],
-    )
+
+    def for_users() -> DataFrame:
+        lists = best_movies(model, warehouse.read("movies"))
+        return publish_user_lists(warehouse, lists.withColumn("score", comparable("score")))
+
+    def for_movies() -> DataFrame:
+        edges = nearest_movies(model.movies)
+        return publish_similar_movies(warehouse, edges.withColumn("sim", comparable("sim")))
+
+    return concurrently(warehouse.spark, [for_users, for_movies])
 
 
 def offline_recommender_job(
@@ -129,7 +133,8 @@ def top_movies_per_user(
 ) -> DataFrame:
     """Publish each user's 20 best movies by the factors in service; rated movies stay."""
     warehouse = Warehouse(spark, inputs, output)
-    return publish_user_lists(warehouse, stored_model(warehouse))
+    lists = best_movies(stored_model(warehouse), warehouse.read("movies"))
+    return publish_user_lists(warehouse, lists)
 
 
 def unseen_top_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -148,7 +153,7 @@ def approximate_top_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def vector_neighbours(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish each movie's 20 nearest movies by the cosine of the factors in service."""
     warehouse = Warehouse(spark, inputs, output)
-    return publish_similar_movies(warehouse, warehouse.read("movie_vectors"))
+    return publish_similar_movies(warehouse, nearest_movies(warehouse.read("movie_vectors")))
 
 
 def approximate_vector_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee import schemas
-from marquee.functions.dates import epoch_seconds
 from marquee.functions.numbers import format_stars, parse_decimal, parse_integer
 from marquee.functions.text import trim_blanks
 
@@ -23,12 +22,11 @@ class LineFormat(NamedTuple):
 
     separator: str
     columns: str
-    mixed_time_units: bool = False
 
 
 MOVIE_LINE = LineFormat("^", schemas.MOVIE)
-RATING_LINE = LineFormat(",", schemas.RATING, mixed_time_units=True)
-TAG_LINE = LineFormat(",", schemas.TAG, mixed_time_units=True)
+RATING_LINE = LineFormat(",", schemas.RATING)
+TAG_LINE = LineFormat(",", schemas.TAG)
 EVENT_PAYLOAD = LineFormat("|", schemas.RATING)
 
 
@@ -50,7 +48,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, column: str = "line")
                  when {" or ".join(f"{name} is null" for name in numbers)} then 'bad_number'
                  else 'ok' end"""
     )
-    parsed = (
+    return (
         lines.withColumn("_pieces", pieces)
         .withColumns(values)
         .withColumn("status", status)
@@ -60,7 +58,6 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, column: str = "line")
             *(f"if(status = 'ok', {name}, null) as {name}" for name in schema.names),
         )
     )
-    return parsed.withColumn("ts", epoch_seconds("ts")) if line_format.mixed_time_units else parsed
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

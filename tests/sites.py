@@ -183,6 +183,7 @@ def _build_odd_site() -> dict[str, list[tuple]]:
         return separator.join(draw.choice([fields] * 6 + [fields[:3], [*fields, "extra"]]))
 
     movie_lines = [
+        "\ufeff9^After a byte order mark^^^^^^^^",
         "mid^name^descri^timelong^issue^shoot^language^genres^actors^directors",
         "1^Early^plot^90^^2001^English^Drama^A^B",
         ' 2 ^ "Quoted ^plot, with comma^^^^^Action|Drama^^',

@@ -95,7 +95,11 @@ def test_offline_job_publishes_the_exact_lists_of_its_model(spark, sample_site,
         "user": brute_force.best_products(users, listed, 20, 0),
         "movie": brute_force.nearest(movies, 20, 0.8),
     }
-    expected = [(kind, q, rank, mid, s) for kind, rows in lists.items() for q, mid, s, rank in rows]
+    expected = [
+        (kind, owner, rank, mid, round(score, 6))
+        for kind, rows in lists.items()
+        for owner, mid, score, rank in rows
+    ]
     assert all(lists.values())
     assert_rows(collaborative.offline_recommender_job(spark, sample_site, output), expected)
     assert warehouse.read("user_lists").count() == len({row[0] for row in lists["user"]})

@@ -53,6 +53,11 @@ def test_months_of_seconds_and_milliseconds(spark):
     check(spark, "long", dates.year_month(dates.epoch_seconds(VALUE)), cases | {MIN_ID: None})
 
 
+def test_a_stored_time_is_never_converted_twice(spark):
+    cases = {5: 5, 10**11: 10**8, 10**14 - 1: 10**11 - 1, 10**14: 10**14, None: None}
+    check(spark, "long", dates.storable_time(VALUE), cases)
+
+
 def test_months_in_another_time_zone(spark):
     cases = {1262275199: 200912, 1262275200: 201001, MAX_ID: None}
     check(spark, "long", dates.year_month(F.col(VALUE), "Asia/Shanghai"), cases)
