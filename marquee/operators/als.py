@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.least_squares import solve_block, solve_equations
+from marquee.functions.least_squares import PAIR_COLUMNS, solve_block, solve_equations
 from marquee.functions.vectors import from_matrix, pack, to_matrix, unpack
 from marquee.operators.joins import lookup_join, union_all
 from marquee.operators.statistics import with_finite_score
-from marquee.runtime import materialize, task_count
+from marquee.runtime import materialize, materialize_all, task_count
 
 # The settings of the model in service.
 N_FACTORS = 200
@@ -33,6 +33,7 @@ SEED = 42
 # A block's task holds at most one vector per rated pair; this bounds their numbers in total.
 _NUMBERS_PER_BLOCK = 2**26
 _MIN_BLOCK_PAIRS = 4096
+_BUNDLE_PAIRS = 1024
 _ITERATIONS_PER_LINEAGE = 5
 _PARTNER = {"uid": "mid", "mid": "uid"}
 
@@ -57,6 +58,7 @@ class TrainingSet:
         spark = ratings.sparkSession
         pairs = materialize(
             with_finite_score(ratings)
+            .selectExpr("bigint(uid) as uid", "bigint(mid) as mid", "double(score) as score")
             .groupBy("uid", "mid")
             .agg(F.count("*").alias("n"), F.sum("score").alias("total"))
         )
@@ -68,7 +70,12 @@ class TrainingSet:
         n_blocks = max(1, math.ceil(n_pairs / block_pairs))
         # Spark would shuffle a single partition once more before grouping it.
         self._n_tasks = max(2, min(n_blocks, task_count(spark)))
-        self._pairs, self._split_sides = _assign_blocks(pairs, n_blocks, block_pairs)
+        pairs, self._split_sides = _assign_blocks(pairs, n_blocks, block_pairs)
+        # Each movie with the user blocks that need its vector.
+        links = pairs.groupBy(F.col("mid").alias("id")).agg(
+            F.collect_set("uid_block").alias("wanted_by")
+        )
+        self._pairs, self._movie_links = materialize_all(_bundled(pairs, block_pairs), links)
 
     def fit(
         self,
@@ -84,7 +91,7 @@ class TrainingSet:
         """
         noise = f"xxhash64(id, factor, {seed}) / {2.0**63 * math.sqrt(n_factors)}d"
         features = f"transform(sequence(1, {n_factors}), factor -> if(factor = 1, 1, {noise}))"
-        start = self._movie_links().withColumn("features", F.expr(features))
+        start = self._movie_links.withColumn("features", F.expr(features))
         return self._alternate(start, reg, iterations, "float32")
 
     def refine(
@@ -100,17 +107,11 @@ class TrainingSet:
 
     def largest_block(self) -> int:
         """The most rated pairs in any block, which is what one task has to hold."""
-        blocks = self._pairs.selectExpr("posexplode(array(uid_block, mid_block))")
-        return blocks.groupBy(blocks.columns).count().agg(F.max("count")).first()[0] or 0
-
-    def _movie_links(self) -> DataFrame:
-        """Each movie with the user blocks that need its vector."""
-        return self._pairs.groupBy(F.col("mid").alias("id")).agg(
-            F.collect_set("uid_block").alias("wanted_by")
-        )
+        sizes = self._pairs.groupBy("side", "block").agg(F.sum(F.size("id")).alias("size"))
+        return sizes.agg(F.max("size")).first()[0] or 0
 
     def _start_from(self, movie_vectors: DataFrame) -> DataFrame:
-        return self._movie_links().join(movie_vectors.selectExpr("mid as id", "features"), "id")
+        return self._movie_links.join(movie_vectors.selectExpr("mid as id", "features"), "id")
 
     def _alternate(self, start: DataFrame, reg: float, iterations: int, dtype: str) -> Factors:
         if iterations < 1:
@@ -128,15 +129,9 @@ class TrainingSet:
         """New vectors of one side, as (id, n_ratings, packed, wanted_by), from the other's."""
         if reg <= 0:
             raise ValueError("The regularisation must be positive.")
-        pairs = self._pairs.selectExpr(
-            f"{side}_block as block",
-            f"{side} as id",
-            f"{_PARTNER[side]} as partner",
-            "n as n",
-            "total as total",
-            f"{side}_split as split",
-            f"{_PARTNER[side]}_block as partner_block",
-        )
+        own = self._pairs.where(f"side = '{side}'")
+        # Fresh names keep these pairs apart from the same ones in the partners' lineage.
+        pairs = own.selectExpr(*(f"{name} as {name}" for name in ("block", *PAIR_COLUMNS)))
         sent = partners.selectExpr("explode(wanted_by) as block", "id", "packed")
         pair_blocks, vector_blocks = (
             rows.repartitionById(self._n_tasks, "block").groupBy("block") for rows in (pairs, sent)
@@ -188,7 +183,7 @@ def _assign_blocks(pairs: DataFrame, n_blocks: int, block_pairs: int) -> tuple[D
 
     An id with more than half a block of pairs is split over several consecutive blocks.
     """
-    heavy = (
+    heavy = materialize(
         pairs.selectExpr("stack(2, 'uid', uid, 'mid', mid) as (side, id)")
         .groupBy("side", "id")
         .count()
@@ -206,7 +201,24 @@ def _assign_blocks(pairs: DataFrame, n_blocks: int, block_pairs: int) -> tuple[D
         pairs = pairs.selectExpr(
             "*", f"int(({block}) % {n_blocks}) as {side}_block", f"slices > 1 as {side}_split"
         ).drop("slices")
-    return (materialize(pairs) if split_sides else pairs), split_sides
+    return pairs, split_sides
+
+
+def _bundled(pairs: DataFrame, block_pairs: int) -> DataFrame:
+    """The pairs as each side sees them, about a thousand to a row, since every step reads them."""
+    views = ", ".join(
+        f"'{side}', {side}_block, {side}, {partner}, n, total, {side}_split, {partner}_block"
+        for side, partner in _PARTNER.items()
+    )
+    bundle = F.expr(f"pmod(xxhash64(id, partner), {math.ceil(block_pairs / _BUNDLE_PAIRS)})")
+    return (
+        pairs.selectExpr(f"stack(2, {views}) as (side, block, {', '.join(PAIR_COLUMNS)})")
+        .withColumn("bundle", bundle)
+        .repartition("side", "block", "bundle")
+        .groupBy("side", "block", "bundle")
+        .agg(F.collect_list(F.struct(*PAIR_COLUMNS)).alias("pairs"))
+        .select("side", "block", *(f"pairs.{name}" for name in PAIR_COLUMNS))
+    )
 
 
 def _join_shares(shares: DataFrame, dtype: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from marquee.runtime import materialize, task_count
 
@@ -22,18 +23,20 @@ MAX_BROADCAST_ROWS = 500_000
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows with hot keys to a table that has few rows per key. Key types must be equal.
+    """Join rows with hot keys to a table that has few rows per key.
 
     Spark broadcasts ``table`` if it measures small. Otherwise adaptive execution splits the hot
     partitions of ``rows``, but only if the join shares its shuffles with no aggregate or window
     before or after it. Adding the hash of the key to the key gives it shuffles of its own.
     """
     keys = _names(on)
-    hashed = f"xxhash64({', '.join(keys)}) as _key_hash"
-    joined = rows.selectExpr("*", hashed).join(
-        table.selectExpr("*", hashed), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+
+    def hashed(side: DataFrame) -> DataFrame:
+        integers = {field.name for field in side.schema if isinstance(field.dataType, IntegralType)}
+        widened = (f"bigint({key})" if key in integers else key for key in keys)
+        return side.selectExpr("*", f"xxhash64({', '.join(widened)}) as _key_hash")
+
+    return hashed(rows).join(hashed(table), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -125,7 +128,7 @@ def _salted(
 
 def by_tile(side: DataFrame, on: Sequence[str]) -> DataFrame:
     """Partition one result of ``tile``. Tiles are more work than their bytes suggest."""
-    return side.repartition(task_count(side.sparkSession), *on, *TILE_COLUMNS)
+    return side.repartition(task_count(side.sparkSession, per_core=4), *on, *TILE_COLUMNS)
 
 
 def tiled_join(left: Sliced, right: Sliced, on: Sequence[str]) -> DataFrame:

@@ -72,10 +72,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for a stage whose work far exceeds its input, which must not be coalesced."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
 def concurrently(

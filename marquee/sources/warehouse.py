@@ -1,7 +1,7 @@
 """Where a job finds its tables and publishes its results."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,8 @@ class Warehouse:
         paths = inputs if isinstance(inputs, list | tuple) else [inputs]
         self.inputs = [Location(spark, path) for path in paths]
         self.output = Location(spark, output or scratch_path(spark, "output"))
+        # Plain files are listed once per job, not again for every batch of a stream.
+        self._load = cache(lambda *source: spark.read.load(*source))
 
     def table(self, name: str) -> Table:
         """The table of that name in the output location."""
@@ -76,7 +78,7 @@ class Warehouse:
                 return published.read()
             for file_format in FILE_FORMATS:
                 if (files := location / f"{name}.{file_format}").exists():
-                    return self.spark.read.load(files.path, file_format, TABLES[name].columns)
+                    return self._load(files.path, file_format, TABLES[name].columns)
         return None
 
     def _required(self, rows: DataFrame | None, name: str) -> DataFrame:

@@ -1,72 +1,30 @@
-"""Each user's queue of most recent live ratings, held in Spark's state store."""
+"""Each user's queue of most recent live ratings."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marquee.operators.priority import QUEUE_LENGTH
+from marquee.operators.priority import QUEUE_LENGTH, newest_events
 from marquee.operators.statistics import with_finite_score
-from marquee.schemas import TABLES
 from marquee.sources.feeds import Feed
 from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
 
-_ENTRY = ("seq", "mid", "score", "ts")
-_STATE = "seq array<bigint>, mid array<bigint>, score array<double>, ts array<bigint>"
-
-
-def rating_queues(events: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
-    """A stream of the whole queue, newest first, of every user who has an event in the batch.
-
-    The state is bounded by ``length`` and a late event is sorted in, so no watermark is needed.
-    """
-
-    def trim(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Before the shuffle, pass on about one queue's worth of a busy user per partition."""
-        held = []
-        for chunk in chunks:
-            rows = pd.concat([*held, chunk], ignore_index=True).sort_values(["ts", "seq"])
-            rows = rows.groupby("uid").tail(length)
-            full = rows.groupby("uid")["seq"].transform("size") == length
-            held = [rows[full]] if full.any() else []
-            yield rows[~full]
-        yield from held
-
-    def enqueue(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        parts = [dict(zip(_ENTRY, state.get))] if state.exists else []
-        for chunk in chunks:
-            merged = {name: np.concatenate([p[name] for p in [*parts, chunk]]) for name in _ENTRY}
-            newest = np.lexsort((merged["seq"], merged["ts"]))[::-1][:length]
-            parts = [{name: values[newest] for name, values in merged.items()}]
-        (queue,) = parts
-        state.update(tuple(queue[name].tolist() for name in _ENTRY))
-        positions = np.arange(1, len(queue["seq"]) + 1, dtype=np.int32)
-        yield pd.DataFrame({"uid": key[0], "position": positions, **queue})
-
-    return (
-        events.mapInPandas(trim, events.schema)
-        .groupBy("uid")
-        .applyInPandasWithState(
-            enqueue, TABLES["rating_queues"].columns, _STATE, "update", GroupStateTimeout.NoTimeout
-        )
-    )
-
 
 def recent_ratings_stream(
     spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep and publish each user's queue of the 40 most recent live ratings."""
+    """Keep and publish each user's queue of the 40 most recent live ratings.
+
+    The published queues are all the state there is. A batch sorts its events into those of its
+    users and cuts them again, so a late event finds its place and no watermark is needed.
+    """
     warehouse = Warehouse(spark, inputs, output)
-    published = warehouse.table("rating_queues")
+    queues = warehouse.table("rating_queues")
 
-    def publish(batch: Batch) -> None:
-        published.replace(batch.rows, batch.position)
+    def enqueue(batch: Batch) -> None:
+        held = queues.read(batch.position, batch.touched("uid")).drop("position")
+        newest = newest_events(held.unionByName(batch.rows), QUEUE_LENGTH)
+        queues.replace(newest.withColumnRenamed("rank", "position"), batch.position)
 
     events = with_finite_score(feed.read(warehouse, "rating_events"))
-    run_batches(rating_queues(events), publish, warehouse, "queues", feed)
-    return published.read()
+    run_batches(events, enqueue, warehouse, "queues", feed)
+    return queues.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import name_hash, words
 from marquee.operators.accounts import replay_accounts
-from marquee.operators.joins import lookup_join
+from marquee.operators.joins import key_selection, lookup_join
 from marquee.operators.requests import accepted, of_route, screen
 from marquee.operators.text_index import field_lengths, tag_term_counts
 from marquee.operators.tfidf import term_counts
@@ -68,11 +68,9 @@ def account_changes_stream(
     def merge(batch: Batch) -> None:
         at, of_hashes = batch.position, batch.touched("uid")
         requests = materialize(kept_requests.read(at, of_hashes).unionByName(batch.rows))
-        # A stored profile matters under its uid and, should that differ, under its name's hash.
-        hashes = F.explode(F.array_distinct(F.array("uid", name_hash("username"))))
-        filed = starting.select(hashes.alias("uid"), F.struct(*starting.columns).alias("profile"))
-        involved = materialize(of_hashes(filed).select("profile.*"))
         names = requests.select("username").distinct()
+        of_names = key_selection(names, requests.count())
+        involved = materialize(of_hashes(starting).unionByName(of_names(starting)).distinct())
         writes = [
             partial(profiles.replace, replay_accounts(involved, requests), at, names),
             partial(kept_requests.append, batch.rows, at),

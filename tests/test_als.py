@@ -67,11 +67,11 @@ def test_hot_movie_and_hot_user_are_split_without_changing_the_result(spark):
 def test_a_step_agrees_with_the_estimator_of_spark(spark):
     draw = np.random.default_rng(2)
     triples = [(int(u), int(m), float(s)) for u, m, s in draw.integers(1, 9, (120, 3))]
-    ratings = frame(spark, triples, "uid long, mid long, score double")
+    ratings = frame(spark, triples, "uid int, mid int, score float")
     columns = {"userCol": "uid", "itemCol": "mid", "ratingCol": "score"}
     estimator = ALS(rank=6, maxIter=2, regParam=0.1, **columns)
     theirs = estimator.setNumBlocks(1).fit(ratings)
-    movies = theirs.itemFactors.selectExpr("bigint(id) as mid", "features")
+    movies = theirs.itemFactors.selectExpr("id as mid", "features")
     ours = fold_in_users(ratings, movies).select("uid", "features")
     assert_rows(ours, theirs.userFactors.collect(), tolerance=1e-4)
 
