@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
+from threading import Thread
 
 from pyspark.sql import SparkSession
 
@@ -101,12 +103,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("marquee").setLevel(logging.INFO)
     spark = build_session(f"marquee {options.job}", options.master, dict(options.conf))
+    if "once" in options:
+        _stop_on_signals(spark)
     try:
         run(spark, options)
     finally:
         spark.stop()
 
 
+def _stop_on_signals(spark: SparkSession) -> None:
+    """Let an interrupt end a stream in good order, from a thread other than the waiting one."""
+
+    def stop() -> None:
+        for running in spark.streams.active or [spark]:
+            running.stop()
+
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop).start())
+
+
 def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
     add = command.add_argument
     pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}

@@ -158,7 +158,8 @@ class Table:
 
     def _current_rows(self, folders: list[str], only=lambda rows: rows) -> DataFrame:
         if not folders:
-            return self._conform(self._scan([]).limit(0))
+            nulls = (f"null as {name}" for name in StructType.fromDDL(self._columns).names)
+            return self._conform(self._spark.range(1).selectExpr(*nulls).limit(0))
         if not self._key:
             return self._conform(only(self._scan(folders)))
         rows = only(self._scan(folders[:1]))

@@ -1,5 +1,7 @@
 """Deliveries as real text files, and exports. The broken lines are made up."""
 
+import pytest
+
 from marquee.plans.loading import bulk_load_job, parse_tag_file
 from marquee.plans.storage import neighbour_lists_round_trip, profile_documents_round_trip
 from marquee.sources.warehouse import Warehouse
@@ -24,6 +26,13 @@ def test_text_files_load_the_same_twice_and_the_last_line_wins(spark, tmp_path,
     assert_rows(read("rejected_tag_lines"), [("tags", '7,1,"a,b",5', "bad_number")])
 
 
+def test_an_incomplete_delivery_replaces_nothing(spark, tmp_path, output):
+    (tmp_path / "movies.csv").write_text("1^Alone^^^^^^Drama^^\n")
+    with pytest.raises(FileNotFoundError, match="ratings"):
+        bulk_load_job(spark, str(tmp_path), output, delivery=str(tmp_path))
+    assert Warehouse(spark, output).find("movies") is None
+
+
 def test_checking_a_file_quarantines_its_bad_lines(spark, tmp_path, output):
     lines = [(1, "tags", "1,2,,3"), (2, "tags", "1,2"), (3, "ratings", "")]
     parse_tag_file(spark, write_tables(tmp_path, import_lines=lines), output)
