@@ -96,6 +96,18 @@ def test_a_list_is_replaced_even_by_an_empty_one_and_others_stay(spark, tmp_path
     assert_rows(lists.select("uid", "mid"), [(2, 20), (2, 21)])
 
 
+def test_stored_lists_follow_a_new_graph_after_rescoring(spark, tmp_path, output):
+    tables = {"ratings": [], "movie_neighbours": EDGES, "rating_events": EVENTS}
+    site = write_tables(tmp_path / "site", **tables)
+    recommender.streaming_recommender_job(spark, site, output)
+    warehouse = Warehouse(spark, site, output)
+    new_graph = frame(spark, [(13, 10, 0.99), (13, 30, 0.9), (30, 10, 0.8)], "movie_neighbours")
+    warehouse.overwrite("movie_neighbours", new_graph)
+    restarted = recommender.LiveRecommender(warehouse)
+    restarted.rescore()
+    assert_rows(restarted.lists(), [(1, 30, 4.0, 1)])
+
+
 def test_a_late_signup_takes_the_uid_from_a_later_one(spark, tmp_path, output):
     stored = [profile("ann", 1, ["War"])]
     site = write_tables(tmp_path / "site", user_profiles=stored)
