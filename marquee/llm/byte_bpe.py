@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from marquee.llm.blocks import blocks, bounds_of, flat_bytes, per_worker
-from marquee.llm.subwords import ID_TYPE, Encoder, TokenIds, WordCache, read_vocabulary
+from marquee.llm.subwords import ID_TYPE, Encoder, TokenIds, WordCache, is_one_word, read_vocabulary
 from marquee.llm.transducers import MergeTransducer, StreamDecoder
 
 # The pattern whose matches are encoded one by one, as the public byte-level vocabularies define it.
@@ -41,12 +42,9 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                parts = []
-                for block in blocks([pa.record_batch({"text": texts})]):
-                    ids, bounds = encoder()(block["text"])
-                    parts.append(pa.ListArray.from_arrays(bounds, ids.view(np.int32)))
-                yield from parts
+            for block in blocks(pa.record_batch({"text": texts}) for texts in batches):
+                ids, bounds = encoder()(block["text"])
+                yield pa.ListArray.from_arrays(bounds, ids.view(np.int32))
 
         return bpe_encode(text)
 
@@ -64,20 +62,26 @@ class ByteBpe:
 
 def build_rank_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Encoder:
     """An encoder that runs every match of ``pattern`` through the transducer of ``ranks``."""
-    transducer, matches = MergeTransducer(ranks), regex.compile(pattern).finditer
+    transducer = MergeTransducer(ranks)
+    # This engine knows the same letters as tiktoken does; the regex package has newer ones.
+    matches = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    is_usual = pattern == SPLIT_PATTERN
+
+    def encode_one(data: bytes) -> bytes:
+        text = data.decode()
+        if is_usual and is_one_word(text):
+            return transducer.encode(data)
+        return b"".join([transducer.encode(match.encode()) for match, _ in matches(text)])
 
     def encode_all(texts: list[bytes]) -> list[bytes]:
-        return [
-            b"".join([transducer.encode(match[0].encode()) for match in matches(text.decode())])
-            for text in texts
-        ]
+        return list(map(encode_one, texts))
 
     def encode_uncut(texts: pa.Array) -> TokenIds:
         encoded = encode_all(texts.cast(pa.binary()).fill_null(b"").to_pylist())
         ids, bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
         return TokenIds(ids.view(ID_TYPE), bounds // ID_TYPE.itemsize)
 
-    return WordCache(encode_all) if pattern == SPLIT_PATTERN else encode_uncut
+    return WordCache(encode_all) if is_usual else encode_uncut
 
 
 def _decode_lists(decoder: StreamDecoder, lists: pa.Array) -> Iterator[str]:

@@ -57,6 +57,11 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def is_one_word(text: str) -> bool:
+    """Whether this is a run of letters, which the byte-level split pattern matches as a whole."""
+    return text.removeprefix(" ").isalpha()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
@@ -144,8 +149,8 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
 
     def ids(word: bytes) -> list[int]:
         text = word.decode()
-        # A run of letters is one match, and the merges alone are several times faster.
-        if text.removeprefix(" ").isalpha():
+        # The merges alone are several times faster than the whole tokenizer.
+        if is_one_word(text):
             return [token.id for token in merge(word.decode("latin-1").translate(_BYTE_NAMES))]
         return tokenizer.encode(text, add_special_tokens=False).ids
 
