@@ -132,3 +132,17 @@ def _ids_sha256(lists: pa.Array) -> pa.Array:
     ids, bounds = lists.values.to_numpy().view(ID_TYPE), lists.offsets.to_numpy()
     digests = (hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds))
     return pa.array(digests, pa.string())
+
+
+JOBS = (
+    languages,
+    without_boilerplate,
+    exact_duplicates,
+    near_duplicate_classes,
+    without_repeated_spans,
+    similar_embeddings,
+    language_model_scores,
+    token_round_trip,
+    packed_sequences,
+    document_shards,
+)

@@ -23,20 +23,3 @@ cleaned AS (
     FROM judged GROUP BY page)
 SELECT doc_id, cleaned.text, lang, source, n_chars, coalesce(n_dropped, 0)::INT AS dropped_lines
 FROM numbered LEFT JOIN cleaned USING (page)"""
-
-UNIGRAM_SCORES = r"""
-WITH texts AS MATERIALIZED (
-    SELECT doc_id, held_out, row_number() OVER () AS place,
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                     'abcdefghijklmnopqrstuvwxyz') AS text
-    FROM documents_with_folds),
-tokens AS (
-    SELECT doc_id, held_out, place,
-           unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || [' ']) AS token
-    FROM texts),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
-totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-       sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY place, doc_id, held_out, n"""
