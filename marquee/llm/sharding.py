@@ -136,14 +136,15 @@ def _flows(moves: DataFrame, n_shards: int) -> Flows | None:
 
 
 def _quotas(demand: Flows, loads: list[int], capacity: float, with_swaps: bool) -> Flows:
-    """What two shards can swap, plus a share of the target's free room for the rest."""
+    """What two shards can swap, plus the target's free room, which the largest demand gets first."""
     shards = range(len(loads))
-    quotas = [[min(demand[i][j], demand[j][i]) if with_swaps else 0 for j in shards] for i in shards]
-    for target in shards:
-        unmet = [demand[shard][target] - quotas[shard][target] for shard in shards]
-        granted = min(max(capacity - loads[target], 0) / max(sum(unmet), 1), 1)
-        for shard in shards:
-            quotas[shard][target] += granted * unmet[shard]
+    quotas = [[with_swaps * min(demand[i][j], demand[j][i]) for j in shards] for i in shards]
+    for target, load in enumerate(loads):
+        room = max(capacity - load, 0)
+        unmet = [(demand[shard][target] - quotas[shard][target], shard) for shard in shards]
+        for wanted, shard in sorted(unmet, reverse=True):
+            quotas[shard][target] += min(wanted, room)
+            room -= min(wanted, room)
     return quotas
 
 
