@@ -42,7 +42,8 @@ def windows(
         # Windows far apart share a batch, so that a training step sees many texts.
         taken = slice(batch, None, n_batches), None
         places = starts[taken] + np.arange(context)
-        yield np.minimum(places, ends[taken] - 1), (places >= firsts[taken]) & (places < ends[taken])
+        counted = (places >= firsts[taken]) & (places < ends[taken])
+        yield np.minimum(places, ends[taken] - 1), counted
 
 
 class _Pass(NamedTuple):
@@ -90,7 +91,7 @@ class Network:
         return network
 
     def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """At each place, the natural log probability of the target class given the symbols so far."""
+        """At each place, the natural log probability of the target class after its symbols."""
         odds = self._forward(symbols).odds
         chosen = odds.ravel()[_cells(targets)]
         return np.log(chosen / odds.sum(axis=0)).reshape(symbols.shape)

@@ -107,7 +107,9 @@ def _link_summaries(nodes: DataFrame, threshold: float, settings: IndexSettings)
     listed = indexed.selectExpr(*common, "probes[0] as list", "code", "error")
     on = ["scope", "length", "list"]
     sides = tile(Sliced(queries, "node", SLICE_VECTORS), Sliced(listed, "node", SLICE_VECTORS), on)
-    left, right = (by_tile(side.toDF(*side.columns), on).groupBy(*on, *TILE_COLUMNS) for side in sides)
+    # Fresh names keep the two sides apart, which come from one table.
+    tiles = (by_tile(side.toDF(*side.columns), on) for side in sides)
+    left, right = (side.groupBy(*on, *TILE_COLUMNS) for side in tiles)
 
     def search(asking: pa.Table, found: pa.Table) -> pa.Table:
         return pa.table(_search_list(asking, found, quantiser(), threshold))

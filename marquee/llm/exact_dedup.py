@@ -49,7 +49,8 @@ class DigestIndex:
     def build(cls, docs: DataFrame, n_buckets: int | None = None) -> DigestIndex:
         """Index ``docs`` (``doc_id``, ``text``)."""
         spark = docs.sparkSession
-        n_buckets = n_buckets or max(4 * task_count(spark), math.ceil(docs.count() / KEYS_PER_BUCKET))
+        if n_buckets is None:
+            n_buckets = max(4 * task_count(spark), math.ceil(docs.count() / KEYS_PER_BUCKET))
         nothing = _as_content(docs, n_buckets).limit(0)
         return cls(nothing, spark.createDataFrame([], _BUCKET).limit(0), n_buckets).insert(docs)
 
@@ -113,7 +114,8 @@ class DigestIndex:
 
     @staticmethod
     def _per_bucket(buckets: DataFrame, keys: DataFrame, function, schema: str) -> DataFrame:
-        return buckets.groupBy("bucket").cogroup(keys.groupBy("bucket")).applyInArrow(function, schema)
+        together = buckets.groupBy("bucket").cogroup(keys.groupBy("bucket"))
+        return together.applyInArrow(function, schema)
 
 
 def _as_content(docs: DataFrame, n_buckets: int) -> DataFrame:

@@ -74,7 +74,7 @@ def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     )
     nodes = materialize(
         sketches.groupBy("set_id", "size", "bands")
-        .agg(F.count("*").alias("copies"), F.min("key.doc_id").alias("first"), F.min("key").alias("key"))
+        .agg(*map(F.expr, ["count(*) as copies", "min(key.doc_id) as first", "min(key) as key"]))
         .withColumn("node", F.monotonically_increasing_id())
     )
     summaries = _tiles(texts, nodes, settings).mapInArrow(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import blocks, per_worker
-from marquee.llm.rows import row_key, select_rows, spread, unpacked
+from marquee.llm.rows import row_key, select_rows, spread, unpacked, with_row
 from marquee.llm.text_likelihood import TextModel
 from marquee.operators.joins import lookup_join
 from marquee.runtime import materialize
@@ -72,7 +72,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame, *ids: Column | str) -> DataFrame:
-    """The ``ids``, and ``text, address, declared`` of plain documents, whose address is the source."""
+    """The ``ids``, ``text, address, declared`` of plain documents; the source is the address."""
     return docs.select(
         *ids, "text", F.col("source").alias("address"), F.lit(None).cast("string").alias("declared")
     )
@@ -84,16 +84,16 @@ def identify_languages(
     ids: Sequence[str] = ("doc_id",),
     settings: FusionSettings = FusionSettings(),
 ) -> DataFrame:
-    """The ``ids``, and ``language, confidence, accepted`` of each row of ``text, address, declared``.
+    """The ``ids``, ``language, confidence, accepted`` of each row of ``text, address, declared``.
 
     The posterior is the product of the text's likelihood, the odds of the declaration and of the
     address suffix, and the prior of the host. That prior comes from the host's other documents,
     smoothed towards the rest of its domain, then of its suffix, then of the corpus. An address is a
     URL or a bare host; rows without one form one host. A null declaration says nothing.
 
-    A row is rejected if it is undetermined or below ``min_confidence``. Null texts and texts without
-    a letter are undetermined, with confidence 0. Of equally likely languages the first in the
-    alphabet is taken. Repeated rows each count and each get a result.
+    A row is rejected if it is undetermined or below ``min_confidence``. Null texts and texts
+    without a letter are undetermined, with confidence 0. Of equally likely languages the first in
+    the alphabet is taken. Repeated rows each count and each get a result.
     """
     shared_model = per_worker(evidence.sparkSession, TextModel, *model)
     host = F.regexp_extract(F.lower(F.coalesce("address", F.lit(""))), _HOST, 1)
@@ -108,7 +108,7 @@ def identify_languages(
     scored = materialize(
         spread(rows).mapInArrow(
             partial(_own_evidence, model=shared_model, settings=settings),
-            f"{rows.select('row', *_LEVELS).schema.toDDL()}, own array<double>",
+            with_row(rows, "suffix string, domain string, host string, own array<double>"),
         )
     )
 
@@ -122,7 +122,7 @@ def identify_languages(
     overall = np.array([votes or 0.0 for votes in totals(hosts, "host_votes", "votes").first()[0]])
     judged = lookup_join(scored, sites, _LEVELS).mapInArrow(
         partial(_fuse, languages=model.languages, overall=overall, settings=settings),
-        f"{rows.select('row').schema.toDDL()}, language string, confidence double, accepted boolean",
+        with_row(rows, "language string, confidence double, accepted boolean"),
     )
     return unpacked(judged, {name: F.col(name) for name in ("language", "confidence", "accepted")})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.attention import Adam, Network, Shape, windows
 from marquee.llm.blocks import binary_rows, blocks, flat_bytes, per_worker
-from marquee.llm.rows import spread, unpacked
+from marquee.llm.rows import spread, unpacked, with_row
 from marquee.llm.subwords import load_encoder, vocabulary_size
 from marquee.runtime import materialize
 
@@ -30,7 +30,7 @@ _BLOCK_BYTES = 2 << 20
 
 
 class TokenizedTexts(NamedTuple):
-    """A stored table of ``row``, the carried columns, and ``ids``, which end in an id of their own."""
+    """A stored table of ``row``, the carried columns, and ``ids``, whose last marks the end."""
 
     table: DataFrame
     n_ids: int
@@ -69,7 +69,7 @@ def tokenize(docs: DataFrame, tokenizer: str, prepare=lambda texts: texts) -> To
             yield pa.record_batch({"row": block["row"], "ids": packed})
 
     rows = docs.select(F.struct("*").dropFields("text").alias("row"), docs["text"])
-    schema = f"{rows.select('row').schema.toDDL()}, ids binary"
+    schema = with_row(rows, "ids binary")
     return TokenizedTexts(materialize(spread(rows).mapInArrow(encode, schema)), end_id + 1)
 
 
@@ -120,7 +120,7 @@ def score_texts(texts: TokenizedTexts, model: LanguageModel) -> DataFrame:
                 {"row": block["row"], "n_subwords": np.diff(bounds), "score": scores}
             )
 
-    schema = f"{texts.table.select('row').schema.toDDL()}, n_subwords bigint, score double"
+    schema = with_row(texts.table, "n_subwords bigint, score double")
     scored = texts.table.mapInArrow(score, schema)
     return unpacked(scored, {name: F.col(name) for name in ("n_subwords", "score")})
 
@@ -132,7 +132,8 @@ def _log_probabilities(model: LanguageModel, ids: np.ndarray, bounds: np.ndarray
     logs = model.log_within_class.take(previous * shape.n_symbols + current)
     logs += model.log_within_symbol[ids]
     for places, counted in windows(bounds, shape.context, shape.stride, _WINDOWS_AT_ONCE):
-        logs[places[counted]] += network.log_probabilities(previous[places], targets[places])[counted]
+        of_classes = network.log_probabilities(previous[places], targets[places])
+        logs[places[counted]] += of_classes[counted]
     return np.add.reduceat(logs, bounds[:-1], dtype=np.float64)
 
 
@@ -156,7 +157,7 @@ def _frequency_classes(shares: np.ndarray, n_classes: int) -> np.ndarray:
 def _summed(
     table: DataFrame, per_task: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
-    """The sum over all tasks of an array of fixed ``size``, added up cell by cell in the cluster."""
+    """The sum over all tasks of an array of fixed ``size``, added up cell by cell."""
 
     def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = per_task(blocks(batches, "ids", _BLOCK_BYTES))

@@ -52,7 +52,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
             )
 
     texts = spread(docs.selectExpr("bigint(doc_id) as doc_id", "text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -123,8 +124,10 @@ def _best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def _count_sizes(entries: DataFrame) -> tuple[Sizes, Sizes]:
     """The sizes of the pieces and of the gaps: two rows per token of capacity at most."""
-    counts = entries.groupBy("is_gap", "size").count().collect()
-    return tuple({size: n for is_gap, size, n in counts if is_gap == kind} for kind in (False, True))
+    pieces, gaps = {}, {}
+    for is_gap, size, count in entries.groupBy("is_gap", "size").count().collect():
+        (gaps if is_gap else pieces)[size] = count
+    return pieces, gaps
 
 
 def _slots_per_gap(waiting: Sizes, gaps: Sizes, capacity: int) -> int:
@@ -145,7 +148,8 @@ def _sequences_to_open(waiting: Sizes, gaps: Sizes, capacity: int) -> Iterator[t
     """
     fewest = capacity // max(waiting)
     unserved = 0
-    for per_sequence, sizes in groupby(sorted(waiting, reverse=True), lambda size: capacity // size):
+    largest_first = sorted(waiting, reverse=True)
+    for per_sequence, sizes in groupby(largest_first, lambda size: capacity // size):
         if per_sequence > fewest + fewest**2 // 16:
             return
         homeless = 0

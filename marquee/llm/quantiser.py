@@ -1,4 +1,4 @@
-"""An inverted-list index with product-quantised residuals (Jégou et al., 2011), for unit vectors."""
+"""Inverted lists with product-quantised residuals (Jégou et al., 2011), for unit vectors."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ class Quantiser(NamedTuple):
         """Fit to a sample in random order. A small sample gets fewer lists than asked for."""
         random = np.random.default_rng(seed)
         sample = sample.astype(np.float32)
-        centres = _kmeans(sample, min(n_lists, math.ceil(len(sample) / _VECTORS_PER_CENTRE)), random)
+        n_lists = min(n_lists, math.ceil(len(sample) / _VECTORS_PER_CENTRE))
+        centres = _kmeans(sample, n_lists, random)
         few = sample[: CODEWORDS * _VECTORS_PER_CENTRE]
         residuals = _subspaces(few - centres[_nearest(few, centres)])
         return cls(centres, np.stack([_kmeans(part, CODEWORDS, random) for part in residuals]))

@@ -52,6 +52,11 @@ def unpacked(edited: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return edited.select(*own, *(column.alias(name) for name, column in replaced.items()))
 
 
+def with_row(rows: DataFrame, columns: str) -> str:
+    """The schema of a task's result: the struct ``row`` that it carries along, and ``columns``."""
+    return f"{rows.select('row').schema.toDDL()}, {columns}"
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of a few small files out to all cores. Any other table stays as it is."""
     spark = rows.sparkSession

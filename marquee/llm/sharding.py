@@ -46,8 +46,8 @@ def assign_shards(
         moves, loads = _admitted(_wishes(labels, edges), loads, (1 + slack) * total / n_shards)
         if moves is None:
             break
-        moved = labels.join(moves, "node", "left")
-        labels = materialize(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        moved = labels.join(moves, "node", "left").withColumn("shard", F.nvl("target", "shard"))
+        labels = materialize(moved.drop("target"))
 
     rows = materialize(lookup_join(rows, labels.select("node", "shard"), "node", "left"))
     placed = [rows.where("shard is not null")]
@@ -60,7 +60,7 @@ def assign_shards(
 
 
 def _as_nodes(docs: DataFrame) -> DataFrame:
-    """``row, size``, the id as ``node`` where it is unique, and a ``lot`` that shuffles the rows."""
+    """``row, size``, the id as ``node`` where it is unique, and a ``lot`` to shuffle by."""
     repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"))
     size = F.greatest(docs["size"].cast("bigint"), F.lit(0))
     packed = docs.select(F.struct("*").alias("row"), docs["doc_id"], size.alias("size"))
@@ -136,7 +136,7 @@ def _flows(moves: DataFrame, n_shards: int) -> Flows | None:
 
 
 def _quotas(demand: Flows, loads: list[int], capacity: float, with_swaps: bool) -> Flows:
-    """What two shards can swap, plus the target's free room, which the largest demand gets first."""
+    """What two shards can swap, plus the target's free room, largest demand first."""
     shards = range(len(loads))
     quotas = [[with_swaps * min(demand[i][j], demand[j][i]) for j in shards] for i in shards]
     for target, load in enumerate(loads):

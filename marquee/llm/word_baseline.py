@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import blocks, per_worker, rebatched, split_words
-from marquee.llm.rows import spread, unpacked
+from marquee.llm.rows import spread, unpacked, with_row
 from marquee.operators.joins import lookup_join
 from marquee.runtime import materialize
 
@@ -47,7 +47,7 @@ def unigram_scores(docs: DataFrame, training: Column, smoothing: float = 0.1) ->
         spread(rows)
         .mapInArrow(
             partial(_score_frequent_words, known=known, smoothing=smoothing),
-            f"{rows.select('row').schema.toDDL()}, n_words bigint, logs double, rare array<string>",
+            with_row(rows, "n_words bigint, logs double, rare array<string>"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )

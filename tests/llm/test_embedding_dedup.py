@@ -60,7 +60,7 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + place, vector, 1) for place, vector in enumerate(odd * 2)]
     rows += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0, 0.0], 1)]
-    linked = [(2, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (None, [1e38, 2e38], 1), (3, [1e-38, 2e-38], 1)]
+    linked = [*[(2, [1.0, 2.0], 1)] * 2, (None, [1e38, 2e38], 1), (3, [1e-38, 2e-38], 1)]
     table = frame(spark, rows + linked, VECTORS).selectExpr("*", "0 as node", "0 as vector")
     expected = [(row[0], 0, row[0], True) for row in rows]
     expected += [(row[0], 3, 2, row[0] == 2) for row in linked]

@@ -35,14 +35,16 @@ def test_groups_match_sql(spark, sample_site, tmp_path):
 
 def test_clashing_digests_are_told_apart_by_content(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.length(text).cast("string"))
-    docs = frame(spark, [(1, "ab"), (2, "AB"), (3, "ab"), (4, "ab ")], TEXTS).selectExpr("*", "0 key")
+    rows = [(1, "ab"), (2, "AB"), (3, "ab"), (4, "ab ")]
+    docs = frame(spark, rows, TEXTS).selectExpr("*", "0 as key", "0 as digest")
     expected = [(1, 3, 2, False), (2, 2, 1, True), (3, 3, 2, True), (4, 4, 1, True)]
     assert_rows(DigestIndex.build(docs).duplicates().drop("digest"), expected)
 
 
 def test_a_growing_filter_keeps_every_key_through_false_hits_and_a_hot_text(spark):
     docs = spark.range(90_000).selectExpr("id as doc_id", "string(if(id % 3 = 0, 0, id)) as text")
-    index = DigestIndex.build(docs.where("doc_id < 10"), n_buckets=1).insert(docs.where("doc_id > 9"))
+    small = DigestIndex.build(docs.where("doc_id < 10"), n_buckets=1)
+    index = small.insert(docs.where("doc_id >= 10"))
     bucket = index.buckets.first()
     assert len(bucket["keys"]) == np.count_nonzero(np.frombuffer(bucket["filter"], "u2")) == 60_001
     assert 1 < len(bucket["hits"]) < 60

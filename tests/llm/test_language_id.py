@@ -27,7 +27,8 @@ def model(spark):
         document(1, text.decode(errors="ignore") + f" {NEUTRAL}" * 30, lang)
         for lang, text in texts.items()
     ]
-    return fit_text_model(frame(spark, [*rows, document(2, None), document(3, "x", None)], DOCUMENT))
+    useless = [document(2, None), document(3, "x", None)]
+    return fit_text_model(frame(spark, rows + useless, DOCUMENT))
 
 
 def languages_of(spark, model, rows: list[tuple]) -> list[str]:
@@ -78,8 +79,9 @@ def test_pages_give_their_visible_text_and_declaration(spark):
         '<html lang="">1 < 2',
         None,
     ]
-    pages = frame(spark, [(1, None, html) for html in made_up], "page_id int, url string, html string")
-    found = [(row.text and row.text.split(), row.declared) for row in page_evidence(pages).collect()]
+    rows = [(1, None, html) for html in made_up]
+    evidence = page_evidence(frame(spark, rows, "page_id int, url string, html string"))
+    found = [(row.text and row.text.split(), row.declared) for row in evidence.collect()]
     assert found == [(["eins", "zwei"], "de"), ([], "fr"), (["1", "<", "2"], None), (None, None)]
 
 

@@ -22,7 +22,8 @@ PAGES = [
 
 def test_a_line_goes_only_above_the_share_of_its_own_host(spark, as_if_large):
     pages = frame(spark, PAGES, "doc_id bigint, text string, source string")
-    cleaned = drop_boilerplate(pages.withColumns(dict.fromkeys(CLASHING, F.lit(7))), "source", 0.5, 2)
+    clashing = dict.fromkeys(CLASHING, F.lit(7))
+    cleaned = drop_boilerplate(pages.withColumns(clashing), max_share=0.5, min_pages=2)
     texts = ["one\n\nhalf", "two\ntwo\ntwo\n\nhalf", "", None, "menu\nalone", "x", "y"]
     expected = [
         (doc_id, text, source, *[7] * len(CLASHING), n_dropped)

@@ -59,7 +59,7 @@ def test_the_gradient_equals_finite_differences(network):
         return -Network(SMALL, weights).log_probabilities(symbols, targets)[counted > 0].mean()
 
     steps = 1e-6 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
+    slopes = [(loss(network.weights + dx) - loss(network.weights - dx)) / 2e-6 for dx in steps]
     assert network.gradient(symbols, targets, counted > 0) == pytest.approx(slopes, abs=1e-6)
 
 
@@ -106,7 +106,8 @@ def test_scores_of_whole_documents(spark, larger_site, tmp_path):
     docs += [document(new, docs[old][1][::-1]) for old, new in reversed_of.items()] + ODD_DOCUMENTS
     rows = jobs.language_model_scores(spark, write_documents(tmp_path, docs)).collect()
     assert_rows([(row[0], *row[2:6]) for row in rows], by_counting_words(docs, is_held_out))
-    assert all(row.held_out == is_held_out(row.doc_id) and -math.inf < row.score < 0 for row in rows)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
+    assert all(-math.inf < row.score < 0 for row in rows)
     scores = {row.doc_id: row.score for row in rows}
     assert np.mean([scores[old] > scores[new] for old, new in reversed_of.items()]) > 0.97
 

@@ -43,7 +43,8 @@ def test_pieces_hold_the_tokenizer_s_ids_and_are_well_packed(spark, larger_site,
     for doc_id, text, *_ in docs:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -1024))])):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(pack_ids(ids[start:end]))))
+            checksum = zlib.crc32(pack_ids(ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, checksum))
     rows = jobs.packed_sequences(spark, write_documents(tmp_path, docs)).collect()
     assert_rows([row[:5] for row in rows], expected)
     assert_well_packed(rows, 1024)
@@ -52,7 +53,8 @@ def test_pieces_hold_the_tokenizer_s_ids_and_are_well_packed(spark, larger_site,
 def test_a_sweep_gives_each_piece_the_tightest_gap_that_larger_ones_leave(spark, as_if_large):
     draw = random.Random(3)
     entries = [(number, draw.randint(1, 30), draw.random() < 0.45) for number in range(600)]
-    swept = packing._sweep(frame(spark, entries, "id bigint, size bigint, is_gap boolean")).collect()
+    table = frame(spark, entries, "id bigint, size bigint, is_gap boolean")
+    swept = packing._sweep(table).collect()
     gaps, expected = sorted(size for _, size, is_gap in entries if is_gap), []
     for size in sorted((size for _, size, is_gap in entries if not is_gap), reverse=True):
         if (place := bisect_left(gaps, size)) < len(gaps):

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from marquee.llm import jobs
-from tests.llm.corpora import DOCUMENT, ODD_DOCUMENTS, document, prose, write_documents
+from tests.llm.corpora import ODD_DOCUMENTS, document, prose, write_documents
 from tests.llm.test_packing import assert_well_packed
 from tests.sites import arrow_table
 
@@ -45,7 +45,8 @@ def test_each_stage_takes_effect_and_a_broken_run_resumes(spark, tmp_path, outpu
         document(401, f"{prose(200, 401)} "),
     ]
     assert sorted(map(tuple, kept.where("doc_id between 0 and 899").collect())) == expected
-    assert [kept.where(f"doc_id <=> {doc_id}").count() for doc_id in (950, 951, "null")] == [1, 2, 2]
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert list(map(ids.count, (950, 951, None))) == [1, 2, 2]
     assert sum(row.piece == 0 for row in pieces) == kept.count()
     assert_well_packed(pieces, 1024)
 

@@ -46,7 +46,8 @@ def test_remaining_texts_equal_a_walk_in_order(spark, larger_site):
 
 
 def test_only_the_first_place_of_a_span_stays(spark, as_if_large):
-    rows = [(2, "X. A.  B.\nC. Y."), (1, "A. B. C. D. A. B. C."), (3, "A. B. Z. C."), (4, "B. C. D.")]
+    texts = ["A. B. C. D. A. B. C.", "X. A.  B.\nC. Y.", "A. B. Z. C.", "B. C. D."]
+    rows = list(enumerate(texts, 1))[::-1]
     docs = frame(spark, rows, TEXTS).withColumns(dict.fromkeys(CLASHING, F.lit(7)))
     result = drop_repeated_spans(docs, SpanShape(min_words=1))
     assert result.columns == [*docs.columns, "removed_sentences"]
@@ -56,8 +57,8 @@ def test_only_the_first_place_of_a_span_stays(spark, as_if_large):
 
 def test_a_passage_of_fifty_words_is_found_however_it_is_punctuated_and_pasted(spark):
     rows = [
-        (length * 100 + lead, " ".join([*words(lead, (length, lead)), prose(50, length, "de", length)]))
-        for length in (1, 7, 19, 33, 49, 50)
+        (n * 100 + lead, " ".join([*words(lead, (n, lead)), prose(50, n, "de", sentence=n)]))
+        for n in (1, 7, 19, 33, 49, 50)
         for lead in (0, 1, 9, 19, 20, 45)
     ]
     untouched = drop_repeated_spans(frame(spark, rows, TEXTS)).where("removed_sentences = 0")
