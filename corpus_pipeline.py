@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before has kept. All but the last return the columns of
-``documents``, with ``n_chars`` brought up to date where a text has changed. Nulls, repeated rows and empty
-tables are treated as each stage's operator describes.
+``documents``, with ``n_chars`` brought up to date where a text has changed. Nulls, repeated rows
+and empty tables are treated as each stage's operator describes, and other columns are left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
