@@ -5,19 +5,20 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType
 
 from marquee.runtime import materialize, task_count
 
 TILE_COLUMNS = ("_left_slice", "_right_slice")
-# Up to this many keys become a filter that Parquet can use to skip row groups.
-MAX_LISTED_KEYS = 200
-# Up to this many keys are broadcast, so that the table they select from is not shuffled.
-MAX_BROADCAST_KEYS = 2_000_000
-# Up to this many narrow rows are broadcast in a many-to-many join, which then needs no tiles.
-MAX_BROADCAST_ROWS = 500_000
+# Up to this many distinct keys become a filter that Parquet can use to skip row groups.
+MAX_LISTED_KEYS = 2000
+# A side is broadcast only if it is measured, or known, to take no more than this.
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_FIELD = 8
+
+Selection = Callable[[DataFrame], DataFrame]
 
 
 def lookup_join(
@@ -49,20 +50,56 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> D
     return lookup_join(rows, keys.select(on).distinct(), on, "left_anti").select(rows.columns)
 
 
-def key_selection(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:
+def key_selection(keys: DataFrame) -> Selection:
     """A selection of the rows with these keys from tables far larger than ``keys``.
 
-    ``at_most`` is a known bound on the number of keys, such as the size of a batch. It decides
-    between a filter that reaches the scan, a broadcast and a shuffle.
+    Keys that fit are broadcast, so that the table is not shuffled. If their first column has few
+    distinct values, those also reach the scan as a filter.
+    """
+    columns, distinct = keys.columns, keys.distinct()
+    by_value = keys.dropna().groupBy(columns[0]).agg(F.sum(_row_bytes(keys)))
+    sizes = dict(by_value.limit(MAX_LISTED_KEYS + 1).collect())
+    surely_small = len(sizes) <= MAX_LISTED_KEYS and sum(sizes.values()) <= MAX_BROADCAST_BYTES
+    listed = _is_among(columns[0], list(sizes))
+    if not surely_small and not fits_broadcast(distinct):
+        return lambda rows: with_keys(rows.where(listed), keys, columns)
+    return lambda rows: (
+        rows.where(listed).join(F.broadcast(distinct), columns, "left_semi").select(rows.columns)
+    )
+
+
+def _is_among(column: str, values: list) -> Column:
+    if len(values) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    # One expression to parse is much faster than handing over the values one by one.
+    if values and all(type(value) is int for value in values):
+        return F.expr(f"{column} in ({', '.join(map(str, values))})")
+    return F.col(column).isin(values)
+
+
+def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
+    """Whether ``rows`` take no more than ``MAX_BROADCAST_BYTES``.
+
+    They are measured, unless they have a fixed width and ``at_most``, a known bound on their
+    number, settles it.
     """
-    columns = keys.columns
-    if at_most > MAX_BROADCAST_KEYS:
-        return lambda rows: with_keys(rows, keys, columns)
-    listed = F.lit(True)
-    if at_most <= MAX_LISTED_KEYS:
-        listed = F.col(columns[0]).isin(list({row[0] for row in keys.collect()}))
-    wanted = F.broadcast(keys.distinct())
-    return lambda rows: rows.where(listed).join(wanted, columns, "left_semi")
+    if at_most is not None and not _varying_columns(rows):
+        if at_most * _fixed_bytes(rows) <= MAX_BROADCAST_BYTES:
+            return True
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    lengths = (f" + coalesce(octet_length(string({name})), 0)" for name in _varying_columns(rows))
+    return F.expr(f"{_fixed_bytes(rows)}L{''.join(lengths)}")
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return _BYTES_PER_FIELD * (len(rows.columns) + 1)
+
+
+def _varying_columns(rows: DataFrame) -> list[str]:
+    return [f.name for f in rows.schema if not isinstance(f.dataType, NumericType | BooleanType)]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -73,7 +110,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 class Sliced(NamedTuple):
     """One side of a many-to-many join: within a key, it is cut by ``by`` into slices of ``size``.
 
-    ``n_rows`` spares counting the rows where their number is known.
+    ``n_rows`` spares counting the rows where a bound on their number is known.
     """
 
     rows: DataFrame
@@ -134,10 +171,10 @@ def by_tile(side: DataFrame, on: Sequence[str]) -> DataFrame:
 def tiled_join(left: Sliced, right: Sliced, on: Sequence[str]) -> DataFrame:
     """An inner equi-join that multiplies rows, which adaptive execution cannot foresee.
 
-    The right side is counted first, so it should be a stored table. If it is small, spreading the
+    The right side is measured first, so it should be a stored table. If it is small, spreading the
     left side evenly is enough; otherwise both are salted by ``tile``.
     """
-    if (right.n_rows or right.rows.count()) <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(right.rows, right.n_rows):
         spread = left.rows.repartition(task_count(left.rows.sparkSession), *_names(left.by))
         return spread.join(F.broadcast(right.rows), list(on))
     left_tiles, right_tiles = (by_tile(side, on) for side in tile(left, right, on))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import comparable
+from marquee.operators.joins import with_keys, without_keys
 from marquee.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -25,14 +26,17 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int | None) ->
     A hot key never meets in one task: either every task passes on just its own first ``k`` rows of
     the key, or the key is numbered in ranges.
     """
+    in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     if k is not None and k <= MAX_WINDOW_RANK:
-        ranked = rows.withColumn(
-            "rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        )
-        return ranked.where(f"rank <= {k}")
-    ranked = numbered(rows, keys, order, "rank")
-    kept = ranked if k is None else ranked.where(f"rank <= {k}")
-    return kept.withColumn("rank", F.col("rank").cast("int"))
+        return rows.withColumn("rank", in_window).where(f"rank <= {k}")
+    if k is None:
+        return numbered(rows, keys, order, "rank").withColumn("rank", F.expr("int(rank)"))
+    # One long list among many short ones should not send them all through a global sort.
+    rows = materialize(rows)
+    long_keys = materialize(rows.groupBy(*keys).count().where(f"count > {MAX_WINDOW_RANK}"))
+    short = without_keys(rows, long_keys, keys).withColumn("rank", in_window)
+    long = top_k(with_keys(rows, long_keys, keys), keys, order, None)
+    return short.unionByName(long.where(f"rank <= {k}"))
 
 
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:

@@ -1,18 +1,24 @@
 """The live feeds as streams, and the text feed that carries accepted ratings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import numbered
+from marquee.runtime import materialize
 from marquee.schemas import TABLES
 from marquee.sources.files import Location
 from marquee.sources.records import EVENT_PAYLOAD, accepted_lines, parse_lines
 from marquee.sources.warehouse import Warehouse
 
-# Room below a message's offset, or a file's time, for telling apart what arrives together.
+PAYLOAD = "seq bigint, payload string"
+# Room in ``seq`` for the partitions of a topic, and for the lines of a batch.
 _SEQ_STRIDE = 2**20
+_LINES_PER_BATCH = 2**36
 
 
 @dataclass(frozen=True)
@@ -38,9 +44,9 @@ class Feed:
             return decode_messages(number_kafka_records(reader.load()), table)
         path = self.path or _find_files(warehouse, f"{table}.{self.format}")
         if self.format == "text":
-            return decode_messages(number_text_lines(reader.load(path)), table)
+            return decode_messages(place_text_lines(reader.load(path)), table)
         if self.format == "payloads":
-            payloads = reader.schema("seq bigint, payload string").parquet(path)
+            payloads = reader.schema(PAYLOAD).parquet(path, recursiveFileLookup=True)
             return decode_messages(payloads.toDF("seq", "line"), table)
         return reader.schema(TABLES[table].columns).load(path)
 
@@ -64,12 +70,38 @@ def number_kafka_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(f"offset * {_SEQ_STRIDE} + partition as seq", "string(value) as line")
 
 
-def number_text_lines(lines: DataFrame) -> DataFrame:
-    """(seq, line) of text files; ``seq`` rises from file to file and is a hash within one."""
-    written = "unix_millis(_metadata.file_modification_time)"
-    return lines.selectExpr(
-        f"{written} * {_SEQ_STRIDE} + pmod(xxhash64(value), {_SEQ_STRIDE}) as seq", "value as line"
+def place_text_lines(lines: DataFrame) -> DataFrame:
+    """(seq, line) of text files, where ``seq`` is a struct that sorts by file and then by line.
+
+    A task sees only a part of a file, so it takes ``number_in_batch`` to turn that into a number.
+    """
+
+    def count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_read = 0
+        for batch in batches:
+            yield batch.append_column("nth", pa.array(np.arange(n_read, n_read + len(batch))))
+            n_read += len(batch)
+
+    parts = lines.selectExpr(
+        "unix_millis(_metadata.file_modification_time) as written",
+        "_metadata.file_path as file",
+        "_metadata.file_block_start as part",
+        "value as line",
     )
+    counted = parts.mapInArrow(count_lines, f"{parts.schema.toDDL()}, nth bigint")
+    return counted.selectExpr("struct(written, file, part, nth) as seq", "line")
+
+
+def number_in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Give rows that come from text files their final ``seq``; leave any others as they are.
+
+    The numbers are unique and rise from line to line, file to file and batch to batch. A repeated
+    batch has the same files, and so the same numbers.
+    """
+    if not dict(rows.dtypes).get("seq", "").startswith("struct"):
+        return rows
+    in_order = numbered(materialize(rows), [], ["seq"], "nth")
+    return in_order.withColumn("seq", F.col("nth") + batch_id * _LINES_PER_BATCH).drop("nth")
 
 
 def decode_messages(messages: DataFrame, table: str) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import time
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# For how many seconds a folder that has gone out of use is kept for those still reading it.
+RETENTION_SETTING = "spark.marquee.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 3600
+
 
 class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
@@ -27,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        """Make this folder, unless it is there."""
+        self._files.mkdirs(self._path)
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -50,14 +61,17 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft._path, final._path):
-            raise OSError(f"Could not create {final.path}")
+        draft.rename_to(final)
+
+    def rename_to(self, target: Location) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not create {target.path}")
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[Location]:
         """Create a uniquely named subfolder that is removed at the end of the block."""
         folder = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
+        folder.create()
         try:
             yield folder
         finally:
@@ -66,6 +80,50 @@ class Location:
     def folder_until_exit(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that is removed when the application exits."""
         folder = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
+        folder.create()
         self._files.deleteOnExit(folder._path)
         return folder
+
+
+class NumberedFolders:
+    """Hands out subfolders with rising numbers, and removes them some time after their last use.
+
+    Only folders that this very object handed out are ever removed. That keeps an endless stream in
+    bounded space; what earlier runs have left stays.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        self._parent, self._prefix = parent, prefix
+        self._unused_since: dict[str, float | None] = {}
+        self._claimed_at = -math.inf
+
+    def claim(self, after: int) -> tuple[int, str]:
+        """The number and name of a folder that does not exist yet."""
+        number = next(number for number in count(after + 1) if not self._exists(number))
+        name = f"{self._prefix}-{number}"
+        self._unused_since[name], self._claimed_at = None, time.monotonic()
+        return number, name
+
+    def has_moved_on(self, number: int) -> bool:
+        """Whether someone else may have claimed a folder after this one.
+
+        It spares a writer listing them all: a successor to a folder that it has just made cannot
+        have been retired yet.
+        """
+        is_fresh = time.monotonic() - self._claimed_at < self._retention()
+        return not is_fresh or self._exists(number + 1)
+
+    def retire(self, in_use: Collection[str]) -> None:
+        """Note which folders are still needed, and remove those past the retention time."""
+        now, retention = time.monotonic(), self._retention()
+        for name in [name for name in self._unused_since if name not in in_use]:
+            since = self._unused_since[name] = self._unused_since[name] or now
+            if now - since >= retention:
+                self._parent._files.delete((self._parent / name)._path, True)
+                del self._unused_since[name]
+
+    def _retention(self) -> float:
+        return float(self._parent.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS)))
+
+    def _exists(self, number: int) -> bool:
+        return (self._parent / f"{self._prefix}-{number}").exists()

@@ -1,31 +1,26 @@
 """Publishing to Parquet so that readers see only finished writes and retries repeat nothing.
 
-A published table is a folder of ordinary Parquet folders. Every write goes to a folder that is
-not in use and ends by leaving a small commit file there, which lists the folders that now make up
-the table and says how far its writers have got. The newest commit file counts, so a write that
-stops halfway changes nothing. Folders that no recent commit lists are written over by later
-writes, which bounds the space taken. A table has one writer at a time.
+A published table is a folder of ordinary Parquet folders. Every write goes to a new folder and ends
+by leaving a small commit file there, which lists the folders that now make up the table and says
+how far its writers have got. The newest commit file counts, so a write that stops halfway changes
+nothing, and no file changes under a reader. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators.joins import lookup_join
+from marquee.operators.joins import Selection, lookup_join
 from marquee.schemas import TableSpec
-from marquee.sources.files import Location
+from marquee.sources.files import Location, NumberedFolders
 
 # Small updates are combined once a table consists of this many folders.
 MAX_FOLDERS = 16
-# The folders of this many commits are left alone, for readers that are still at work on them.
-KEPT_COMMITS = 2
 
 
 class Position(NamedTuple):
@@ -54,6 +49,8 @@ class Table:
         self._location = Location(spark, path)
         self._columns = spec.columns
         self._key = list(spec.key)
+        self._folders = NumberedFolders(self._location, "data")
+        self._latest: list[_Commit] = []
 
     def exists(self) -> bool:
         return self._commits()[0].version > 0
@@ -63,9 +60,7 @@ class Table:
         return self._commits()[0].offsets.get(writer)
 
     def read(
-        self,
-        before: Position | None = None,
-        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, before: Position | None = None, only: Selection = lambda rows: rows
     ) -> DataFrame:
         """The rows of the table, none if it was never written.
 
@@ -119,24 +114,26 @@ class Table:
         return self._publish(clustered, folders[:start], None)
 
     def _publish(self, rows: DataFrame, kept: list[str], position: Position | None) -> list[str]:
-        commits = self._commits()
-        in_use = {folder for commit in commits for folder in commit.folders}
-        folder = next(name for name in map("data-{}".format, count()) if name not in in_use)
-        offsets = commits[0].offsets | dict([position] if position else [])
-        commit = _Commit(commits[0].version + 1, [*kept, folder], offsets)
+        previous = self._commits()[0]
+        version, folder = self._folders.claim(after=previous.version)
+        offsets = previous.offsets | dict([position] if position else [])
+        commit = _Commit(version, [*kept, folder], offsets)
         if kept and self._key:
-            rows = rows.withColumn("_version", F.lit(commit.version).cast("bigint"))
-        target = self._location / folder
-        rows.write.mode("overwrite").parquet(target.path)
-        target.write_text(f"_commit-{commit.version}", json.dumps(commit._asdict()))
+            rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        rows.write.parquet(f"{self._location.path}/{folder}")
+        (self._location / folder).write_text(f"_commit-{version}", json.dumps(commit._asdict()))
+        self._latest = [commit, previous]
+        self._folders.retire(in_use={*commit.folders, *previous.folders})
         return commit.folders
 
     def _commits(self) -> list[_Commit]:
-        """The latest commits, newest first. Every table starts from an empty version 0."""
-        paths = self._location.glob("data-*/_commit-*")
-        paths.sort(key=lambda path: int(path.rsplit("-", 1)[1]), reverse=True)
-        texts = (Location(self._spark, path).read_text() for path in paths[:KEPT_COMMITS])
-        return [*(_Commit(**json.loads(text)) for text in texts), _Commit(0, [], {})][:KEPT_COMMITS]
+        """The last two commits, newest first. Every table starts from an empty version 0."""
+        if not self._latest or self._folders.has_moved_on(self._latest[0].version):
+            paths = self._location.glob("data-*/_commit-*")
+            paths.sort(key=lambda path: int(path.rsplit("-", 1)[1]), reverse=True)
+            texts = (Location(self._spark, path).read_text() for path in paths[:2])
+            self._latest = [*(_Commit(**json.loads(t)) for t in texts), _Commit(0, [], {})][:2]
+        return self._latest
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self._columns)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marquee.operators.joins import key_selection
+from marquee.operators.joins import Selection, key_selection
 from marquee.runtime import materialize, scratch_scope
-from marquee.sources.feeds import Feed
+from marquee.sources.feeds import Feed, number_in_batch
 from marquee.sources.tables import Position, Table
 from marquee.sources.warehouse import Warehouse
 
@@ -24,11 +24,10 @@ class Batch:
     def __init__(self, rows: DataFrame, position: Position):
         self.position = position
         self.rows = materialize(rows)
-        self.size = self.rows.count()
 
-    def touched(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
+    def touched(self, *columns: str) -> Selection:
         """A selection of the rows that agree with some row of the batch in these columns."""
-        return key_selection(self.rows.select(*columns), self.size)
+        return key_selection(self.rows.select(*columns))
 
     def add_counts(self, table: Table, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the last column of ``changes`` to the stored counts; those that reach zero vanish.
@@ -38,7 +37,7 @@ class Batch:
         *groups, count = changes.columns
         changes = materialize(changes.groupBy(groups).agg(F.sum(count).alias(count)))
         keys = changes.select(*key)
-        stored = table.read(self.position, key_selection(keys, changes.count()))
+        stored = table.read(self.position, key_selection(keys))
         totals = stored.unionByName(changes).groupBy(groups).agg(F.sum(count).alias(count))
         remaining = totals.where(f"{count} != 0")
         table.replace(remaining, self.position, keys)
@@ -62,8 +61,8 @@ def run_batches(
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            batch = Batch(rows, Position(name, batch_id))
-            if batch.size:
+            batch = Batch(number_in_batch(rows, batch_id), Position(name, batch_id))
+            if not batch.rows.isEmpty():
                 handle(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)

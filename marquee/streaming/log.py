@@ -1,8 +1,10 @@
 """From the web server's log to rating events."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.feeds import Feed
+from marquee.sources.feeds import PAYLOAD, Feed
 from marquee.sources.records import accepted_lines, parse_log, rating_payloads, rejected_lines
 from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches, run_query
@@ -19,10 +21,22 @@ def log_filter_job(
     """
     warehouse = Warehouse(spark, inputs, output)
     payloads = rating_payloads(feed.read(warehouse, "app_log"))
-    folder = f"{warehouse.output.path}/{PAYLOAD_FOLDER}"
-    writer = payloads.writeStream.format("parquet").option("path", folder)
-    run_query(writer, warehouse, "log_filter", feed)
-    return spark.read.schema(payloads.schema).parquet(folder)
+    folder = warehouse.output / PAYLOAD_FOLDER
+
+    def forward(batch: Batch) -> None:
+        draft, final = folder / f"_draft-{uuid4().hex}", folder / f"batch-{batch.position.offset}"
+        if not final.exists():
+            batch.rows.write.parquet(draft.path)
+            draft.rename_to(final)
+
+    if feed.format == "text":
+        # Lines of text files get their numbers per batch, which Spark's file sink cannot do.
+        folder.create()
+        run_batches(payloads, forward, warehouse, "log_filter", feed)
+    else:
+        writer = payloads.writeStream.format("parquet").option("path", folder.path)
+        run_query(writer, warehouse, "log_filter", feed)
+    return spark.read.schema(PAYLOAD).parquet(folder.path, recursiveFileLookup=True)
 
 
 def rating_event_stream(

@@ -63,4 +63,4 @@ def settings(spark):
 def without_broadcasts(settings, monkeypatch):
     """Make small tables take the joins that large ones do."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
