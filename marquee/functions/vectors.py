@@ -43,12 +43,6 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.frombuffer(data, dtype).reshape(len(rows), -1)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product in double precision; null if either vector is null."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def is_nonzero(vector: Column | str) -> Column:
     """Whether the vector has a direction."""
     return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)

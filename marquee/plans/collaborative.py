@@ -13,20 +13,16 @@ from marquee.operators.joins import union_all, without_keys
 from marquee.operators.ranking import nest, unnest
 from marquee.operators.ratings import PAIR
 from marquee.operators.statistics import with_finite_score
+from marquee.plans import served
 from marquee.runtime import concurrently
 from marquee.sources.warehouse import Inputs, Warehouse
 
-# The share of the exact lists that approximate searches aim for; 0.9 is the least acceptable.
-TARGET_RECALL = 0.96
+# How much of a cluster's radius the approximate searches allow for; 1 would be exact.
+APPROXIMATE_REACH = 0.55
 
 _log = logging.getLogger(__name__)
 
 
-def stored_model(warehouse: Warehouse) -> Factors:
-    """The factors that are in service."""
-    return Factors(warehouse.read("user_vectors"), warehouse.read("movie_vectors"))
-
-
 def publish_user_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
     """Replace the table of each user's best movies by (uid, mid, score, rank), and read it back."""
     return unnest(warehouse.overwrite("user_lists", nest(lists, "uid")), "uid")
@@ -75,14 +71,14 @@ def als_factors(spark: SparkSession, inputs: Inputs, output: str | None = None)
 def als_warm_start(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Refresh the model in service on today's ratings, starting from its movie vectors."""
     warehouse = Warehouse(spark, inputs, output)
-    model = warm_start(warehouse.read("ratings"), warehouse.read("movie_vectors"))
+    model = warm_start(warehouse.read("ratings"), served.vectors(warehouse, "movie"))
     return _publish_factors(warehouse, model)
 
 
 def new_user_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Vectors for the raters whom the model in service does not know, without retraining it."""
     warehouse = Warehouse(spark, inputs)
-    model = stored_model(warehouse)
+    model = served.model(warehouse)
     return fold_in_users(without_keys(warehouse.read("ratings"), model.users, "uid"), model.movies)
 
 
@@ -115,13 +111,13 @@ def predict_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the model in service predicts for each user and movie that were rated live."""
     warehouse = Warehouse(spark, inputs)
     pairs = warehouse.read("rating_events").select(PAIR).distinct()
-    return with_prediction(pairs, stored_model(warehouse))
+    return with_prediction(pairs, served.model(warehouse))
 
 
 def model_rmse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The error of the model in service on the history and on the live ratings."""
     warehouse = Warehouse(spark, inputs)
-    model = stored_model(warehouse)
+    model = served.model(warehouse)
     return union_all(
         prediction_error(warehouse.read(source), model).select(F.lit(source).alias("source"), "*")
         for source in ("ratings", "rating_events")
@@ -133,7 +129,7 @@ def top_movies_per_user(
 ) -> DataFrame:
     """Publish each user's 20 best movies by the factors in service; rated movies stay."""
     warehouse = Warehouse(spark, inputs, output)
-    lists = best_movies(stored_model(warehouse), warehouse.read("movies"))
+    lists = best_movies(served.model(warehouse), warehouse.read("movies"))
     return publish_user_lists(warehouse, lists)
 
 
@@ -141,24 +137,25 @@ def unseen_top_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each user's 20 best movies among those they have rated neither in the past nor live."""
     warehouse = Warehouse(spark, inputs)
     rated = union_all(warehouse.read(table).select(PAIR) for table in ("ratings", "rating_events"))
-    return best_movies(stored_model(warehouse), warehouse.read("movies"), rated=rated)
+    return best_movies(served.model(warehouse), warehouse.read("movies"), rated=rated)
 
 
 def approximate_top_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Nearly all of each user's 20 best movies, from the most promising part of the catalogue."""
     warehouse = Warehouse(spark, inputs)
-    return best_movies(stored_model(warehouse), warehouse.read("movies"), recall=TARGET_RECALL)
+    return best_movies(served.model(warehouse), warehouse.read("movies"), reach=APPROXIMATE_REACH)
 
 
 def vector_neighbours(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish each movie's 20 nearest movies by the cosine of the factors in service."""
     warehouse = Warehouse(spark, inputs, output)
-    return publish_similar_movies(warehouse, nearest_movies(warehouse.read("movie_vectors")))
+    return publish_similar_movies(warehouse, nearest_movies(served.vectors(warehouse, "movie")))
 
 
 def approximate_vector_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Nearly all of each movie's 20 nearest movies, from the clusters around it."""
-    return nearest_movies(Warehouse(spark, inputs).read("movie_vectors"), recall=TARGET_RECALL)
+    vectors = served.vectors(Warehouse(spark, inputs), "movie")
+    return nearest_movies(vectors, reach=APPROXIMATE_REACH)
 
 
 def _publish_factors(warehouse: Warehouse, model: Factors) -> DataFrame:

@@ -1,12 +1,15 @@
 """Dense search against scoring every pair."""
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from marquee.operators import factor_lists, vector_index
+from marquee.operators import vector_index
 from marquee.operators.als import Factors, fit_als
 from marquee.operators.factor_lists import best_movies, nearest_movies
-from marquee.plans import collaborative
+from marquee.plans import collaborative, served
 from marquee.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import as_vectors
@@ -16,15 +19,14 @@ from tests.sites import MAX_ID, MIN_ID, frame, read_rows
 
 @pytest.fixture
 def small_tiles(monkeypatch):
+    monkeypatch.setattr(vector_index, "REGION_ITEMS", 45)
     monkeypatch.setattr(vector_index, "TILE_ITEMS", 40)
     monkeypatch.setattr(vector_index, "TILE_QUERIES", 50)
 
 
-@pytest.fixture
-def small_cells(monkeypatch):
-    """Cells so small that the sample catalogue has a dozen, most of which can be skipped."""
-    monkeypatch.setattr(factor_lists, "MIN_CLUSTERED_ITEMS", 0)
-    monkeypatch.setattr(factor_lists, "APPROXIMATE_CELL_ITEMS", 30)
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
+def any_site(request) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 def clustered_vectors(n: int, seed: int) -> list[tuple]:
@@ -37,13 +39,26 @@ def clustered_vectors(n: int, seed: int) -> list[tuple]:
     return list(zip([MAX_ID, 0, MIN_ID, *range(1, n - 2)], vectors.tolist()))
 
 
-def assert_nearly_all_found(found: list, everything: list[tuple], k: int) -> None:
-    true_scores = {row[:2]: row[2] for row in everything}
-    exact = [row for row in everything if row[3] <= k]
-    lowest = {row[0]: round(row[2], 6) for row in exact}
-    assert len({row[:2] for row in found}) == len(found)
-    assert all(row[2] == pytest.approx(true_scores[row[:2]]) and row[3] <= k for row in found)
-    assert sum(round(row[2], 6) >= lowest[row[0]] for row in found) >= 0.9 * len(exact)
+def assert_nearly_all_found(found, queries: list, items: list, floor: float) -> None:
+    """Check lists of 20 against all products, or all cosines with others if there is a floor."""
+    query_ids, left = map(np.array, zip(*sorted(queries)))
+    item_ids, right = map(np.array, zip(*sorted(items)))
+    scores = left @ right.T
+    if floor:
+        lengths = np.maximum(np.linalg.norm(left, axis=1), 1e-30)
+        scores = scores / np.outer(lengths, lengths) - 2 * np.eye(len(left))
+    best = np.sort(scores, axis=1)[:, -20:].round(6)
+    owner, item, score, rank = (column.to_numpy() for column in found.toArrow())
+    rows, columns = np.searchsorted(query_ids, owner), np.searchsorted(item_ids, item)
+    assert len(set(zip(rows, columns))) == len(rows) and rank.max() <= 20
+    assert np.allclose(score, scores[rows, columns]) and score.min() > floor
+    assert (score.round(6) >= best[rows, 0]).sum() >= 0.9 * (best > floor).sum()
+    assert set(rows) == set(np.flatnonzero(best[:, -1] > floor))
+
+
+def listed_vectors(site: str) -> list[tuple]:
+    listed = {row[0] for row in read_rows(site, "movies")}
+    return [row for row in read_rows(site, "movie_vectors") if row[0] in listed]
 
 
 def test_thresholds_are_strict_and_zero_vectors_harmless(spark):
@@ -56,7 +71,7 @@ def test_thresholds_are_strict_and_zero_vectors_harmless(spark):
 
 def test_nearest_movies_are_exact_over_cells_and_tiles(spark, small_tiles):
     vectors = clustered_vectors(400, 1)
-    found = nearest_movies(frame(spark, vectors, "movie_vectors"), k=7, n_cells=9)
+    found = nearest_movies(frame(spark, vectors, "movie_vectors"), k=7)
     assert_rows(found, brute_force.nearest(as_vectors(vectors), 7, 0.8))
 
 
@@ -66,25 +81,41 @@ def test_rated_movies_are_left_out_before_the_cut(spark, small_tiles):
     rated += [(5, mid) for mid, _ in movies[:-30]] + [(5, 10**6)]
     model = Factors(frame(spark, users, "user_vectors"), frame(spark, movies, "movie_vectors"))
     history = frame(spark, rated, "uid long, mid long")
-    found = best_movies(model, model.movies, k=7, rated=history, n_cells=6)
+    found = best_movies(model, model.movies, k=7, rated=history)
     expected = brute_force.best_products(as_vectors(users), as_vectors(movies), 7, 0, set(rated))
     assert_rows(found, expected)
 
 
-def test_approximate_neighbours_find_nine_in_ten(spark, larger_site, small_cells):
-    everything = brute_force.nearest(as_vectors(read_rows(larger_site, "movie_vectors")), None, 0.8)
-    found = collaborative.approximate_vector_neighbours(spark, larger_site).collect()
-    assert_nearly_all_found(found, everything, 20)
+def test_approximate_neighbours_find_nine_in_ten(spark, any_site):
+    vectors = read_rows(any_site, "movie_vectors")
+    found = collaborative.approximate_vector_neighbours(spark, any_site)
+    assert_nearly_all_found(found, vectors, vectors, 0.8)
+
+
+def test_approximate_user_lists_find_nine_in_ten_for_everyone(spark, any_site):
+    found = collaborative.approximate_top_movies(spark, any_site)
+    assert_nearly_all_found(found, read_rows(any_site, "user_vectors"), listed_vectors(any_site), 0)
+
+
+def test_approximate_lists_are_as_good_over_many_regions(spark, larger_site, monkeypatch):
+    monkeypatch.setattr(vector_index, "REGION_ITEMS", 30)
+    found = collaborative.approximate_top_movies(spark, larger_site)
+    users = read_rows(larger_site, "user_vectors")
+    assert_nearly_all_found(found, users, listed_vectors(larger_site), 0)
+
 
+@pytest.mark.parametrize("reach, at_most", [(1.0, 0.65), (collaborative.APPROXIMATE_REACH, 0.25)])
+def test_the_share_of_pairs_scored_falls_as_the_catalogue_grows(spark, reach, at_most):
+    def shares(scale: str) -> np.ndarray:
+        model = served.model(Warehouse(spark, str(Path(os.environ["TEST_DATA_DIR"]) / scale)))
+        meters = [spark.sparkContext.accumulator(0) for _ in model]
+        best_movies(model, model.movies, reach=reach, meter=meters[0]).count()
+        nearest_movies(model.movies, reach=reach, meter=meters[1]).count()
+        n_pairs = [side.count() * model.movies.count() for side in model]
+        return np.array([meter.value for meter in meters]) / n_pairs
 
-def test_approximate_user_lists_find_nine_in_ten_for_everyone(spark, larger_site, small_cells):
-    listed = {row[0] for row in read_rows(larger_site, "movies")}
-    movies = as_vectors(row for row in read_rows(larger_site, "movie_vectors") if row[0] in listed)
-    users = as_vectors(read_rows(larger_site, "user_vectors"))
-    everything = brute_force.best_products(users, movies, None, 0)
-    found = collaborative.approximate_top_movies(spark, larger_site).collect()
-    assert_nearly_all_found(found, everything, 20)
-    assert {row.uid for row in found} == {row[0] for row in everything}
+    smaller, larger = shares("sf0.01"), shares("sf0.1")
+    assert (larger < 0.9 * smaller).all() and (larger < at_most).all()
 
 
 def test_offline_job_publishes_the_exact_lists_of_its_model(spark, sample_site, output):
