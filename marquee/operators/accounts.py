@@ -1,11 +1,14 @@
 """Enrolling users and recording the genres they choose."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import comma_pieces, name_hash
-from marquee.operators.joins import lookup_join, with_keys
+from marquee.operators.joins import lookup_join, with_keys, without_keys
 from marquee.operators.requests import REQUEST_ORDER, of_route
+from marquee.runtime import materialize
 
 
 def judge_signups(signups: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -41,6 +44,36 @@ def new_profiles(judged: DataFrame) -> DataFrame:
     )
 
 
+class Enrolments(NamedTuple):
+    """Sign-ups with their outcomes, the profiles to write, and the names whose old ones go."""
+
+    judged: DataFrame
+    changed: DataFrame
+    revoked: DataFrame
+
+
+def enrolments(signups: DataFrame, earlier: DataFrame, profiles: DataFrame) -> Enrolments:
+    """Judge new sign-ups together with the ``earlier`` ones that have one of their uids.
+
+    The profiles that those made are up for decision again. A name that keeps its profile also keeps
+    the genres that it has chosen since.
+    """
+    new = signups.select(*REQUEST_ORDER, "username", name_hash("username").alias("uid"))
+    rivals = without_keys(with_keys(earlier, new, "uid"), new, "request_id").select(new.columns)
+    opened = rivals.withColumnRenamed("ts_ms", "created_ms")
+    contested = materialize(with_keys(profiles, opened, ["username", "uid", "created_ms"]))
+    settled = without_keys(profiles, contested, "username")
+    judged = materialize(judge_signups(new.union(rivals), settled))
+    since = contested.selectExpr("username", "is_first as was_first", "pref_genres as chosen")
+    changed = (
+        new_profiles(judged)
+        .join(since, "username", "left")
+        .withColumn("is_first", F.coalesce("was_first", "is_first"))
+        .withColumn("pref_genres", F.coalesce("chosen", "pref_genres"))
+    )
+    return Enrolments(judged, changed.select(profiles.columns), contested.select("username"))
+
+
 def merge_preferences(profiles: DataFrame, choices: DataFrame) -> DataFrame:
     """Append the genres of 'pref' requests to the profiles in order, keeping duplicates.
 

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.catalogue import with_details
 from marquee.operators.joins import lookup_join
+from marquee.operators.ranking import clustered
 from marquee.operators.requests import of_route
 from marquee.operators.search import search_fuzzy, search_like, search_words
 from marquee.operators.tags import with_tags
 from marquee.operators.text_index import TERM, document_postings, with_statistics
 from marquee.plans import served
+from marquee.plans.tag_field import restart_tag_field
+from marquee.sources.journals import Journal
 from marquee.sources.warehouse import Inputs, Warehouse
 
 SEARCHED_FIELDS = ("name", "descri")
@@ -18,6 +21,7 @@ def search_documents(spark: SparkSession, inputs: Inputs, output: str | None = N
     """Publish one search document per movie: its record and its distinct tags."""
     warehouse = Warehouse(spark, inputs, output)
     documents = with_tags(warehouse.read("movies"), warehouse.read("movie_tags"))
+    Journal(warehouse, "tag_journal").forget()
     return warehouse.overwrite("search_documents", documents)
 
 
@@ -25,14 +29,16 @@ def search_index_job(spark: SparkSession, inputs: Inputs, output: str | None = N
     """Rebuild the documents, postings and statistics; list each posting with what scoring needs."""
     warehouse = Warehouse(spark, inputs, output)
     movies, tags = warehouse.read("movies"), warehouse.read("movie_tags")
+    Journal(warehouse, "tag_journal").forget()
     warehouse.overwrite_all(
         {
             "search_documents": with_tags(movies, tags),
-            "postings": document_postings(movies, tags).sortWithinPartitions(TERM),
+            "postings": clustered(document_postings(movies, tags), *TERM, "mid"),
         }
     )
     index = with_statistics(warehouse.read("postings"))
     warehouse.overwrite_all({"term_statistics": index.terms, "field_statistics": index.fields})
+    restart_tag_field(warehouse, index.postings)
     with_terms = lookup_join(index.postings, warehouse.read("term_statistics"), TERM)
     return lookup_join(with_terms, warehouse.read("field_statistics"), "field")
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from marquee.operators.als import Factors
 from marquee.operators.factor_lists import best_movies
 from marquee.operators.genres import genre_charts
-from marquee.operators.joins import with_keys
+from marquee.operators.joins import key_selection, union_all, with_keys
 from marquee.operators.priority import SimilarityGraph, lists_after_events
 from marquee.operators.ranking import unnest
-from marquee.operators.statistics import mean_scores
+from marquee.operators.statistics import mean_scores, monthly_counts, monthly_totals, movie_figures
 from marquee.operators.text_index import (
     DOCUMENT_FIELDS,
     TextIndex,
@@ -23,14 +23,61 @@ from marquee.operators.text_index import (
     catalogue_postings,
     document_postings,
 )
+from marquee.plans.tag_field import updated_tag_field
 from marquee.runtime import materialize
+from marquee.sources.layouts import RATING_COPIES
 from marquee.sources.warehouse import Warehouse
 
 
-def means(warehouse: Warehouse) -> DataFrame:
-    """(mid, avg_score) of the movies that have a score."""
-    published = warehouse.find("mean_scores")
-    return mean_scores(warehouse.read("ratings")) if published is None else published
+def ratings_of(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """The ratings with these ``keys``, from the copy sorted by their first column if any."""
+    copy = warehouse.find(RATING_COPIES[keys.columns[0]])
+    return key_selection(keys)(warehouse.read("ratings") if copy is None else copy)
+
+
+def means(warehouse: Warehouse, movies: DataFrame | None = None) -> DataFrame:
+    """(mid, avg_score) of the movies that have a score; at least of those among ``movies``."""
+    if (published := warehouse.find("mean_scores")) is not None:
+        return published
+    if movies is not None and warehouse.find(RATING_COPIES["mid"]) is not None:
+        return mean_scores(ratings_of(warehouse, movies.select("mid")))
+    return mean_scores(warehouse.read("ratings"))
+
+
+def figures(warehouse: Warehouse) -> DataFrame:
+    """(mid, n_ratings, avg_score) of all time, for every rated movie."""
+    if (published := warehouse.find("rating_counts")) is None:
+        return movie_figures(warehouse.read("ratings"))
+    return published.join(means(warehouse).select("mid", "avg_score"), "mid", "left")
+
+
+def counts_by_month(warehouse: Warehouse) -> DataFrame:
+    """(yearmonth, mid, n_ratings)."""
+    if (published := warehouse.find("monthly_counts")) is not None:
+        return published
+    return monthly_counts(monthly_totals(warehouse.read("ratings")))
+
+
+def model(warehouse: Warehouse) -> Factors:
+    """The factors in service: the last that were trained, or else the delivered ones."""
+    return _trained(warehouse) or Factors(*map(warehouse.read, ("user_vectors", "movie_vectors")))
+
+
+def vectors(warehouse: Warehouse, side: str) -> DataFrame:
+    """The 'user' or the 'movie' side of ``model``, for jobs that have no need of the other."""
+    return warehouse.read(f"{side}_factors" if _trained(warehouse) else f"{side}_vectors")
+
+
+def _trained(warehouse: Warehouse) -> Factors | None:
+    users, movies = map(warehouse.find, ("user_factors", "movie_factors"))
+    return None if users is None or movies is None else Factors(users, movies)
+
+
+def graph(warehouse: Warehouse) -> DataFrame:
+    """(mid, other_mid, sim): the last published nearest movies, or else the delivered graph."""
+    if (published := warehouse.find("similar_movies")) is not None:
+        return unnest(published, "mid", "other_mid", "sim").drop("rank")
+    return warehouse.read("movie_neighbours")
 
 
 def charts(warehouse: Warehouse, movie_means: DataFrame) -> DataFrame:
@@ -45,9 +92,9 @@ def model_lists(warehouse: Warehouse, users: DataFrame, k: int) -> DataFrame:
     """(uid, mid, score, rank): the first ``k`` of these users' best movies by the model."""
     if (published := warehouse.find("user_lists")) is not None:
         return unnest(with_keys(published, users, "uid"), "uid").where(f"rank <= {k}")
-    vectors = materialize(with_keys(warehouse.read("user_vectors"), users, "uid"))
-    model = Factors(vectors, warehouse.read("movie_vectors"))
-    return best_movies(model, warehouse.read("movies"), k)
+    factors = model(warehouse)
+    asking = materialize(with_keys(factors.users, users, "uid"))
+    return best_movies(Factors(asking, factors.movies), warehouse.read("movies"), k)
 
 
 def live_lists(warehouse: Warehouse, users: DataFrame) -> DataFrame:
@@ -55,12 +102,15 @@ def live_lists(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     if (published := warehouse.find("live_lists")) is not None:
         return unnest(with_keys(published, users, "uid"), "uid")
     events = with_keys(warehouse.read("rating_events"), users, "uid")
-    graph = SimilarityGraph(warehouse.read("movie_neighbours"))
-    return lists_after_events(events, warehouse.read("ratings"), graph)
+    return lists_after_events(events, warehouse.read("ratings"), SimilarityGraph(graph(warehouse)))
 
 
 def text_index(warehouse: Warehouse, fields: Sequence[str] = DOCUMENT_FIELDS) -> TextIndex:
     """The index over these fields of the search documents."""
+    if "tags" in fields and (tags := updated_tag_field(warehouse)):
+        others = [field for field in fields if field != "tags"]
+        parts = [text_index(warehouse, others), tags] if others else [tags]
+        return TextIndex(*map(union_all, zip(*parts)))
     wanted = F.col("field").isin(*fields)
     if warehouse.find("field_statistics") is not None:
         tables = ("postings", "term_statistics", "field_statistics")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import union_all
-from marquee.operators.ranking import clustered, nest_edges, unnest
+from marquee.operators.ranking import nest_edges, unnest
 from marquee.operators.statistics import key_totals
 from marquee.operators.validation import check_ratings, check_tags
+from marquee.plans import served
+from marquee.schemas import TABLES
 from marquee.sources.documents import read_documents, write_documents
+from marquee.sources.layouts import RATING_COPIES, in_key_order
 from marquee.sources.warehouse import Inputs, Warehouse
 
-RATING_LAYOUTS = {"ratings_by_user": ("uid", "mid"), "ratings_by_movie": ("mid", "uid")}
 PROFILE_DOCUMENTS = "profile_documents"
 
 
@@ -19,16 +21,15 @@ def ratings_clustered_write(
 ) -> DataFrame:
     """Store the ratings sorted by user and by movie, and total what each copy holds per key.
 
-    Sorted files stand in for a database's indexes: a lookup reads only those with its key.
+    Sorted files stand in for a database's indexes: a lookup reads only those with its key. The
+    jobs that change ratings keep both copies up to date.
     """
     warehouse = Warehouse(spark, inputs, output)
     ratings = warehouse.read("ratings")
-    warehouse.overwrite_all(
-        {table: clustered(ratings, *keys) for table, keys in RATING_LAYOUTS.items()}
-    )
+    warehouse.overwrite_all({copy: in_key_order(ratings, copy) for copy in RATING_COPIES.values()})
     return union_all(
-        key_totals(warehouse.read(table), key, other).select(F.lit(key).alias("layout"), "*")
-        for table, (key, other) in RATING_LAYOUTS.items()
+        key_totals(warehouse.read(copy), *TABLES[copy].key).select(F.lit(key).alias("layout"), "*")
+        for key, copy in RATING_COPIES.items()
     )
 
 
@@ -49,7 +50,7 @@ def neighbour_lists_round_trip(
 ) -> DataFrame:
     """Store the similarity graph as one ordered list per movie, and from that as ranked edges."""
     warehouse = Warehouse(spark, inputs, output)
-    lists = warehouse.overwrite("neighbour_lists", nest_edges(warehouse.read("movie_neighbours")))
+    lists = warehouse.overwrite("neighbour_lists", nest_edges(served.graph(warehouse)))
     warehouse.table("neighbour_edges").overwrite(unnest(lists, "mid", "other_mid", "sim"))
     return lists.selectExpr("mid", "size(recs) as n_recs", "recs")
 

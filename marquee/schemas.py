@@ -38,6 +38,8 @@ REQUEST = (
 RECS = "recs array<struct<mid: bigint, score: double>>"
 RANKED_EDGE = "mid bigint, other_mid bigint, sim double, rank int"
 
+_MOMENT = "request_id bigint, ts_ms bigint"
+_RATING_JOURNAL = TableSpec(f"{RATING}, {_MOMENT}, route string", key=("uid", "mid"))
 _REJECTED_LINES = TableSpec("origin string, line string, reason string")
 _REFUSED_REQUESTS = TableSpec(f"{REQUEST}, reason string", key=("request_id",))
 _REJECTED_PAYLOADS = TableSpec("seq bigint, payload string, reason string")
@@ -61,8 +63,8 @@ INPUT_TABLES = {
 # What the jobs derive from it.
 DERIVED_TABLES = {
     # Loading
-    "ratings_by_user": TableSpec(RATING),
-    "ratings_by_movie": TableSpec(RATING),
+    "ratings_by_user": TableSpec(RATING, key=("uid", "mid")),
+    "ratings_by_movie": TableSpec(RATING, key=("mid", "uid")),
     # Statistics
     "rating_counts": TableSpec("mid bigint, n_ratings bigint", key=("mid",)),
     "monthly_counts": TableSpec(
@@ -97,6 +99,14 @@ DERIVED_TABLES = {
     "tag_postings": TableSpec("term string, mid bigint, tf bigint", key=("mid", "term")),
     "tag_field_lengths": TableSpec("mid bigint, field_length bigint", key=("mid",)),
     "tag_term_statistics": TableSpec("term string, df bigint", key=("term",)),
+    # Journals: per key, the requests applied to it and, without a request id, the rows they met.
+    "submission_journal": _RATING_JOURNAL,
+    "rating_change_journal": _RATING_JOURNAL,
+    "preference_journal": TableSpec(f"{PROFILE}, {_MOMENT}, text string", key=("username",)),
+    "tag_journal": TableSpec(f"mid bigint, tags string, {_MOMENT}, text string", key=("mid",)),
+    "signups": TableSpec(
+        f"{_MOMENT}, username string, uid bigint, outcome string", key=("request_id",)
+    ),
     # Live path
     "parsed_events": TableSpec(f"seq bigint, {RATING}"),
     "rating_queues": TableSpec(
@@ -113,6 +123,7 @@ DERIVED_TABLES = {
     ),
     "live_first_times": TableSpec("uid bigint, mid bigint, ts bigint", key=("uid", "mid")),
     "account_requests": TableSpec(f"uid bigint, {REQUEST}"),
+    "account_clocks": TableSpec("uid bigint, ts_ms bigint, request_id bigint", key=("uid",)),
     # Quarantine
     "rejected_movie_lines": _REJECTED_LINES,
     "rejected_rating_lines": _REJECTED_LINES,

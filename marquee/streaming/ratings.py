@@ -15,6 +15,7 @@ from marquee.operators.ratings import PAIR, apply_changes, latest_events
 from marquee.operators.statistics import monthly_counts, monthly_totals, with_finite_score
 from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
+from marquee.sources.layouts import KeyedCopy, StoredRatings
 from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
 
@@ -28,13 +29,14 @@ def rating_upsert_stream(
     """
     warehouse = Warehouse(spark, inputs, output)
     starting = warehouse.starting_rows("ratings")
-    ratings = warehouse.started_from("ratings", starting)
+    loads = [partial(StoredRatings, warehouse), lambda: KeyedCopy(starting, starting.count())]
+    ratings, history = concurrently(spark, loads)
 
     def merge(batch: Batch) -> None:
         changes = batch.rows.selectExpr(
             *PAIR, "score as new_score", "first_ts as new_ts", "false as removed"
         )
-        stored = materialize(batch.touched(*PAIR)(starting))
+        stored = materialize(history.rows_of(batch.rows.select(PAIR)))
         ratings.replace(apply_changes(stored, changes), batch.position)
 
     run_batches(latest_events(_events(warehouse, feed)), merge, warehouse, "rating_upsert", feed)
@@ -84,14 +86,16 @@ def monthly_counts_stream(
     move it to an earlier month.
     """
     warehouse = Warehouse(spark, inputs, output)
-    history = warehouse.starting_rows("ratings")
-    counts = warehouse.started_from("monthly_counts", monthly_counts(monthly_totals(history)))
+    starting = warehouse.starting_rows("ratings")
+    history = KeyedCopy(starting.select(PAIR), starting.count())
+    counts = warehouse.started_from("monthly_counts", monthly_counts(monthly_totals(starting)))
     first_times = warehouse.table("live_first_times")
 
     def update(batch: Batch) -> None:
         of_pairs = batch.touched(*PAIR)
         before = materialize(first_times.read(batch.position, of_pairs))
-        new = without_keys(batch.rows.select(before.columns), of_pairs(history), PAIR)
+        stored = of_pairs(history.near(batch.rows))
+        new = without_keys(batch.rows.select(before.columns), stored, PAIR)
         after = materialize(before.union(new).groupBy(PAIR).agg(F.min("ts").alias("ts")))
         first_times.replace(after, batch.position)
         cell = [year_month(F.col("ts")).alias("yearmonth"), "mid"]

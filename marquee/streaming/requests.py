@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import name_hash, words
 from marquee.operators.accounts import replay_accounts
-from marquee.operators.joins import key_selection, lookup_join
-from marquee.operators.requests import accepted, of_route, screen
-from marquee.operators.text_index import field_lengths, tag_term_counts
+from marquee.operators.joins import key_selection, lookup_join, union_all, without_keys
+from marquee.operators.requests import REQUEST_ORDER, accepted, of_route, screen
+from marquee.operators.text_index import field_lengths
 from marquee.operators.tfidf import term_counts
+from marquee.plans.tag_field import TagField, movies_per_term
 from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
 from marquee.sources.warehouse import Inputs, Warehouse
@@ -22,14 +23,12 @@ def tag_index_stream(
 ) -> DataFrame:
     """Keep the tag field of the search index current from the stream of tag submissions.
 
-    Postings, field lengths and document frequencies are separate counts, so a new tag rewrites
-    just its own terms and not all of a much-tagged movie or a common term.
+    A new tag adds to the counts of its own terms, and searches see it with the next batch. Requests
+    that the batch refresh of the search documents has indexed already are skipped.
     """
     warehouse = Warehouse(spark, inputs, output)
-    at_first = tag_term_counts(warehouse.read("movies"), warehouse.starting_rows("movie_tags"))
-    postings = warehouse.started_from("tag_postings", at_first)
-    lengths = warehouse.started_from("tag_field_lengths", field_lengths(postings.read()))
-    terms = warehouse.started_from("tag_term_statistics", _movies_per_term(postings.read()))
+    field = TagField(warehouse)
+    postings, lengths, terms = field.postings, field.lengths, field.terms
     posting = ["mid", "term"]
 
     def index(batch: Batch) -> None:
@@ -40,12 +39,14 @@ def tag_index_stream(
         totals = batch.add_counts(postings, added, posting)
         new_postings = totals.join(added, [*posting, "tf"], "left_semi")
         updates = [
-            partial(batch.add_counts, terms, _movies_per_term(new_postings), ["term"]),
+            partial(batch.add_counts, terms, movies_per_term(new_postings), ["term"]),
             partial(batch.add_counts, lengths, field_lengths(added), ["mid"]),
         ]
         concurrently(spark, updates)
 
     submissions = of_route(feed.read(warehouse, "service_requests"), "newtag")
+    if (refreshed_until := postings.offset("newtag")) is not None:
+        submissions = submissions.where(F.col("request_id") > refreshed_until)
     run_batches(submissions, index, warehouse, "tag_index", feed)
     with_lengths = lookup_join(postings.read(), lengths.read(), "mid")
     return lookup_join(with_lengths, terms.read(), "term")
@@ -58,22 +59,35 @@ def account_changes_stream(
 
     A late sign-up can claim a uid that a later one was given, and can give effect to earlier
     choices. Only names with the same hash affect each other, so the requests are kept under that
-    hash, and each batch replays those of the hashes that it touches.
+    hash. Requests that come in order apply to the current profiles; only a hash with a late one is
+    replayed from the start.
     """
     warehouse = Warehouse(spark, inputs, output)
     starting = warehouse.starting_rows("user_profiles")
     profiles = warehouse.started_from("user_profiles", starting)
-    kept_requests = warehouse.table("account_requests")
+    kept_requests, clocks = warehouse.table("account_requests"), warehouse.table("account_clocks")
+    moment = F.struct(*REQUEST_ORDER)
+
+    def applied(requests: DataFrame, stored: DataFrame) -> DataFrame:
+        involved = (key_selection(requests.select(key))(stored) for key in ("uid", "username"))
+        return replay_accounts(materialize(union_all(involved).distinct()), requests)
 
     def merge(batch: Batch) -> None:
-        at, of_hashes = batch.position, batch.touched("uid")
-        requests = materialize(kept_requests.read(at, of_hashes).unionByName(batch.rows))
-        names = requests.select("username").distinct()
-        of_names = key_selection(names, requests.count())
-        involved = materialize(of_hashes(starting).unionByName(of_names(starting)).distinct())
+        at, requests = batch.position, batch.rows
+        latest = clocks.read(at, batch.touched("uid")).select("uid", moment.alias("latest"))
+        behind = lookup_join(requests, latest, "uid").where(moment < F.col("latest"))
+        late = materialize(behind.select("uid").distinct())
+        changed, names = applied(without_keys(requests, late, "uid"), profiles.read(at)), requests
+        if not late.isEmpty():
+            of_late = key_selection(late)
+            whole = materialize(kept_requests.read(at, of_late).unionByName(of_late(requests)))
+            changed, names = changed.union(applied(whole, starting)), names.unionByName(whole)
+        moments = latest.union(requests.select("uid", moment))
+        now = moments.groupBy("uid").agg(F.max("latest").alias("latest"))
         writes = [
-            partial(profiles.replace, replay_accounts(involved, requests), at, names),
-            partial(kept_requests.append, batch.rows, at),
+            partial(profiles.replace, changed, at, names.select("username").distinct()),
+            partial(kept_requests.append, requests, at),
+            partial(clocks.replace, now.select("uid", "latest.*"), at),
         ]
         concurrently(spark, writes)
 
@@ -81,7 +95,3 @@ def account_changes_stream(
     hashed = changes.where("username is not null").withColumn("uid", name_hash("username"))
     run_batches(hashed, merge, warehouse, "account_changes", feed)
     return profiles.read()
-
-
-def _movies_per_term(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("term").agg(F.count("*").alias("df"))

@@ -1,11 +1,26 @@
-"""Pages give the same answers from published tables as from the base tables."""
+"""Pages are served from what the jobs publish, with the same answers as from the base tables."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
-from marquee.plans import collaborative, lookups, pages, search, statistics
+from marquee.plans import collaborative, lookups, pages, search, served, statistics
+from marquee.plans.maintenance import search_tags_refresh
+from marquee.sources.warehouse import Warehouse
+from marquee.streaming.ratings import monthly_counts_stream
 from marquee.streaming.recommender import streaming_recommender_job
-from tests.compare import assert_matches_sql
-from tests.sites import ODD_SITE, write_tables
+from marquee.streaming.requests import tag_index_stream
+from tests.compare import assert_matches_sql, assert_rows
+from tests.sites import (
+    JULY_2024,
+    ODD_SITE,
+    movie,
+    numbered_requests,
+    profile,
+    request,
+    write_tables,
+)
 from tests.test_against_sql import BATCH_JOBS
 
 PUBLISHERS = (
@@ -28,7 +43,79 @@ def serving_inputs(spark, odd_site, tmp_path_factory) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "page", [pages.guess_page, pages.wish_page, search.full_text_search, lookups.movie_details]
+    "page",
+    [
+        pages.guess_page,
+        pages.wish_page,
+        search.full_text_search,
+        lookups.movie_details,
+        statistics.most_rated_chart,
+        statistics.trending_chart,
+    ],
 )
 def test_page_is_served_from_published_tables(spark, odd_site, serving_inputs, page):
     assert assert_matches_sql(page(spark, serving_inputs), BATCH_JOBS[page], odd_site) > 0
+
+
+def test_retraining_changes_the_similar_movies(spark, tmp_path, output):
+    site = write_tables(
+        tmp_path,
+        movies=[movie(mid) for mid in (1, 2, 3)],
+        ratings=[(uid, mid, 4.0, 0) for uid in (7, 8) for mid in (1, 2)],
+        movie_neighbours=[(1, 3, 0.9)],
+        service_requests=numbered_requests([request("same", mid=1, num=6)]),
+    )
+    assert_rows(pages.similar_movies_page(spark, [output, site]).select("other_mid"), [(3,)])
+    collaborative.offline_recommender_job(spark, site, output)
+    assert_rows(pages.similar_movies_page(spark, [output, site]).select("other_mid"), [(2,)])
+
+
+def test_a_warm_start_lowers_the_error_of_the_model_in_service(spark, sample_site, output):
+    def error() -> float:
+        return collaborative.model_rmse(spark, [output, sample_site]).first().rmse
+
+    before = error()
+    collaborative.als_warm_start(spark, sample_site, output)
+    assert error() < 0.9 * before
+
+
+def test_a_streamed_month_heads_the_trending_chart(spark, tmp_path, output):
+    site = write_tables(
+        tmp_path,
+        movies=[movie(1), movie(2)],
+        ratings=[(7, 1, 4.0, JULY_2024 - 1)] * 3,
+        rating_events=[(1, 7, 2, 3.0, JULY_2024)],
+    )
+    monthly_counts_stream(spark, site, output)
+    chart = statistics.trending_chart(spark, [output, site])
+    assert_rows(chart.select(chart.columns[:4]), [(2, 1, 202407, 1), (1, 2, 202406, 3)])
+
+
+@pytest.mark.parametrize(
+    "updates", [(tag_index_stream, search_tags_refresh), (search_tags_refresh, tag_index_stream)]
+)
+def test_a_new_tag_becomes_searchable_once_by_either_way(spark, tmp_path, output, updates):
+    tagging = [request("newtag", "ann", mid, text="noir, Noir") for mid in range(5)]
+    site = write_tables(
+        tmp_path,
+        movies=[movie(mid) for mid in range(7)],
+        movie_tags=[(9, 6, "old", 0)],
+        user_profiles=[profile("ann", 9)],
+        service_requests=numbered_requests([*tagging, request("same", mid=0)]),
+    )
+    search.search_index_job(spark, site, output)
+    updates[0](spark, site, output)
+    assert_rows(search.more_like_this(spark, [output, site]).select("mid"), list(zip(range(1, 5))))
+    updates[1](spark, site, output)
+    index = served.text_index(Warehouse(spark, output), ["tags"])
+    assert_rows(index.terms, [("noir", 5, "tags"), ("old", 1, "tags")])
+    assert_rows(index.fields, [(6, 11 / 6, "tags")])
+
+
+def test_files_of_postings_cover_disjoint_ranges(spark, sample_site, output, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    search.search_index_job(spark, sample_site, output)
+    files = sorted(Warehouse(spark, output).read("postings").inputFiles())
+    tables = [pq.read_table(urlparse(file).path, columns=["field", "term"]) for file in files]
+    keys = [(row["field"], row["term"]) for table in tables for row in table.to_pylist()]
+    assert len(files) > 1 and keys == sorted(keys)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marquee.plans.history import priority_lists_from_history
-from marquee.plans.maintenance import RATING_FEED, rating_change_feed
+from marquee.plans.maintenance import RATING_FEED, merge_submissions, rating_change_feed
 from marquee.schemas import TABLES
 from marquee.sources.feeds import Feed, decode_messages, number_kafka_records
 from marquee.sources.tables import Table
@@ -81,6 +81,11 @@ def test_result_survives_late_rows_and_a_failure_in_mid_batch(spark, tmp_path, o
                 job(spark, site, output, FILE_BY_FILE)
     deliver(site, feed, rows[2::3])
     assert assert_matches_sql(job(spark, site, output, FILE_BY_FILE), STREAMING_JOBS[job], site) > 0
+    if job is recommender.submissions_to_recommendations_job:
+        streamed, at_once = Warehouse(spark, output), Warehouse(spark, site)
+        merge_submissions(at_once)
+        for table in ("ratings", "refused_submissions"):
+            assert_rows(streamed.read(table), at_once.read(table).collect())
 
 
 def test_a_list_is_replaced_even_by_an_empty_one_and_others_stay(spark, tmp_path, output):
@@ -141,6 +146,46 @@ def test_the_change_feed_is_a_log_that_a_stream_reads_once(spark, tmp_path, outp
     assert_rows(events.drop("seq"), [("ok", 9, 1, 3.5, 1), ("ok", 9, 2, 3.5, 2)])
 
 
+def test_lines_of_text_files_are_numbered_in_order_also_after_a_restart(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    site, folder = write_tables(tmp_path / "site"), tmp_path / "logs"
+    folder.mkdir()
+    payloads = [f"1|{line % 7}|3.0|4" for line in range(400)]
+    for name, part in (("a.log", payloads[:100]), ("b.log", payloads[100:])):
+        (folder / name).write_text("".join(f"MOVIE_RATING_PREFIX:{text}\n" for text in part))
+    feed, output = Feed("text", str(folder)), str(tmp_path / "output")
+    forwarded = sorted(log.log_filter_job(spark, site, output, feed).collect())
+    assert [row.payload for row in forwarded] == payloads
+    assert len({row.seq for row in forwarded}) == 400
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_after_writes_of_batch(patch, 0)
+        log.rating_event_stream(spark, site, output, feed)
+    events = log.rating_event_stream(spark, site, output, feed).select("seq", "mid")
+    assert_rows(events, [(row.seq, line % 7) for line, row in enumerate(forwarded)])
+    passed_on = Feed("payloads", f"{output}/{log.PAYLOAD_FOLDER}")
+    newest = queues.recent_ratings_stream(spark, site, output, passed_on).where("position = 1")
+    assert_rows(newest.select("seq", "mid"), [(forwarded[-1].seq, 399 % 7)])
+
+
+def test_choices_that_come_in_order_are_not_replayed(spark, tmp_path, output, monkeypatch):
+    site = write_tables(tmp_path / "site", user_profiles=[profile("ann", 1, ["War"])])
+    arrivals = numbered_requests([request("pref", "ann", text=text) for text in "AB"])
+    columns_read, read = [], Table.read
+
+    def recording(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        columns_read.extend(rows.columns)
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    for arrival in arrivals:
+        deliver(site, "service_requests", [arrival])
+        profiles = requests.account_changes_stream(spark, site, output)
+    assert_rows(profiles, [profile("ann", 1, ["War", "A", "B"])])
+    assert "route" not in columns_read
+
+
 def test_a_continuous_filter_feeds_another_stream(spark, tmp_path, output):
     site = write_tables(tmp_path / "site")
     payloads = Path(output) / log.PAYLOAD_FOLDER
