@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ class DigestIndex:
     """
 
     content: DataFrame
+    # The content without its texts, stored so that reading it does not hash them again.
+    entries: DataFrame
     buckets: DataFrame
     n_buckets: int
 
@@ -52,16 +54,16 @@ class DigestIndex:
         if n_buckets is None:
             n_buckets = max(4 * task_count(spark), math.ceil(docs.count() / KEYS_PER_BUCKET))
         nothing = _as_content(docs, n_buckets).limit(0)
-        return cls(nothing, spark.createDataFrame([], _BUCKET).limit(0), n_buckets).insert(docs)
+        no_buckets = spark.createDataFrame([], _BUCKET).limit(0)
+        return cls(nothing, nothing.drop("text"), no_buckets, n_buckets).insert(docs)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
         """The index that ``save`` left at ``path``."""
-        return cls(
-            spark.read.schema(_CONTENT).parquet(f"{path}/content"),
-            spark.read.schema(_BUCKET).parquet(f"{path}/buckets"),
-            int((Location(spark, path) / "n_buckets").read_text()),
-        )
+        content = spark.read.schema(_CONTENT).parquet(f"{path}/content")
+        buckets = spark.read.schema(_BUCKET).parquet(f"{path}/buckets")
+        n_buckets = int((Location(spark, path) / "n_buckets").read_text())
+        return cls(content, content.drop("text"), buckets, n_buckets)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, with the content clustered by bucket and key."""
@@ -73,25 +75,30 @@ class DigestIndex:
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """Add documents. A filter that overflows is rebuilt, larger, from its bucket's keys."""
-        added = _as_content(docs, self.n_buckets)
-        buckets = self._per_bucket(self.buckets, _arrivals(added), _insert_keys, _BUCKET)
-        return replace(self, content=self.content.unionByName(added), buckets=materialize(buckets))
+        content = _as_content(docs, self.n_buckets)
+        entries = materialize(content.drop("text"))
+        buckets = materialize(_per_bucket(self.buckets, entries, _insert_keys, _BUCKET))
+        content, entries = self.content.union(content), self.entries.union(entries)
+        return DigestIndex(content, entries, buckets, self.n_buckets)
 
     def delete(self, ids: DataFrame) -> DigestIndex:
         """Remove documents by ``doc_id``. A digest leaves its filter with its last document."""
-        doc_id, ids = self.content["doc_id"], ids.select("doc_id")
-        live = select_rows(self.content, doc_id, ids, keep=False)
-        touched = materialize(select_rows(self.content, doc_id, ids).select("bucket", "key"))
+        ids = ids.select("doc_id")
+        content, live = (
+            select_rows(rows, rows["doc_id"], ids, keep=False)
+            for rows in (self.content, self.entries)
+        )
+        touched = materialize(select_rows(self.entries, self.entries["doc_id"], ids))
         still_live = select_rows(live, live["key"], touched.select("key")).select("key")
         dead = select_rows(touched, touched["key"], still_live, keep=False)
-        buckets = self._per_bucket(self.buckets, _arrivals(dead), _delete_keys, _BUCKET)
-        return replace(self, content=live, buckets=materialize(buckets))
+        buckets = materialize(_per_bucket(self.buckets, dead, _delete_keys, _BUCKET))
+        return DigestIndex(content, live, buckets, self.n_buckets)
 
     def lookup(self, docs: DataFrame) -> DataFrame:
         """``doc_id, keep_id, group_size`` of those of ``docs`` whose text is live in the index."""
         asked = _as_content(docs, self.n_buckets)
         filters = self.buckets.select("bucket", "filter")
-        hits = materialize(self._per_bucket(filters, _arrivals(asked), _probe_keys, "key bigint"))
+        hits = materialize(_per_bucket(filters, asked, _probe_keys, "key bigint"))
         stored = _equal_texts(select_rows(self.content, self.content["key"], hits))
         matches = lookup_join(select_rows(asked, asked["key"], hits), stored, ["key", "text"])
         return matches.select("doc_id", "keep_id", "group_size")
@@ -102,21 +109,15 @@ class DigestIndex:
         Of equal texts the largest id is kept, with all rows that repeat it.
         """
         hits = self.buckets.select(F.explode("hits"))
-        key = self.content["key"]
-        unique = select_rows(self.content, key, hits, keep=False).withColumns(
+        unique = select_rows(self.entries, self.entries["key"], hits, keep=False).withColumns(
             {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")}
         )
-        suspects = materialize(select_rows(self.content, key, hits))
+        suspects = materialize(select_rows(self.content, self.content["key"], hits))
         verified = lookup_join(suspects, _equal_texts(suspects), ["key", "text"])
-        return unique.unionByName(verified).selectExpr(
+        return unique.unionByName(verified.drop("text")).selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id as kept", "digest"
         )
 
-    @staticmethod
-    def _per_bucket(buckets: DataFrame, keys: DataFrame, function, schema: str) -> DataFrame:
-        together = buckets.groupBy("bucket").cogroup(keys.groupBy("bucket"))
-        return together.applyInArrow(function, schema)
-
 
 def _as_content(docs: DataFrame, n_buckets: int) -> DataFrame:
     return (
@@ -133,16 +134,18 @@ def _equal_texts(content: DataFrame) -> DataFrame:
     )
 
 
-def _arrivals(content: DataFrame) -> DataFrame:
-    """The keys on their way to the buckets. A text with endless copies sends a row per batch."""
+def _per_bucket(buckets: DataFrame, entries: DataFrame, change: Callable, schema: str) -> DataFrame:
+    """Bring the keys of ``entries`` to their buckets. Endless copies send a row per batch."""
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, firsts, counts = np.unique(batch["key"], return_index=True, return_counts=True)
             yield batch.take(firsts).append_column("repeated", pa.array(counts > 1))
 
-    keys = content.select("bucket", "key")
-    return keys.mapInArrow(combine, "bucket int, key bigint, repeated boolean")
+    keys = entries.select("bucket", "key")
+    arrivals = keys.mapInArrow(combine, "bucket int, key bigint, repeated boolean")
+    together = buckets.groupBy("bucket").cogroup(arrivals.groupBy("bucket"))
+    return together.applyInArrow(change, schema)
 
 
 class _Bucket:

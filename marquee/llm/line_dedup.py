@@ -1,6 +1,6 @@
 """Removing the lines that a site repeats on many of its pages: menus, footers, notices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.rows import row_key, unpacked, with_edits
@@ -44,12 +44,7 @@ def drop_boilerplate(
         .groupBy("key")
         .agg(F.collect_set("place").alias("cut"))
     )
-    kept_lines = "transform(array_except(sequence(0, size(lines) - 1), cut), i -> lines[i])"
-    edited = (
-        with_edits(docs, key, cuts)
-        .withColumn("lines", F.when(F.col("cut").isNotNull(), F.split("row.text", "\n")))
-        .withColumn("remaining", F.array_join(F.expr(kept_lines), "\n"))
-    )
+    edited = with_edits(docs, key, cuts).withColumn("remaining", _without_lines("row.text", "cut"))
     changes = F.col("cut").isNotNull()
     if spare_whole_pages:
         changes &= F.btrim("remaining", F.lit(f"{_PADDING}\n")) != ""
@@ -62,6 +57,17 @@ def drop_boilerplate(
     )
 
 
+def _without_lines(text: str, cut: str) -> Column:
+    """The text without the lines at these places, null if there is no cut."""
+
+    def remaining(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
+
+    # As the argument of a function the text is split once, however the plan is rewritten.
+    return F.when(F.isnotnull(cut), F.transform(F.array(F.split(text, "\n")), remaining)[0])
+
+
 def _frequent_lines(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     hashes = F.transform(
         F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(_PADDING)))

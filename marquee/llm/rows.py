@@ -29,8 +29,7 @@ def select_rows(rows: DataFrame, key: Column, keys: DataFrame, keep: bool = True
     The keys are counted. Few are broadcast, which spares shuffling the texts.
     """
     listed = materialize(keys.toDF("key").distinct())
-    if listed.count() <= MAX_BROADCAST_KEYS:
-        listed = F.broadcast(listed)
+    listed = listed.hint("broadcast" if listed.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
     return rows.join(listed, key == listed["key"], "left_semi" if keep else "left_anti")
 
 
@@ -61,7 +60,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of a few small files out to all cores. Any other table stays as it is."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    # The names stay in the JVM, since a large table has very many.
+    files = rows._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return rows
     small = sum(Location(spark, file).size() for file in files) < cores * _SPREAD_BELOW_BYTES

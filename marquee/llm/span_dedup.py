@@ -152,4 +152,6 @@ def _without_sentences(text: Column, cut: Column, shape: SpanShape) -> Column:
         )
         return pa.array(edited, pa.string())
 
-    return F.coalesce(remove_sentences(F.when(cut.isNotNull(), text), cut), text)
+    # This keeps Spark from copying the call into a later filter and so running it twice.
+    once = remove_sentences.asNondeterministic()
+    return F.coalesce(once(F.when(cut.isNotNull(), text), cut), text)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import blocks, flat_bytes, split_words
-from marquee.operators.joins import lookup_join
 from marquee.runtime import materialize, task_count
 
 UNDETERMINED = "und"
@@ -57,7 +56,7 @@ def fit_text_model(docs: DataFrame, label: str = "lang", max_examples: int = 500
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
     counts = (
-        lookup_join(labelled, sizes, "language")
+        labelled.join(F.broadcast(sizes), "language")
         .where(f"pmod(xxhash64(text), count) < {max_examples}")
         .dropDuplicates(["language", "text"])
         .repartition(task_count(docs.sparkSession))
