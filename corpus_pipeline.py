@@ -43,7 +43,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated passages, and the documents that hold nothing else."""
-    return _after_edits(drop_repeated_spans(docs.select(DOCUMENT_COLUMNS)), "removed_sentences")
+    cleaned = drop_repeated_spans(docs.select(DOCUMENT_COLUMNS))
+    has_rest = (F.col("removed_sentences") == 0) | F.col("text").rlike(r"\S")
+    return _after_edits(cleaned.where(has_rest), "removed_sentences")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,9 +86,5 @@ def _finished(folder: Location, name: str) -> Location | None:
 
 
 def _after_edits(docs: DataFrame, n_edits: str) -> DataFrame:
-    edited = F.col(n_edits) > 0
-    return (
-        docs.where(~edited | F.col("text").rlike(r"\S"))
-        .withColumn("n_chars", F.when(edited, F.length("text")).otherwise(F.col("n_chars")))
-        .select(DOCUMENT_COLUMNS)
-    )
+    n_chars = F.when(F.col(n_edits) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return docs.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
