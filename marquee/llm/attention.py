@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +12,13 @@ import numpy as np
 from marquee.llm.blocks import places_within
 
 # Scores are clipped to this before they are exponentiated, which is cheaper than centring them.
-_MAX_SCORE = 30
+_MAX_SCORE = 30.0
+# A pass works on this many windows at a time, whose arrays then stay in the processor's cache.
+_WINDOWS_IN_CACHE = 64
 
 
 class Shape(NamedTuple):
-    """The size of a network. Scoring windows hold ``context`` tokens and move on by ``stride``."""
+    """The size of a network, of even ``width``. Windows of ``context`` move on by ``stride``."""
 
     n_symbols: int = 2048
     n_classes: int = 32
@@ -24,34 +27,46 @@ class Shape(NamedTuple):
     stride: int = 12
 
 
-def windows(
-    bounds: np.ndarray, context: int, stride: int, at_once: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of windows over the texts between ``bounds``: token places, and which of them count.
+class Windows(NamedTuple):
+    """The token ``places`` of a batch of windows, and which of the last are ``counted``."""
 
-    Every token counts in exactly one window. The tokens that a window shares with the one before
-    are only context, and a window that overhangs its text repeats the last place.
+    places: np.ndarray
+    counted: np.ndarray
+
+    @property
+    def scored(self) -> np.ndarray:
+        return self.places[:, -self.counted.shape[1] :]
+
+
+def windows(bounds: np.ndarray, context: int, stride: int, at_once: int) -> Iterator[Windows]:
+    """Batches of windows over the texts between ``bounds``, in which each token counts once.
+
+    The tokens that a window shares with the one before are only context. A window that overhangs
+    its text repeats the last place.
     """
     overlap = context - stride
     n_windows = np.maximum(-(-(np.diff(bounds) - overlap) // stride), 1)
     number = places_within(n_windows)
     starts = np.repeat(bounds[:-1], n_windows) + number * stride
-    firsts, ends = starts + overlap * (number > 0), np.repeat(bounds[1:], n_windows)
-    n_batches = -(-len(starts) // at_once)
-    for batch in range(n_batches):
-        # Windows far apart share a batch, so that a training step sees many texts.
-        taken = slice(batch, None, n_batches), None
-        places = starts[taken] + np.arange(context)
-        counted = (places >= firsts[taken]) & (places < ends[taken])
-        yield np.minimum(places, ends[taken] - 1), counted
+    ends, shared = np.repeat(bounds[1:], n_windows), overlap * (number > 0)
+    for n_shared in np.unique(shared):
+        alike = np.flatnonzero(shared == n_shared)
+        n_batches = -(-len(alike) // at_once)
+        for batch in range(n_batches):
+            # Windows far apart share a batch, so that a training step sees many texts.
+            taken = alike[batch::n_batches, None]
+            places = starts[taken] + np.arange(context)
+            yield Windows(np.minimum(places, ends[taken] - 1), places[:, n_shared:] < ends[taken])
 
 
 class _Pass(NamedTuple):
+    """What a forward pass leaves for the backward one, by window, place and feature."""
+
     inputs: np.ndarray
     queries: np.ndarray
     keys: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
+    attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
@@ -59,102 +74,129 @@ class _Pass(NamedTuple):
 class Network:
     """One attention layer with a residual connection that predicts the class of the next token.
 
-    All parameters are views of the flat array ``weights``. A batch is a matrix of symbols with a
-    window in each row.
+    With a single head, the query and key projections only ever act as their product, which is one
+    matrix here, and the value projection can be applied after the attention. All parameters are
+    views of the flat array ``weights``. A batch is a matrix of symbols with a window in each row.
     """
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
         sizes = [
             (shape.n_symbols, shape.width),
             (shape.context, shape.width),
-            (3, shape.width, shape.width),
+            (shape.width, shape.width),
+            (shape.width, shape.width),
             (shape.n_classes, shape.width),
-            (shape.n_classes, 1),
+            (shape.n_classes,),
         ]
         ends = np.cumsum([math.prod(size) for size in sizes])
         self.shape = shape
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
-        self.embeddings, self.positions, self.projections, self.output, self.bias = (
+        self.embeddings, self.positions, self.query_key, self.value, self.output, self.bias = (
             part.reshape(size) for part, size in zip(np.split(self.weights, ends[:-1]), sizes)
         )
         self._causal_mask = np.tri(shape.context, dtype=self.weights.dtype)
         # Multiplying by this spreads each row's sum over the row, much faster than summing does.
         self._row_sums = np.ones_like(self._causal_mask)
 
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        return np.arange(self.embeddings.size // 2).reshape(self.shape.n_symbols, -1)
+
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> Network:
         """A network that predicts ``class_shares`` whatever it reads."""
         network, random = cls(shape), np.random.default_rng(seed)
-        for part in (network.embeddings, network.positions, network.projections):
+        for part in (network.embeddings, network.positions, network.query_key, network.value):
             part[:] = random.normal(0, shape.width**-0.5, part.shape)
-        network.bias[:, 0] = np.log(class_shares)
+        network.bias[:] = np.log(class_shares)
         return network
 
     def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """At each place, the natural log probability of the target class after its symbols."""
-        odds = self._forward(symbols).odds
-        chosen = odds.ravel()[_cells(targets)]
-        return np.log(chosen / odds.sum(axis=0)).reshape(symbols.shape)
+        """The natural log probabilities of the target classes, at each window's last places."""
+        prior, chances = np.exp(self.bias), []
+        for part in _parts(len(symbols)):
+            odds = self._forward(symbols[part], targets.shape[1]).odds
+            chances.append(odds.take(_cells(targets[part])) / (prior @ odds))
+        return np.log(np.concatenate(chances)).reshape(targets.shape) + self.bias.take(targets)
 
     def gradient(self, symbols: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the ``counted`` places."""
-        state, slope = self._forward(symbols), Network(self.shape, np.empty_like(self.weights))
-        shares = counted.ravel().astype(self.weights.dtype) / int(counted.sum())
+        slope = Network(self.shape, np.zeros_like(self.weights))
+        shares = counted.astype(self.weights.dtype) / int(counted.sum())
+        d_inputs = np.empty((*symbols.shape, self.shape.width), self.weights.dtype)
+        for part in _parts(len(symbols)):
+            state = self._forward(symbols[part], self.shape.context)
+            d_inputs[part] = self._backward(state, targets[part], shares[part].ravel(), slope)
+        slope.positions[:] = d_inputs.sum(axis=0)
+        cells = self._embedding_cells.take(symbols, axis=0).ravel()
+        np.add.at(_in_pairs(slope.embeddings), cells, _in_pairs(d_inputs))
+        return slope.weights
+
+    def _forward(self, symbols: np.ndarray, n_last: int) -> _Pass:
+        inputs = self.embeddings.take(symbols, axis=0)
+        inputs += self.positions
+        asking = np.ascontiguousarray(inputs[:, -n_last:])
+        queries, keys = _times(asking, self.query_key), inputs.swapaxes(1, 2).copy()
+        attention = _exponentiated(queries @ keys)
+        attention *= self._causal_mask[-n_last:]
+        attention /= _times(attention, self._row_sums)
+        attended = attention @ inputs
+        hidden = _times(attended, self.value)
+        hidden += asking
+        # By class and token, and still to be multiplied by the exponential of the bias.
+        odds = _exponentiated(self.output @ _flat(hidden).T)
+        return _Pass(inputs, queries, keys, attention, attended, hidden, odds)
+
+    def _backward(
+        self, state: _Pass, targets: np.ndarray, shares: np.ndarray, slope: Network
+    ) -> np.ndarray:
+        """Add to the ``slope`` of the matrices, and return that of the inputs."""
         d_logits = state.odds
+        d_logits *= np.exp(self.bias)[:, None]
         d_logits *= shares / d_logits.sum(axis=0)
         d_logits.ravel()[_cells(targets)] -= shares
-        slope.output[:] = d_logits @ state.hidden
-        slope.bias[:, 0] = d_logits @ np.ones_like(shares)
-
-        d_hidden = (d_logits.T @ self.output).reshape(state.values.shape)
-        d_scores = d_hidden @ _transposed(state.values)
+        slope.output += d_logits @ _flat(state.hidden)
+        slope.bias += d_logits @ np.ones_like(shares)
+
+        d_hidden = (d_logits.T @ self.output).reshape(state.hidden.shape)
+        slope.value += _flat(state.attended).T @ _flat(d_hidden)
+        d_attended = _times(d_hidden, self.value.T.copy())
+        d_scores = d_attended @ state.keys
+        d_scores -= _times(d_scores * state.attention, self._row_sums)
         d_scores *= state.attention
-        d_scores -= state.attention * self._summed(d_scores)
-        d_projected = (
-            d_scores @ state.keys,
-            d_scores.swapaxes(1, 2) @ state.queries,
-            state.attention.swapaxes(1, 2) @ d_hidden,
-        )
-        d_inputs = d_hidden.reshape(state.inputs.shape)
-        for matrix, d_matrix, d_result in zip(self.projections, slope.projections, d_projected):
-            d_result = d_result.reshape(state.inputs.shape)
-            d_matrix[:] = state.inputs.T @ d_result
-            d_inputs += d_result @ matrix.T.copy()
-        slope.positions[:] = d_hidden.sum(axis=0)
-        rows = symbols.ravel().astype(np.intp)
-        for d_column, column in zip(slope.embeddings.T, d_inputs.T):
-            d_column[:] = np.bincount(rows, column, self.shape.n_symbols)
-        return slope.weights
+        d_queries = d_scores @ state.inputs
+        slope.query_key += _flat(state.inputs).T @ _flat(d_queries)
+
+        d_hidden += state.attention.swapaxes(1, 2) @ d_attended
+        d_hidden += d_scores.swapaxes(1, 2) @ state.queries
+        d_hidden += _times(d_queries, self.query_key.T.copy())
+        return d_hidden
+
+
+def _parts(n_windows: int) -> Iterator[slice]:
+    return (slice(at, at + _WINDOWS_IN_CACHE) for at in range(0, n_windows, _WINDOWS_IN_CACHE))
+
+
+def _flat(by_window: np.ndarray) -> np.ndarray:
+    return by_window.reshape(-1, by_window.shape[-1])
 
-    def _forward(self, symbols: np.ndarray) -> _Pass:
-        by_window = self.embeddings.take(symbols, axis=0)
-        by_window += self.positions
-        inputs = by_window.reshape(-1, self.shape.width)
-        queries, keys, values = (inputs @ self.projections).reshape(3, *by_window.shape)
-        attention = _exponentiated(queries @ _transposed(keys))
-        attention *= self._causal_mask
-        attention /= self._summed(attention)
-        hidden = (attention @ values).reshape(inputs.shape)
-        hidden += inputs
-        logits = self.output @ hidden.T
-        logits += self.bias
-        return _Pass(inputs, queries, keys, values, attention, hidden, _exponentiated(logits))
 
-    def _summed(self, rows: np.ndarray) -> np.ndarray:
-        return (rows.reshape(-1, self.shape.context) @ self._row_sums).reshape(rows.shape)
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view of each two numbers as one complex number, which halves scattered additions."""
+    return values.ravel().view(np.promote_types(values.dtype, np.complex64))
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return matrices.swapaxes(1, 2)
+def _times(by_window: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return (_flat(by_window) @ square).reshape(by_window.shape)
 
 
 def _cells(targets: np.ndarray) -> np.ndarray:
     """The flat places of the targets in a matrix of classes by tokens."""
-    return targets.ravel().astype(np.intp) * targets.size + np.arange(targets.size)
+    return targets.ravel() * targets.size + np.arange(targets.size)
 
 
 def _exponentiated(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
 
 
 class Adam:

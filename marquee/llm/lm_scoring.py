@@ -25,7 +25,9 @@ from marquee.runtime import materialize
 # The learning rate of each round. Each round has twice the documents of the one before, so tasks
 # agree on a model before they train apart for long.
 LEARNING_RATES = (0.03, 0.015, 0.008, 0.004)
-_WINDOWS_AT_ONCE = 256
+# Windows per training step, and per batch of scoring.
+_TRAINED_AT_ONCE = 256
+_SCORED_AT_ONCE = 4096
 _BLOCK_BYTES = 2 << 20
 
 
@@ -131,9 +133,9 @@ def _log_probabilities(model: LanguageModel, ids: np.ndarray, bounds: np.ndarray
     targets = model.classes[current]
     logs = model.log_within_class.take(previous * shape.n_symbols + current)
     logs += model.log_within_symbol[ids]
-    for places, counted in windows(bounds, shape.context, shape.stride, _WINDOWS_AT_ONCE):
-        of_classes = network.log_probabilities(previous[places], targets[places])
-        logs[places[counted]] += of_classes[counted]
+    for batch in windows(bounds, shape.context, shape.stride, _SCORED_AT_ONCE):
+        of_classes = network.log_probabilities(previous[batch.places], targets[batch.scored])
+        logs[batch.scored[batch.counted]] += of_classes[batch.counted]
     return np.add.reduceat(logs, bounds[:-1], dtype=np.float64)
 
 
@@ -199,7 +201,7 @@ def _train_copy(
         ids, bounds = _unpacked_ids(block, len(symbols))
         previous, current = _symbol_pairs(symbols, ids)
         targets = classes[current]
-        for places, counted in windows(bounds, context, context, _WINDOWS_AT_ONCE):
+        for places, counted in windows(bounds, context, context, _TRAINED_AT_ONCE):
             optimiser.step(network.gradient(previous[places], targets[places], counted))
         n_tokens += len(ids)
     return np.append((network.weights - start.weights).astype(np.float64) * n_tokens, n_tokens)

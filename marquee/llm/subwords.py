@@ -3,11 +3,11 @@
 import json
 import os
 import struct
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
-from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -28,13 +28,16 @@ def _byte_class(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_IS_LETTER = _byte_class(ascii_letters.encode())
-_IS_STOP = _byte_class(b".,;:!?")
+# The second bytes of the characters from U+00C0 to U+00FF, all letters but for two signs.
+_ENDS_LATIN_LETTER = _byte_class(set(range(0x80, 0xC0)) - {0x97, 0xB7})
 _IS_VISIBLE = _byte_class(range(0x21, 0x7F))
 # No character from U+00C0 to U+07FF is white space.
 _LEADS_VISIBLE_PAIR = _byte_class(range(0xC3, 0xE0))
 # Byte-level vocabularies write the unprintable bytes as the characters from U+0100 on.
-_BYTE_NAMES = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class TokenIds(NamedTuple):
@@ -75,9 +78,10 @@ def read_vocabulary(spark: SparkSession, path: str) -> str:
 class WordCache:
     """An ``Encoder`` that cuts texts into words and asks ``encode_words`` only for new ones.
 
-    Cuts are made between a visible character and white space, and between a letter and a stop.
-    The byte-level split pattern always ends a match there and never looks across, so the ids are
-    those of the whole text. ``encode_words`` maps UTF-8 words to their packed ids.
+    Cuts are made after the last letter of a run, before white space that follows a visible
+    character, and after a lone line end. The byte-level split pattern always ends a match there and
+    never looks across, so the ids are those of the whole text. ``encode_words`` maps UTF-8 words to
+    their packed ids.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
@@ -108,12 +112,16 @@ class WordCache:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
+    is_letter = (data | 0x20) - ord("a") < 26
+    others = np.flatnonzero((data[2:-1] < 0x80) & ~is_letter[2:-1]) + 2
+    last, own, following = data[others - 1], data[others], data[others + 1]
+    after_latin = (data[others - 2] == 0xC3) & _ENDS_LATIN_LETTER[last]
+    after_visible = _IS_VISIBLE[last] | _LEADS_VISIBLE_PAIR[data[others - 2]]
+    is_space, is_line_end = (after_visible & (own == ord(blank)) for blank in " \n")
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[others] = is_letter[others - 1] | after_latin | is_space | is_line_end
+    is_cut[others[is_line_end & (_IS_VISIBLE | _LEADS_VISIBLE_PAIR)[following]] + 1] = True
     is_cut[text_bounds] = True
-    is_cut[spaces[_IS_VISIBLE[last] | _LEADS_VISIBLE_PAIR[before_last]]] = True
-    is_cut[spaces[_IS_STOP[last] & _IS_LETTER[before_last]] - 1] = True
     return np.flatnonzero(is_cut)
 
 
@@ -145,16 +153,16 @@ def build_encoder(definition: str) -> Encoder:
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    merge = tokenizer.model.tokenize
-
-    def ids(word: bytes) -> list[int]:
+    merge, ids, bounds = tokenizer.model.tokenize, [], [0]
+    for word in words:
         text = word.decode()
         # The merges alone are several times faster than the whole tokenizer.
         if is_one_word(text):
-            return [token.id for token in merge(word.decode("latin-1").translate(_BYTE_NAMES))]
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    return [pack_ids(ids(word)) for word in words]
+            ids += [token.id for token in merge(charmap_decode(word, None, _BYTE_NAMES)[0])]
+        else:
+            ids += tokenizer.encode(text, add_special_tokens=False).ids
+        bounds.append(len(ids))
+    return binary_rows(np.array(ids, ID_TYPE), np.array(bounds)).to_numpy(False).tolist()
 
 
 def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> TokenIds:

@@ -19,7 +19,7 @@ from tests.compare import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, TEXTS, document, read_documents, write_documents
 from tests.sites import frame
 
-SMALL = Shape(n_symbols=7, n_classes=4, width=5, context=6, stride=4)
+SMALL = Shape(n_symbols=7, n_classes=4, width=8, context=6, stride=4)
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -67,16 +67,17 @@ def test_a_prediction_depends_on_earlier_tokens_only(network):
     symbols = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 0, 5, 6]])
     first, second = network.log_probabilities(symbols, np.zeros_like(symbols))
     assert list(np.isclose(first, second, rtol=1e-12)) == [True] * 3 + [False] * 3
+    assert network.log_probabilities(symbols, np.zeros((2, 4), int))[1] == pytest.approx(second[2:])
 
 
 @given(st.lists(st.integers(1, 40), min_size=1), st.integers(1, 8))
 def test_overlapping_windows_count_each_token_once_with_its_context(lengths, stride):
     bounds, seen = bounds_of(lengths), []
-    for places, counted in windows(bounds, 8, stride, at_once=5):
-        texts = np.searchsorted(bounds, places, "right")
+    for batch in windows(bounds, 8, stride, at_once=5):
+        texts = np.searchsorted(bounds, batch.places, "right")
         assert (texts == texts[:, :1]).all()
-        assert (np.isin(places[:, 0], bounds) | (counted.argmax(axis=1) == 8 - stride)).all()
-        seen += places[counted].tolist()
+        assert np.isin(batch.places[:, 0], bounds).all() or batch.counted.shape[1] == stride
+        seen += batch.scored[batch.counted].tolist()
     assert sorted(seen) == list(range(bounds[-1]))
 
 
