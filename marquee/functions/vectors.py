@@ -49,11 +49,12 @@ def is_nonzero(vector: Column | str) -> Column:
 
 
 def unit_length(vector: Column | str) -> Column:
-    """A non-zero vector scaled to length one, in double precision."""
+    """A vector scaled to length one, in double precision. A zero vector stays zero."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def scale(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
-        return from_matrix(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+        return from_matrix(matrix / np.where(lengths > 0, lengths, 1))
 
     return scale(vector)

@@ -122,8 +122,8 @@ class TrainingSet:
             if iteration == iterations or iteration % _ITERATIONS_PER_LINEAGE == 0:
                 users = materialize(users)
             movies = self._refit("mid", users, reg, dtype)
-        movies = materialize(_as_factors(movies, "mid", dtype))
-        return Factors(_as_factors(users, "uid", dtype), movies)
+        movies = materialize(movies)
+        return Factors(_as_factors(users, "uid", dtype), _as_factors(movies, "mid", dtype))
 
     def _refit(self, side: str, partners: DataFrame, reg: float, dtype: str) -> DataFrame:
         """New vectors of one side, as (id, n_ratings, packed, wanted_by), from the other's."""

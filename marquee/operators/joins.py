@@ -56,15 +56,16 @@ def key_selection(keys: DataFrame) -> Selection:
     Keys that fit are broadcast, so that the table is not shuffled. If their first column has few
     distinct values, those also reach the scan as a filter.
     """
-    columns, distinct = keys.columns, keys.distinct()
-    by_value = keys.dropna().groupBy(columns[0]).agg(F.sum(_row_bytes(keys)))
-    sizes = dict(by_value.limit(MAX_LISTED_KEYS + 1).collect())
-    surely_small = len(sizes) <= MAX_LISTED_KEYS and sum(sizes.values()) <= MAX_BROADCAST_BYTES
-    listed = _is_among(columns[0], list(sizes))
-    if not surely_small and not fits_broadcast(distinct):
+    columns, first = keys.columns, keys.columns[0]
+    # One job gives the size of all keys, in the row without a value, and the first values.
+    sized = keys.dropna().select(first, _row_bytes(keys).alias("_bytes"))
+    sizes = dict(sized.rollup(first).sum("_bytes").orderBy(first).take(MAX_LISTED_KEYS + 2))
+    too_many = sizes.pop(None, 0) > MAX_BROADCAST_BYTES
+    listed, wanted = _is_among(first, list(sizes)), keys.distinct() if too_many else keys
+    if too_many and not fits_broadcast(wanted):
         return lambda rows: with_keys(rows.where(listed), keys, columns)
     return lambda rows: (
-        rows.where(listed).join(F.broadcast(distinct), columns, "left_semi").select(rows.columns)
+        rows.where(listed).join(F.broadcast(wanted), columns, "left_semi").select(rows.columns)
     )
 
 

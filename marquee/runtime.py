@@ -8,6 +8,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from pathlib import Path
 from typing import TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from marquee.sources.files import Location
 
 T = TypeVar("T")
 
+# An input below this many bytes per core is cheap to shuffle and may leave cores idle.
+_SPREAD_BELOW_BYTES = 16 << 20
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -72,6 +75,18 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table of a few small files out to all cores. Any other table stays as it is."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # The names stay in the JVM, since a large table has very many.
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores) if size < cores * _SPREAD_BELOW_BYTES else rows
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for a stage whose work far exceeds its input, which must not be coalesced."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

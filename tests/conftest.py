@@ -12,7 +12,14 @@ from tests.sites import ODD_SITE, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Tests plan much and compute little, so the quick compiler is all they need.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+        ),
+    }
     session = build_session("marquee tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
