@@ -20,9 +20,9 @@ from marquee.llm import minhash
 from marquee.llm.blocks import binary_rows, blocks, bounds_of, flat_bytes, groups, rebatched
 from marquee.llm.components import LINK_SUMMARY, summarize_links, with_classes
 from marquee.llm.minhash import JaccardSettings
-from marquee.llm.rows import ROW_KEY, row_key, select_rows, spread
+from marquee.llm.rows import ROW_KEY, row_key, select_rows
 from marquee.operators.joins import lookup_join
-from marquee.runtime import materialize, task_count
+from marquee.runtime import materialize, spread, task_count
 
 # A tile compares two slices of a leader's followers, of about this size each.
 SLICE_NODES = 512

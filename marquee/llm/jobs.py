@@ -16,14 +16,14 @@ from marquee.llm.language_id import document_evidence, identify_languages, page_
 from marquee.llm.line_dedup import drop_boilerplate
 from marquee.llm.lm_scoring import score_texts, tokenize, train_language_model
 from marquee.llm.packing import cut_into_pieces, pack
-from marquee.llm.rows import row_key, spread
+from marquee.llm.rows import row_key
 from marquee.llm.sharding import assign_shards, links_within_groups
 from marquee.llm.span_dedup import drop_repeated_spans
 from marquee.llm.subwords import ID_TYPE, tokenizer_file
 from marquee.llm.text_likelihood import fit_text_model
 from marquee.llm.word_baseline import unigram_scores
 from marquee.operators.joins import lookup_join, union_all
-from marquee.runtime import materialize
+from marquee.runtime import materialize, spread
 
 SUBWORD_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import blocks, per_worker
-from marquee.llm.rows import row_key, select_rows, spread, unpacked, with_row
+from marquee.llm.rows import row_key, select_rows, unpacked, with_row
 from marquee.llm.text_likelihood import TextModel
 from marquee.operators.joins import lookup_join
-from marquee.runtime import materialize
+from marquee.runtime import materialize, spread
 
 # Country suffixes whose sites are mostly in one language.
 COUNTRY_SUFFIXES = {

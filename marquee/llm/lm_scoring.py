@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.attention import Adam, Network, Shape, windows
 from marquee.llm.blocks import binary_rows, blocks, flat_bytes, per_worker
-from marquee.llm.rows import spread, unpacked, with_row
+from marquee.llm.rows import unpacked, with_row
 from marquee.llm.subwords import load_encoder, vocabulary_size
-from marquee.runtime import materialize
+from marquee.runtime import materialize, spread
 
 # The learning rate of each round. Each round has twice the documents of the one before, so tasks
 # agree on a model before they train apart for long.

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import binary_rows, blocks, bounds_of, places_within
-from marquee.llm.rows import spread, unpacked
+from marquee.llm.rows import unpacked
 from marquee.llm.subwords import load_encoder
 from marquee.operators.joins import union_all
-from marquee.runtime import materialize
+from marquee.runtime import materialize, spread
 
 # How many pieces or gaps there are of each size: all that a round plans with.
 Sizes = dict[int, int]

@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.runtime import materialize
-from marquee.sources.files import Location
 
 ROW_KEY = "struct<doc_id: bigint, content: bigint>"
 # Keys are a hash, or an id and a hash, so this many take less than 64 MB.
 MAX_BROADCAST_KEYS = 1_000_000
-# An input below this many bytes per core is cheap to shuffle and may leave cores idle.
-_SPREAD_BELOW_BYTES = 16 << 20
 
 
 def row_key(doc_id: Column, *content: Column) -> Column:
@@ -54,15 +51,3 @@ def unpacked(edited: DataFrame, results: Mapping[str, Column]) -> DataFrame:
 def with_row(rows: DataFrame, columns: str) -> str:
     """The schema of a task's result: the struct ``row`` that it carries along, and ``columns``."""
     return f"{rows.select('row').schema.toDDL()}, {columns}"
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of a few small files out to all cores. Any other table stays as it is."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The names stay in the JVM, since a large table has very many.
-    files = rows._jdf.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    small = sum(Location(spark, file).size() for file in files) < cores * _SPREAD_BELOW_BYTES
-    return rows.repartition(cores) if small else rows

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from marquee.llm.blocks import blocks, bounds_of, scrambled
-from marquee.llm.rows import ROW_KEY, row_key, spread, unpacked, with_edits
+from marquee.llm.rows import ROW_KEY, row_key, unpacked, with_edits
 from marquee.operators.joins import lookup_join
-from marquee.runtime import materialize
+from marquee.runtime import materialize, spread
 
 # A sentence with the white space after it, so that the sentences of a text add up to the text.
 _SENTENCE = re.compile(

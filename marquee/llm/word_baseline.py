@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import blocks, per_worker, rebatched, split_words
-from marquee.llm.rows import spread, unpacked, with_row
+from marquee.llm.rows import unpacked, with_row
 from marquee.operators.joins import lookup_join
-from marquee.runtime import materialize
+from marquee.runtime import materialize, spread
 
 # The counts of this many frequent, short words are broadcast. All other words are joined.
 MAX_BROADCAST_WORDS = 500_000
