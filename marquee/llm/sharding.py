@@ -38,9 +38,10 @@ def assign_shards(
     such rows are placed one by one.
     """
     directed = links.toDF("a", "b").where("a != b").selectExpr("stack(2, a, b, b, a)")
-    rows, edges = materialize_all(_as_nodes(docs), directed.toDF("node", "other").distinct())
+    whole, edges = materialize_all(_as_nodes(docs), directed.toDF("node", "other").distinct())
+    rows = whole.drop("row")
     total, mean = rows.agg(F.sum("size"), F.avg("size")).fillna(0).first()
-    linked = lookup_join(rows.drop("row"), edges.select("node").distinct(), "node", "left_semi")
+    linked = lookup_join(rows, edges.select("node").distinct(), "node", "left_semi")
     labels, loads = _level_out(materialize(linked), [0] * n_shards)
     for _ in range(max_rounds):
         moves, loads = _admitted(_wishes(labels, edges), loads, (1 + slack) * total / n_shards)
@@ -49,25 +50,32 @@ def assign_shards(
         moved = labels.join(moves, "node", "left").withColumn("shard", F.nvl("target", "shard"))
         labels = materialize(moved.drop("target"))
 
-    rows = materialize(lookup_join(rows, labels.select("node", "shard"), "node", "left"))
-    placed = [rows.where("shard is not null")]
+    placed, unlinked = [labels], materialize(rows.join(labels, "number", "left_anti"))
     # The small documents make up for the little by which the large ones miss the level.
     for tier in (F.col("size") > mean, F.col("size") <= mean):
-        filled, loads = _level_out(rows.where(F.col("shard").isNull() & tier), loads)
+        filled, loads = _level_out(unlinked.where(tier), loads)
         placed.append(filled)
     slotted = _with_total_before(union_all(placed), F.lit(1), ["shard"])
-    return unpacked(slotted, {"shard": F.col("shard"), "slot": F.col("before")})
+    results = {"shard": F.col("shard"), "slot": F.col("before")}
+    return unpacked(whole.join(slotted.hint("shuffle_hash"), "number"), results)
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write a folder per shard, whose files in the order of their names hold its slots in order."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _as_nodes(docs: DataFrame) -> DataFrame:
-    """``row, size``, the id as ``node`` where it is unique, and a ``lot`` to shuffle by."""
+    """``row, size, number``, the id as ``node`` if it is unique, and a ``lot`` to shuffle by."""
     repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"))
     size = F.greatest(docs["size"].cast("bigint"), F.lit(0))
     packed = docs.select(F.struct("*").alias("row"), docs["doc_id"], size.alias("size"))
     return (
         lookup_join(packed, repeated, "doc_id", "left")
         .selectExpr("row", "size", "bigint(if(n is null, doc_id, null)) as node")
-        .withColumn("lot", F.xxhash64(F.coalesce("node", F.monotonically_increasing_id())))
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("lot", F.xxhash64(F.coalesce("node", "number")))
     )
 
 

@@ -4,10 +4,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marquee.llm import jobs
-from marquee.llm.sharding import assign_shards, links_within_groups
+from marquee.llm.sharding import assign_shards, links_within_groups, write_shards
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, read_documents, write_documents
 from tests.sites import frame
@@ -62,3 +63,11 @@ def test_odd_rows_and_links_are_all_placed(spark):
     assert_rows([row[:7] for row in rows], [(*row, 9, 9, 9, 9, 9) for row in sizes])
     assert checked_loads(rows, 2) == [10, 10]
     assert len({row.shard for row in rows if row.doc_id in (2, 3)}) == 1
+
+
+def test_shards_are_written_in_the_order_of_their_slots(spark, tmp_path, as_if_large):
+    placed = spark.range(200).selectExpr("id % 2 as shard", "99 - id div 2 as slot")
+    write_shards(placed, str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(100))
