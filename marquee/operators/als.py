@@ -34,6 +34,7 @@ SEED = 42
 _NUMBERS_PER_BLOCK = 2**26
 _MIN_BLOCK_PAIRS = 4096
 _BUNDLE_PAIRS = 1024
+_COPIES_PER_TASK = 4096
 _ITERATIONS_PER_LINEAGE = 5
 _PARTNER = {"uid": "mid", "mid": "uid"}
 
@@ -67,7 +68,7 @@ class TrainingSet:
             per_core = max(n_pairs / spark.sparkContext.defaultParallelism, _MIN_BLOCK_PAIRS)
             blocks_per_core = math.ceil(per_core * n_factors / _NUMBERS_PER_BLOCK)
             block_pairs = math.ceil(per_core / blocks_per_core)
-        n_blocks = max(1, math.ceil(n_pairs / block_pairs))
+        self._n_blocks = n_blocks = max(1, math.ceil(n_pairs / block_pairs))
         # Spark would shuffle a single partition once more before grouping it.
         self._n_tasks = max(2, min(n_blocks, task_count(spark)))
         pairs, self._split_sides = _assign_blocks(pairs, n_blocks, block_pairs)
@@ -125,6 +126,17 @@ class TrainingSet:
         movies = materialize(movies)
         return Factors(_as_factors(users, "uid", dtype), _as_factors(movies, "mid", dtype))
 
+    def _fanned_out(self, vectors: DataFrame) -> DataFrame:
+        """Share the copying of a vector that very many blocks want among several tasks."""
+        if self._n_blocks <= _COPIES_PER_TASK:
+            return vectors
+        starts = f"explode(sequence(1, size(wanted_by), {_COPIES_PER_TASK})) as start"
+        return (
+            vectors.selectExpr("id", "packed", "wanted_by", starts)
+            .withColumn("wanted_by", F.slice("wanted_by", "start", _COPIES_PER_TASK))
+            .repartition(self._n_tasks, "id", "start")
+        )
+
     def _refit(self, side: str, partners: DataFrame, reg: float, dtype: str) -> DataFrame:
         """New vectors of one side, as (id, n_ratings, packed, wanted_by), from the other's."""
         if reg <= 0:
@@ -132,7 +144,7 @@ class TrainingSet:
         own = self._pairs.where(f"side = '{side}'")
         # Fresh names keep these pairs apart from the same ones in the partners' lineage.
         pairs = own.selectExpr(*(f"{name} as {name}" for name in ("block", *PAIR_COLUMNS)))
-        sent = partners.selectExpr("explode(wanted_by) as block", "id", "packed")
+        sent = self._fanned_out(partners).selectExpr("explode(wanted_by) as block", "id", "packed")
         pair_blocks, vector_blocks = (
             rows.repartitionById(self._n_tasks, "block").groupBy("block") for rows in (pairs, sent)
         )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from marquee.operators import als
 from marquee.operators.als import Factors, TrainingSet, fit_als, fold_in_users
 from marquee.operators.evaluation import prediction_error, tune, with_side
 from marquee.plans import collaborative
@@ -47,7 +48,8 @@ def test_new_users_get_the_ridge_solution(spark, request, site):
     assert_rows(collaborative.new_user_vectors(spark, site), expected)
 
 
-def test_hot_movie_and_hot_user_are_split_without_changing_the_result(spark):
+def test_hot_movie_and_hot_user_are_split_without_changing_the_result(spark, monkeypatch):
+    monkeypatch.setattr(als, "_COPIES_PER_TASK", 3)
     draw = np.random.default_rng(1)
     triples = [(uid, 0, float(draw.integers(1, 6))) for uid in range(100)]
     triples += [(-(2**40), mid, float(draw.integers(1, 6))) for mid in range(100)]
