@@ -1,12 +1,14 @@
 """What tasks share for working on Arrow batches of text in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -121,12 +123,14 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
 
     The arguments are broadcast. Caches inside the built object stay warm from task to task.
     """
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
+    # Pickled like a task, the recipe brings its code along to executors that lack the package.
+    recipe = cloudpickle.dumps(partial(build, *arguments))
+    shared = spark.sparkContext.broadcast({"recipe": recipe})
 
     def built() -> T:
         state = shared.value
         if "built" not in state:
-            state["built"] = build(*state["arguments"])
+            state["built"] = cloudpickle.loads(state.pop("recipe"))()
         return state["built"]
 
     return built
