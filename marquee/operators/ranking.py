@@ -36,7 +36,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int | None) ->
     long_keys = materialize(rows.groupBy(*keys).count().where(f"count > {MAX_WINDOW_RANK}"))
     short = without_keys(rows, long_keys, keys).withColumn("rank", in_window)
     long = top_k(with_keys(rows, long_keys, keys), keys, order, None)
-    return short.unionByName(long.where(f"rank <= {k}"))
+    return short.unionByName(long).where(f"rank <= {k}")
 
 
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:

@@ -26,8 +26,6 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-    # Without a checksum file beside every file.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.unix.domain.socket.enabled": "true",
 }
 

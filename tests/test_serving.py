@@ -106,7 +106,8 @@ def test_a_new_tag_becomes_searchable_once_by_either_way(spark, tmp_path, output
     search.search_index_job(spark, site, output)
     updates[0](spark, site, output)
     assert_rows(search.more_like_this(spark, [output, site]).select("mid"), list(zip(range(1, 5))))
-    updates[1](spark, site, output)
+    for update in updates[::-1]:
+        update(spark, site, output)
     index = served.text_index(Warehouse(spark, output), ["tags"])
     assert_rows(index.terms, [("noir", 5, "tags"), ("old", 1, "tags")])
     assert_rows(index.fields, [(6, 11 / 6, "tags")])
