@@ -38,27 +38,32 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text as ``array<int>``. There are no special tokens; null is empty."""
-        encoder = self._encoder
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for block in blocks(pa.record_batch({"text": texts}) for texts in batches):
-                ids, bounds = encoder()(block["text"])
-                yield pa.ListArray.from_arrays(bounds, ids.view(np.int32))
+                yield self.encode_block(block["text"])
 
         return bpe_encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null is empty; null and unknown ids become U+FFFD."""
-        decoder = self._decoder
 
         @F.arrow_udf("string")
-        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                yield pa.array(_decode_lists(decoder(), lists), pa.string())
+        def bpe_decode(lists: pa.Array) -> pa.Array:
+            return self.decode_block(lists)
 
         return bpe_decode(ids)
 
+    def encode_block(self, texts: pa.Array) -> pa.ListArray:
+        """``encode`` for code that already runs in a Python worker."""
+        ids, bounds = self._encoder()(texts)
+        return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
+
+    def decode_block(self, lists: pa.ListArray) -> pa.Array:
+        """``decode`` for code that already runs in a Python worker."""
+        return pa.array(_decode_lists(self._decoder(), lists), pa.string())
+
 
 def build_rank_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Encoder:
     """An encoder that runs every match of ``pattern`` through the transducer of ``ranks``."""

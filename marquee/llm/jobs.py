@@ -1,13 +1,14 @@
 """The corpus operators applied, with their production settings, to the tables of a folder."""
 
 import hashlib
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.blocks import binary_rows, blocks
 from marquee.llm.byte_bpe import ByteBpe, read_ranks
 from marquee.llm.embedding_dedup import embedding_duplicates
 from marquee.llm.exact_dedup import DigestIndex
@@ -77,13 +78,23 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
     bpe = ByteBpe(spark, read_ranks(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)))
-    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", bpe.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
-    )
+
+    def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            ids = bpe.encode_block(block["text"])
+            packed = binary_rows(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
+            yield pa.record_batch(
+                {
+                    "doc_id": block["doc_id"],
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "ids_sha256": _sha256(packed),
+                    "decoded_sha256": _sha256(bpe.decode_block(ids)),
+                }
+            )
+
+    docs = read_table(spark, folder, "documents").selectExpr("bigint(doc_id) as doc_id", "text")
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return spread(docs).mapInArrow(there_and_back, schema)
 
 
 def packed_sequences(
@@ -128,10 +139,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, bounds = lists.values.to_numpy().view(ID_TYPE), lists.offsets.to_numpy()
-    digests = (hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds))
-    return pa.array(digests, pa.string())
+def _sha256(values: pa.Array) -> list[str]:
+    return [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
 
 
 JOBS = (
