@@ -17,7 +17,9 @@ def row_key(doc_id: Column, *content: Column) -> Column:
 
     The key is a struct, and structs compare equal on null fields.
     """
-    return F.struct(doc_id.cast("bigint").alias("doc_id"), F.xxhash64(*content).alias("content"))
+    # The hash skips nulls, so it is told where they are.
+    digest = F.xxhash64(*content, *map(F.isnull, content))
+    return F.struct(doc_id.cast("bigint").alias("doc_id"), digest.alias("content"))
 
 
 def select_rows(rows: DataFrame, key: Column, keys: DataFrame, keep: bool = True) -> DataFrame:

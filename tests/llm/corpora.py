@@ -1,6 +1,7 @@
 """Documents that tests build. Every text, host and address here is made up."""
 
 import random
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -56,8 +57,10 @@ ODD_DOCUMENTS = [
 ]
 
 
-def write_documents(folder: Path, rows: list[tuple]) -> str:
-    pq.write_table(arrow_table(rows, DOCUMENT), folder / "documents.parquet")
+def write_documents(folder: Path, rows: list[tuple], extra: Sequence[str] = ()) -> str:
+    columns = ", ".join([DOCUMENT, *(f"{name} int" for name in extra)])
+    table = arrow_table([(*row, *[7] * len(extra)) for row in rows], columns)
+    pq.write_table(table, folder / "documents.parquet")
     return str(folder)
 
 

@@ -105,7 +105,8 @@ def test_scores_of_whole_documents(spark, larger_site, tmp_path):
     # Made up for the test: held-out texts with their characters in reverse order.
     reversed_of = {doc[0]: next(fresh_ids) for doc in docs[:900] if is_held_out(doc[0])}
     docs += [document(new, docs[old][1][::-1]) for old, new in reversed_of.items()] + ODD_DOCUMENTS
-    rows = jobs.language_model_scores(spark, write_documents(tmp_path, docs)).collect()
+    folder = write_documents(tmp_path, docs, extra=["key", "held_out", "score"])
+    rows = jobs.language_model_scores(spark, folder).collect()
     assert_rows([(row[0], *row[2:6]) for row in rows], by_counting_words(docs, is_held_out))
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert all(-math.inf < row.score < 0 for row in rows)

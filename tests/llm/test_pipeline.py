@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from marquee.llm import jobs
-from tests.llm.corpora import ODD_DOCUMENTS, document, prose, write_documents
+from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, document, prose, write_documents
 from tests.llm.test_packing import assert_well_packed
 from tests.sites import arrow_table
 
@@ -22,7 +22,7 @@ NO_LANGUAGE = document(500, "12 34 56")
 
 def test_each_stage_takes_effect_and_a_broken_run_resumes(spark, tmp_path, output):
     planted = [*WITH_FOOTER, *COPIES, NEAR_COPY, *WITH_PASSAGE, NO_LANGUAGE]
-    folder = write_documents(tmp_path, CLEAN + planted + ODD_DOCUMENTS)
+    folder = write_documents(tmp_path, CLEAN + planted + ODD_DOCUMENTS, extra=CLASHING)
 
     def broken(spark, docs, sf_dir):
         return docs.selectExpr("string(raise_error('stopped for the test'))")
@@ -36,7 +36,7 @@ def test_each_stage_takes_effect_and_a_broken_run_resumes(spark, tmp_path, outpu
         pieces = corpus_pipeline.run(spark, folder, output).collect()
 
     kept = spark.read.parquet(f"{output}/substring_dedup-0")
-    assert kept.dtypes == jobs.read_table(spark, folder, "documents").dtypes
+    assert kept.dtypes == jobs.read_table(spark, folder, "documents").drop(*CLASHING).dtypes
     expected = [
         *CLEAN,
         *(document(100 + n, prose(90, 100 + n)) for n in range(8)),
