@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -34,10 +34,18 @@ def blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``max_bytes`` plus one row in each."""
     for batch in batches:
+        release_memory()
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // max_bytes, prepend=-1))
         for start, end in pairwise([*starts, len(sizes)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A reused worker would otherwise keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,6 @@ LEARNING_RATES = (0.03, 0.015, 0.008, 0.004)
 # Windows per training step, and per batch of scoring.
 _TRAINED_AT_ONCE = 256
 _SCORED_AT_ONCE = 4096
-_BLOCK_BYTES = 2 << 20
 
 
 class TokenizedTexts(NamedTuple):
@@ -115,7 +114,7 @@ def score_texts(texts: TokenizedTexts, model: LanguageModel) -> DataFrame:
     shared = per_worker(texts.table.sparkSession, LanguageModel, *model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "ids", _BLOCK_BYTES):
+        for block in blocks(batches, "ids"):
             ids, bounds = _unpacked_ids(block, len(shared().symbols))
             scores = _log_probabilities(shared(), ids, bounds) / math.log(10)
             yield pa.record_batch(
@@ -162,7 +161,7 @@ def _summed(
     """The sum over all tasks of an array of fixed ``size``, added up cell by cell."""
 
     def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = per_task(blocks(batches, "ids", _BLOCK_BYTES))
+        values = per_task(blocks(batches, "ids"))
         filled = np.flatnonzero(values)
         yield pa.record_batch({"cell": filled, "value": values[filled].astype(np.float64)})
 

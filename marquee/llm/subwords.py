@@ -1,6 +1,5 @@
 """Subword ids of many texts at once, encoding each distinct word only once."""
 
-import json
 import os
 import struct
 from codecs import charmap_decode
@@ -12,16 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marquee.llm.blocks import binary_rows, bounds_of, flat_bytes, per_worker
 from marquee.sources.files import Location
 
 ID_TYPE = np.dtype("<u4")
 # The memory in which a worker keeps the ids of words.
-_CACHE_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+_CACHE_BYTES = 16 << 20
 
 
 def _byte_class(members: Iterable[int]) -> np.ndarray:
@@ -86,29 +86,29 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._known = self._encoded(pa.array([], pa.binary()))
 
     def __call__(self, texts: pa.Array) -> TokenIds:
         data, text_bounds = flat_bytes(texts)
         cuts = _word_bounds(data, text_bounds)
         words = binary_rows(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary), pa.large_binary())
-        ids, word_bounds = flat_bytes(encoded.take(words.indices))
+        ids, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return TokenIds(ids.view(ID_TYPE), bounds)
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        # Frequent words are met early, so the latest ones are the ones to forget.
-        while self._size > _CACHE_BYTES:
-            self._size -= sum(map(len, self._known.popitem())) + _BYTES_PER_ENTRY
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place] for place in new])):
-            found[place] = self._known[words[place]] = ids
-            self._size += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
-        return found
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of these words, which move to the front. The least recent fall off the end."""
+        places = pc.index_in(self._known["word"], distinct)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        met = [self._known.filter(places.is_valid()), self._encoded(distinct.take(new_places))]
+        known = pa.concat_batches([*met, self._known.filter(places.is_null())])
+        self._known = known.slice(0, len(known) * _CACHE_BYTES // max(known.nbytes, 1))
+        return known["ids"].take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        ids = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
+        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.large_binary())})
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -144,10 +144,9 @@ def build_encoder(definition: str) -> Encoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if not settings.get("normalizer") and plain.items() <= splitter.items():
+    splitter = tokenizer.pre_tokenizer
+    by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex
+    if by_pattern and not splitter.add_prefix_space and tokenizer.normalizer is None:
         return WordCache(partial(_encode_words, tokenizer))
     return partial(_encode_whole_texts, tokenizer)
 
