@@ -77,12 +77,13 @@ def drop_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Data
     repeats = materialize(lookup_join(hashed, repeated.hint("shuffle_hash"), "span", "left_semi"))
     place = F.struct("key", "start")
     firsts = repeats.groupBy("span", "check").agg(F.min(place).alias("first"))
+    covered = "transform(spans, span -> sequence(span.start, span.start + span.length - 1))"
     cuts = materialize(
         lookup_join(repeats, firsts, ["span", "check"])
         .where(place != F.col("first"))
-        .select("key", F.expr("explode(sequence(start, start + length - 1))").alias("sentence"))
         .groupBy("key")
-        .agg(F.collect_set("sentence").alias("cut"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+        .selectExpr("key", f"array_distinct(flatten({covered})) as cut")
     )
     return unpacked(
         with_edits(docs, key, cuts),
