@@ -1,6 +1,6 @@
 """Ordering: ranked lists in long and nested form, and sorted storage."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +69,32 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> D
     )
 
 
+def running(
+    rows: DataFrame, key: str, order: Order, column: str, extreme: Callable[[str], Column]
+) -> DataFrame:
+    """Replace ``column`` by its ``F.max`` or ``F.min`` over the key's rows so far, ties included.
+
+    Its values must follow ``order``, so that this is the last one that is not null. As in
+    ``numbered``, a hot key runs over many ranges, each of which hands one value on to the next.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(key, *order).withColumn("_run", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        ranges.groupBy(key, "_run")
+        .agg(extreme(column).alias(column))
+        .select(key, "_run", extreme(column).over(earlier).alias("_before"))
+        .where("_before is not null")
+    )
+    in_run = extreme(column).over(Window.partitionBy(key, "_run").orderBy(*order))
+    return (
+        ranges.join(handed_on, [key, "_run"], "left")
+        .withColumn(column, F.coalesce(in_run, "_before"))
+        .select(rows.columns)
+    )
+
+
 def nest(ranked: DataFrame, key: str, movie: str = "mid", score: str = "score") -> DataFrame:
     """Ranked rows as the served form: one row per key with ``recs``, best entry first."""
     entries = f"sort_array(collect_list(struct(rank, {movie} as mid, {score} as score)))"

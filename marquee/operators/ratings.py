@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import epoch_seconds, millis_to_seconds
 from marquee.functions.numbers import finite, to_stars
 from marquee.operators.joins import lookup_join, with_keys, without_keys
-from marquee.operators.requests import REQUEST_ORDER, of_route
+from marquee.operators.requests import REQUEST_ORDER, last_removals, of_route, outlasting
 
 PAIR = ["uid", "mid"]
 
@@ -56,13 +56,8 @@ def replayed_changes(requests: DataFrame) -> DataFrame:
 
     A removal wipes out all before it, so only the last one and what follows it matter.
     """
-    moment = F.struct(*REQUEST_ORDER)
-    removals = (
-        of_route(requests, "remove_rating").groupBy(PAIR).agg(F.max(moment).alias("removed_at"))
-    )
-    lasting = lookup_join(of_route(requests, "rate"), removals, PAIR, "left").where(
-        F.isnull("removed_at") | (moment > F.col("removed_at"))
-    )
+    removals = last_removals(requests, "remove_rating", PAIR)
+    lasting = outlasting(of_route(requests, "rate"), removals, PAIR)
     return (
         submitted_changes(lasting)
         .join(removals, PAIR, "full")

@@ -1,6 +1,6 @@
 """Selecting service requests, resolving their users and checking their parameters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import finite
@@ -38,16 +38,20 @@ def longest_list(requests: DataFrame) -> int:
     return max(requests.agg(F.max("num")).first()[0] or 1, 1)
 
 
-def screen(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Write requests with their ``uid`` and, if they must be refused, the ``reason``."""
+def refusal() -> Column:
+    """Why a write request with its resolved ``uid`` must be refused, or null."""
     route = F.col("route")
-    reason = (
-        F.when(F.isnull("uid"), "unknown_user")
-        .when((route != "pref") & F.isnull("mid"), "missing_movie")
+    return (
+        F.when((route != "remove_movie") & F.isnull("uid"), "unknown_user")
+        .when(~route.isin("pref", "remove_user") & F.isnull("mid"), "missing_movie")
         .when((route == "rate") & F.isnull(finite("score")), "bad_score")
-        .when(route.isin("newtag", "pref") & F.isnull("text"), "missing_text")
+        .when(route.isin("newtag", "remove_tag", "pref") & F.isnull("text"), "missing_text")
     )
-    return with_profile(requests, profiles, how="left").withColumn("reason", reason)
+
+
+def screen(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Write requests with their ``uid`` and, if they must be refused, the ``reason``."""
+    return with_profile(requests, profiles, how="left").withColumn("reason", refusal())
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -58,3 +62,15 @@ def accepted(screened: DataFrame) -> DataFrame:
 def refused(screened: DataFrame) -> DataFrame:
     """The screened requests that cannot."""
     return screened.where("reason is not null")
+
+
+def last_removals(requests: DataFrame, route: str, key: list[str]) -> DataFrame:
+    """For each key that requests of this route remove, the moment of the last as ``removed_at``."""
+    last = F.max(F.struct(*REQUEST_ORDER))
+    return of_route(requests, route).groupBy(key).agg(last.alias("removed_at"))
+
+
+def outlasting(requests: DataFrame, removals: DataFrame, key: list[str]) -> DataFrame:
+    """The requests made after the ``last_removals`` of their keys, if there are any."""
+    later = F.isnull("removed_at") | (F.struct(*REQUEST_ORDER) > F.col("removed_at"))
+    return lookup_join(requests, removals, key, "left").where(later).drop("removed_at")

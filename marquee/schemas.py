@@ -72,6 +72,12 @@ DERIVED_TABLES = {
     ),
     "mean_scores": TableSpec("mid bigint, avg_score double", key=("mid",)),
     "genre_charts": TableSpec(f"genre string, {RECS}"),
+    "score_counts": TableSpec("mid bigint, score double, n_ratings bigint", key=("mid",)),
+    "counted_events": TableSpec(f"seq bigint, {RATING}", key=("uid", "mid")),
+    "live_charts": TableSpec(
+        "chart string, scope string, mid bigint, rank int, n_ratings bigint, name string, "
+        "avg_score double"
+    ),
     # Models and their lists
     "user_factors": TableSpec("uid bigint, n_ratings bigint, features array<double>"),
     "movie_factors": TableSpec("mid bigint, n_ratings bigint, features array<double>"),
@@ -99,6 +105,7 @@ DERIVED_TABLES = {
     "tag_postings": TableSpec("term string, mid bigint, tf bigint", key=("mid", "term")),
     "tag_field_lengths": TableSpec("mid bigint, field_length bigint", key=("mid",)),
     "tag_term_statistics": TableSpec("term string, df bigint", key=("term",)),
+    "tag_field_statistics": TableSpec("n_docs bigint, avg_length double"),
     # Journals: per key, the requests applied to it and, without a request id, the rows they met.
     "submission_journal": _RATING_JOURNAL,
     "rating_change_journal": _RATING_JOURNAL,
@@ -107,6 +114,12 @@ DERIVED_TABLES = {
     "signups": TableSpec(
         f"{_MOMENT}, username string, uid bigint, outcome string", key=("request_id",)
     ),
+    # All writes together: their verdicts and, for each key they changed, a marker and its old rows.
+    "write_ledger": TableSpec(f"run bigint, {REQUEST}, uid bigint, reason string, sign int"),
+    "original_movies": TableSpec(f"{MOVIE}, is_row boolean"),
+    "original_ratings": TableSpec(f"{RATING}, is_row boolean"),
+    "original_movie_tags": TableSpec(f"{TAG}, is_row boolean"),
+    "original_user_profiles": TableSpec(f"{PROFILE}, is_row boolean"),
     # Live path
     "parsed_events": TableSpec(f"seq bigint, {RATING}"),
     "rating_queues": TableSpec(
@@ -134,6 +147,7 @@ DERIVED_TABLES = {
     "refused_rating_changes": _REFUSED_REQUESTS,
     "refused_tags": _REFUSED_REQUESTS,
     "refused_preferences": _REFUSED_REQUESTS,
+    "refused_writes": _REFUSED_REQUESTS,
 }
 
 TABLES = INPUT_TABLES | DERIVED_TABLES
