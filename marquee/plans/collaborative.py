@@ -23,6 +23,17 @@ APPROXIMATE_REACH = 0.55
 _log = logging.getLogger(__name__)
 
 
+def publish_factors(warehouse: Warehouse, model: Factors) -> DataFrame:
+    """Make this the model that later jobs use, and read back both of its sides."""
+    warehouse.overwrite_all({"user_factors": model.users, "movie_factors": model.movies})
+    return union_all(
+        warehouse.read(f"{side}_factors").selectExpr(
+            f"'{side}' as side", f"{key} as id", "n_ratings", "features"
+        )
+        for side, key in (("user", "uid"), ("movie", "mid"))
+    )
+
+
 def publish_user_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
     """Replace the table of each user's best movies by (uid, mid, score, rank), and read it back."""
     return unnest(warehouse.overwrite("user_lists", nest(lists, "uid")), "uid")
@@ -65,14 +76,14 @@ def offline_recommender_job(
 def als_factors(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Train the model and keep its user and movie factors for later jobs."""
     warehouse = Warehouse(spark, inputs, output)
-    return _publish_factors(warehouse, fit_als(warehouse.read("ratings")))
+    return publish_factors(warehouse, fit_als(warehouse.read("ratings")))
 
 
 def als_warm_start(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Refresh the model in service on today's ratings, starting from its movie vectors."""
     warehouse = Warehouse(spark, inputs, output)
     model = warm_start(warehouse.read("ratings"), served.vectors(warehouse, "movie"))
-    return _publish_factors(warehouse, model)
+    return publish_factors(warehouse, model)
 
 
 def new_user_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -156,13 +167,3 @@ def approximate_vector_neighbours(spark: SparkSession, inputs: Inputs) -> DataFr
     """Nearly all of each movie's 20 nearest movies, from the clusters around it."""
     vectors = served.vectors(Warehouse(spark, inputs), "movie")
     return nearest_movies(vectors, reach=APPROXIMATE_REACH)
-
-
-def _publish_factors(warehouse: Warehouse, model: Factors) -> DataFrame:
-    warehouse.overwrite_all({"user_factors": model.users, "movie_factors": model.movies})
-    return union_all(
-        warehouse.read(f"{side}_factors").selectExpr(
-            f"'{side}' as side", f"{key} as id", "n_ratings", "features"
-        )
-        for side, key in (("user", "uid"), ("movie", "mid"))
-    )

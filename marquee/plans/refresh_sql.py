@@ -1,7 +1,10 @@
 """The part of the result of ``refresh`` that needs no model and no hashing, in DuckDB SQL."""
 
+from marquee.plans.collaborative_sql import NEAREST_MOVIES
 from marquee.plans.loading_sql import LOADED_TABLES
+from marquee.plans.pages_sql import MODEL_ANSWERS
 from marquee.plans.statistics_sql import ALL_STATISTICS
+from marquee.streaming.recommender_sql import LIVE_LISTS
 
 STATISTICS_PER_LOADED_MOVIE = f"""
 with {LOADED_TABLES}
@@ -10,3 +13,15 @@ select mid, coalesce(max(n_ratings) filter (stat = 'count'), 0) as n_ratings,
        min(rank) as best_genre_rank
 from movies left join ({ALL_STATISTICS}) using (mid)
 group by mid"""
+
+# What a rollout offers, given its new factors as ``user_vectors`` and ``movie_vectors``.
+OFFERS_FROM_VECTORS = f"""
+with nearest as materialized ({NEAREST_MOVIES}),
+movie_neighbours as (select mid, other_mid, sim from nearest)
+select 'same' as kind, request_id as owner_id, other_mid as mid, rank, sim as score, name
+from service_requests r join nearest on nearest.mid = r.mid and rank <= num
+join movies on movies.mid = other_mid
+where route = 'same'
+union all select 'wish', request_id, mid, rank, score, name from ({MODEL_ANSWERS})
+union all select 'live', uid, mid, rank, score, name
+from ({LIVE_LISTS}) left join movies using (mid)"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.als import Factors
+from marquee.operators.blending import stored_neighbours
 from marquee.operators.factor_lists import best_movies
 from marquee.operators.genres import genre_charts
 from marquee.operators.joins import key_selection, union_all, with_keys
@@ -80,6 +81,14 @@ def graph(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("movie_neighbours")
 
 
+def neighbours(warehouse: Warehouse, seeds: DataFrame, k: int) -> DataFrame:
+    """(seed_mid, mid, score, rank): the first ``k`` of these seeds' nearest movies."""
+    if (published := warehouse.find("similar_movies")) is not None:
+        lists = with_keys(published.withColumnRenamed("mid", "seed_mid"), seeds, "seed_mid")
+        return materialize(unnest(lists, "seed_mid").where(f"rank <= {k}"))
+    return stored_neighbours(seeds, warehouse.read("movie_neighbours"), k)
+
+
 def charts(warehouse: Warehouse, movie_means: DataFrame) -> DataFrame:
     """(genre, mid, avg_score, rank) of the genre charts."""
     if (published := warehouse.find("genre_charts")) is not None:

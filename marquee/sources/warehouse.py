@@ -32,6 +32,11 @@ class Warehouse:
         # Plain files are listed once per job, not again for every batch of a stream.
         self._load = cache(lambda *source: spark.read.load(*source))
 
+    @property
+    def locations(self) -> list[str]:
+        """The inputs for a job that is to be served from what this one has published."""
+        return [location.path for location in (self.output, *self.inputs)]
+
     def table(self, name: str) -> Table:
         """The table of that name in the output location."""
         return Table(self.spark, f"{self.output.path}/{name}", TABLES[name])
