@@ -48,15 +48,21 @@ from (
 ) join ({MOVIES_WITH_MEANS}) using (mid)
 where rank <= 100"""
 
-TRENDING = f"""
+
+def trending_by(counts: str) -> str:
+    """The trending chart of the monthly counts that the query ``counts`` selects."""
+    return f"""
 select mid, rank, yearmonth, n_ratings, name, avg_score
 from (
     select *, row_number() over (order by yearmonth desc, n_ratings desc, mid)::int as rank
-    from ({MONTHLY_COUNTS})
+    from ({counts})
 ) join ({MOVIES_WITH_MEANS}) using (mid)
 where rank <= 100
 qualify rank = min(rank) over (partition by mid)"""
 
+
+TRENDING = trending_by(MONTHLY_COUNTS)
+
 NEW_RELEASES = f"""
 select mid, row_number() over (order by release_date desc nulls last, mid)::int as rank,
        release_date, name, avg_score

@@ -9,15 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import year_month
-from marquee.operators.joins import union_all, without_keys
+from marquee.operators.joins import union_all
 from marquee.operators.ratings import PAIR, apply_changes, latest_events
-from marquee.operators.statistics import monthly_counts, monthly_totals, with_finite_score
+from marquee.operators.statistics import with_finite_score
+from marquee.plans.statistics import publish_charts
 from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
 from marquee.sources.layouts import KeyedCopy, StoredRatings
 from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
+from marquee.streaming.figures import MonthlyCounts, MovieFigures, count_moves
 
 
 def rating_upsert_stream(
@@ -59,7 +60,7 @@ def movie_statistics_stream(
         at = batch.position
         before = materialize(scores.read(at, batch.touched(*PAIR)))
         after = materialize(latest_events(before.unionByName(batch.rows)))
-        moves = _moves(before, after, ["mid", "score"], "n_raters")
+        moves = count_moves(before, after, ["mid", "score"], "n_raters")
         contributions = [
             batch.add_counts(score_counts, moves, ["mid"]),
             statistics.read(at, batch.touched("mid")).select("mid", "n_events"),
@@ -88,28 +89,44 @@ def monthly_counts_stream(
     warehouse = Warehouse(spark, inputs, output)
     starting = warehouse.starting_rows("ratings")
     history = KeyedCopy(starting.select(PAIR), starting.count())
-    counts = warehouse.started_from("monthly_counts", monthly_counts(monthly_totals(starting)))
-    first_times = warehouse.table("live_first_times")
+    counts = MonthlyCounts(warehouse)
 
     def update(batch: Batch) -> None:
         of_pairs = batch.touched(*PAIR)
-        before = materialize(first_times.read(batch.position, of_pairs))
-        stored = of_pairs(history.near(batch.rows))
-        new = without_keys(batch.rows.select(before.columns), stored, PAIR)
-        after = materialize(before.union(new).groupBy(PAIR).agg(F.min("ts").alias("ts")))
-        first_times.replace(after, batch.position)
-        cell = [year_month(F.col("ts")).alias("yearmonth"), "mid"]
-        moves = _moves(before, after, cell, "n_ratings").where("yearmonth is not null")
-        batch.add_counts(counts, moves, ["mid", "yearmonth"])
+        counts.update(batch, of_pairs, of_pairs(history.near(batch.rows)))
 
     run_batches(_events(warehouse, feed), update, warehouse, "monthly_counts", feed)
-    return counts.read()
+    return warehouse.read("monthly_counts")
 
 
-def _events(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    return with_finite_score(feed.read(warehouse, "rating_events"))
+def live_charts_job(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
+    """Keep the statistics current, and with them the trending, most-rated and genre charts.
 
+    A batch changes the figures of the movies that it touches. The charts are then drawn anew from
+    the stored figures, since a movie can also fall out of one, and are published in one commit.
+    """
+    warehouse = Warehouse(spark, inputs, output)
+    starting, charts = warehouse.starting_rows("ratings"), warehouse.table("live_charts")
+    loads = [
+        lambda: KeyedCopy(starting.select(*PAIR, "score"), starting.count()),
+        partial(MonthlyCounts, warehouse),
+        partial(MovieFigures, warehouse),
+    ]
+    history, *statistics = concurrently(spark, loads)
+    if not charts.exists():
+        publish_charts(warehouse)
 
-def _moves(before: DataFrame, after: DataFrame, cell: list, count: str) -> DataFrame:
-    """Minus one in the cell where each pair was counted, and plus one where it is counted now."""
-    return before.select(*cell, F.lit(-1).alias(count)).union(after.select(*cell, F.lit(1)))
+    def update(batch: Batch) -> None:
+        of_pairs = batch.touched(*PAIR)
+        stored = materialize(of_pairs(history.near(batch.rows)))
+        concurrently(spark, [partial(kept.update, batch, of_pairs, stored) for kept in statistics])
+        publish_charts(warehouse)
+
+    run_batches(_events(warehouse, feed), update, warehouse, "live_charts", feed)
+    return charts.read()
+
+
+def _events(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    return with_finite_score(feed.read(warehouse, "rating_events"))

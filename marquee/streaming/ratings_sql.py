@@ -1,7 +1,13 @@
 """The final results of ``ratings`` in DuckDB SQL."""
 
 from marquee.plans.maintenance_sql import merged_ratings
-from marquee.plans.statistics_sql import SECONDS, counts_by_month
+from marquee.plans.statistics_sql import (
+    GENRE_CHARTS,
+    MOST_RATED,
+    SECONDS,
+    counts_by_month,
+    trending_by,
+)
 
 _LIVE_PAIRS = """
 select uid, mid, last(score order by ts, seq) as new_score, min(ts) as new_ts, count(*) as n_events
@@ -19,3 +25,18 @@ MONTHLY_COUNTS_AFTER_EVENTS = counts_by_month(
         union all
         select mid, new_ts from ({_LIVE_PAIRS}) anti join ratings using (uid, mid)"""
 )
+
+CHARTS_AFTER_EVENTS = f"""
+with merged as materialized ({RATINGS_AFTER_EVENTS}),
+months as materialized ({MONTHLY_COUNTS_AFTER_EVENTS})
+from (
+    with ratings as (from merged)
+    select 'trending' as chart, yearmonth::varchar as scope, mid, rank, n_ratings, name, avg_score
+    from ({trending_by("from months")})
+    union all
+    select 'most_rated', 'all', mid, rank, n_ratings, name, avg_score from ({MOST_RATED})
+    union all
+    select 'genre', genre, mid, rank, n_ratings, name, avg_score
+    from ({GENRE_CHARTS})
+    join (select mid, count(*) as n_ratings from ratings group by mid) using (mid)
+)"""
