@@ -17,6 +17,16 @@ from marquee.sources.warehouse import Inputs, Warehouse
 SEARCHED_FIELDS = ("name", "descri")
 
 
+def start_index(warehouse: Warehouse) -> None:
+    """Publish the index of the inputs' catalogue and tags, unless there is an index already."""
+    if warehouse.find("field_statistics") is None:
+        found = document_postings(warehouse.read("movies"), warehouse.starting_rows("movie_tags"))
+        postings = warehouse.started_from("postings", clustered(found, *TERM, "mid"))
+        index = with_statistics(postings.read())
+        warehouse.overwrite("term_statistics", index.terms)
+        warehouse.overwrite("field_statistics", index.fields)
+
+
 def search_documents(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish one search document per movie: its record and its distinct tags."""
     warehouse = Warehouse(spark, inputs, output)

@@ -13,10 +13,13 @@ select *, (
 ) as tags
 from movies m"""
 
-POSTINGS = f"""
+
+def postings_of(documents: str) -> str:
+    """The postings, with their statistics, of the documents that the query selects."""
+    return f"""
 with occurrences as (
     select field, mid, {TERMS_OF_TEXT} as term
-    from ({DOCUMENTS}) unpivot (text for field in (name, descri, genres, actors, directors, tags))
+    from ({documents}) unpivot (text for field in (name, descri, genres, actors, directors, tags))
 ),
 lengths as (select field, mid, count(*) as field_length from occurrences group by all)
 select field, term, mid, tf, field_length, count(*) over (partition by field, term) as df,
@@ -26,6 +29,9 @@ join lengths using (field, mid)
 join (select field, count(*) as n_docs, avg(field_length) as avg_length from lengths group by all)
 using (field)"""
 
+
+POSTINGS = postings_of(DOCUMENTS)
+
 WORD_HITS = f"""
 with field_scores as (
     select request_id, mid, field, sum({_BM25}) as score
@@ -67,10 +73,10 @@ group by request_id, mid
 qualify rank <= 100"""
 
 
-def hits_like(seeds: str) -> str:
+def hits_like(seeds: str, postings: str = POSTINGS) -> str:
     """The textually closest movies of the ids that the query ``seeds`` selects."""
     return f"""
-with postings as materialized ({POSTINGS}),
+with postings as materialized ({postings}),
 typical as (
     select mid as seed_mid, field, term from postings
     where mid in ({seeds}) and tf >= 2 and df >= 5
@@ -88,4 +94,6 @@ having count(*) >= n_terms * 3 // 10
 qualify rank <= 100"""
 
 
-SIMILAR_TEXT_HITS = hits_like("select mid from service_requests where route = 'same'")
+REQUESTED_SEEDS = "select mid from service_requests where route = 'same'"
+
+SIMILAR_TEXT_HITS = hits_like(REQUESTED_SEEDS)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from marquee.functions.text import name_hash, words
 from marquee.operators.accounts import replay_accounts
 from marquee.operators.joins import key_selection, lookup_join, union_all, without_keys
-from marquee.operators.requests import REQUEST_ORDER, accepted, of_route, screen
+from marquee.operators.requests import REQUEST_ORDER, accepted, of_route, refused, screen
+from marquee.operators.tags import as_tags
 from marquee.operators.text_index import field_lengths
 from marquee.operators.tfidf import term_counts
-from marquee.plans.tag_field import TagField, movies_per_term
+from marquee.plans import search
+from marquee.plans.tag_field import TagField, TaggedDocuments, movies_per_term
 from marquee.runtime import concurrently, materialize
 from marquee.sources.feeds import Feed
+from marquee.sources.tables import Table
 from marquee.sources.warehouse import Inputs, Warehouse
 from marquee.streaming.batches import Batch, run_batches
 
@@ -28,28 +31,49 @@ def tag_index_stream(
     """
     warehouse = Warehouse(spark, inputs, output)
     field = TagField(warehouse)
-    postings, lengths, terms = field.postings, field.lengths, field.terms
-    posting = ["mid", "term"]
 
     def index(batch: Batch) -> None:
-        profiles = batch.touched("username")(warehouse.read("user_profiles"))
-        listed = batch.touched("mid")(warehouse.read("movies").select("mid"))
-        tags = lookup_join(accepted(screen(batch.rows, profiles)), listed, "mid")
-        added = materialize(term_counts(tags, words("text")))
-        totals = batch.add_counts(postings, added, posting)
-        new_postings = totals.join(added, [*posting, "tf"], "left_semi")
-        updates = [
-            partial(batch.add_counts, terms, movies_per_term(new_postings), ["term"]),
-            partial(batch.add_counts, lengths, field_lengths(added), ["mid"]),
-        ]
-        concurrently(spark, updates)
+        _index_tags(warehouse, field, batch, accepted(_screened(warehouse, batch)))
 
     submissions = of_route(feed.read(warehouse, "service_requests"), "newtag")
-    if (refreshed_until := postings.offset("newtag")) is not None:
-        submissions = submissions.where(F.col("request_id") > refreshed_until)
     run_batches(submissions, index, warehouse, "tag_index", feed)
-    with_lengths = lookup_join(postings.read(), lengths.read(), "mid")
-    return lookup_join(with_lengths, terms.read(), "term")
+    with_lengths = lookup_join(field.postings.read(), field.lengths.read(), "mid")
+    return lookup_join(with_lengths, field.terms.read(), "term")
+
+
+def tags_to_search_job(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
+    """Store and index the stream of tag submissions, then answer the more-like-this requests.
+
+    Each batch sets refused requests aside, appends the others to the tag table, and extends the
+    search documents and postings of the catalogue movies among them. This includes the work of
+    ``tag_index_stream``, so an output is kept by one of the two.
+    """
+    warehouse = Warehouse(spark, inputs, output)
+    starts = [
+        partial(warehouse.started_from, "movie_tags", warehouse.starting_rows("movie_tags")),
+        partial(TaggedDocuments, warehouse),
+        partial(TagField, warehouse),
+        partial(search.start_index, warehouse),
+    ]
+    stored, documents, field, _ = concurrently(spark, starts)
+    quarantine = warehouse.table("refused_tags")
+
+    def handle(batch: Batch) -> None:
+        at, screened = batch.position, materialize(_screened(warehouse, batch))
+        tags = accepted(screened)
+        steps = [
+            partial(_index_tags, warehouse, field, batch, tags),
+            lambda: documents.table.replace(documents.extended(tags, batch.touched("mid"), at), at),
+            partial(stored.append, as_tags(_new_to(stored, tags)), at),
+            partial(quarantine.replace, refused(screened), at),
+        ]
+        concurrently(spark, steps)
+
+    submissions = of_route(feed.read(warehouse, "service_requests"), "newtag")
+    run_batches(submissions, handle, warehouse, "tags_to_search", feed)
+    return search.more_like_this(spark, warehouse.locations)
 
 
 def account_changes_stream(
@@ -95,3 +119,28 @@ def account_changes_stream(
     hashed = changes.where("username is not null").withColumn("uid", name_hash("username"))
     run_batches(hashed, merge, warehouse, "account_changes", feed)
     return profiles.read()
+
+
+def _screened(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    return screen(batch.rows, batch.touched("username")(warehouse.read("user_profiles")))
+
+
+def _new_to(table: Table, tags: DataFrame) -> DataFrame:
+    """The 'newtag' requests that no batch job has merged into the table yet."""
+    merged_until = table.offset("newtag")
+    return tags if merged_until is None else tags.where(F.col("request_id") > merged_until)
+
+
+def _index_tags(warehouse: Warehouse, field: TagField, batch: Batch, tags: DataFrame) -> None:
+    """Add the terms of a batch's accepted tags to the counts of their catalogue movies."""
+    listed, posting = batch.touched("mid")(warehouse.read("movies").select("mid")), ["mid", "term"]
+    indexed = lookup_join(_new_to(field.postings, tags), listed, "mid")
+    added = materialize(term_counts(indexed, words("text")))
+    totals = batch.add_counts(field.postings, added, posting)
+    new_postings = totals.join(added, [*posting, "tf"], "left_semi")
+    updates = [
+        partial(batch.add_counts, field.terms, movies_per_term(new_postings), ["term"]),
+        partial(batch.add_counts, field.lengths, field_lengths(added), ["mid"]),
+    ]
+    concurrently(warehouse.spark, updates)
+    field.remeasure()

@@ -1,7 +1,13 @@
 """The final results of ``requests`` in DuckDB SQL."""
 
 from marquee.plans.maintenance_sql import JUDGED_SIGNUPS, NEW_TAGS, with_preferences
-from marquee.plans.search_sql import TERMS_OF_TEXT
+from marquee.plans.search_sql import (
+    DOCUMENTS,
+    REQUESTED_SEEDS,
+    TERMS_OF_TEXT,
+    hits_like,
+    postings_of,
+)
 
 TAG_POSTINGS = f"""
 with texts as (
@@ -14,6 +20,13 @@ select term, mid, count(*) as tf, sum(tf) over (partition by mid)::bigint as fie
 from (select mid, {TERMS_OF_TEXT} as term from texts semi join movies using (mid))
 group by term, mid"""
 
+_TAGGED_DOCUMENTS = f"""
+select * exclude (added) replace (concat_ws('|', tags, added) as tags)
+from ({DOCUMENTS})
+left join (select mid, string_agg(text, '|') as added from ({NEW_TAGS}) group by mid) using (mid)"""
+
+SIMILAR_TEXT_HITS_AFTER_TAGS = hits_like(REQUESTED_SEEDS, postings_of(_TAGGED_DOCUMENTS))
+
 _ENROLLED = f"""
 select request_id, signup.username, uid, ts_ms
 from ({JUDGED_SIGNUPS}) signup join service_requests using (request_id)
