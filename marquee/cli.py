@@ -10,6 +10,7 @@ from threading import Thread
 from pyspark.sql import SparkSession
 
 from marquee.plans import (
+    backtest,
     collaborative,
     content,
     history,
@@ -21,6 +22,7 @@ from marquee.plans import (
     search,
     statistics,
     storage,
+    writes,
 )
 from marquee.session import build_session
 from marquee.sources.feeds import Feed
@@ -37,7 +39,9 @@ _JOB_MODULES = (
     content,
     search,
     maintenance,
+    writes,
     history,
+    backtest,
     pages,
     refresh,
     log,

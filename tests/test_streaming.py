@@ -12,17 +12,20 @@ from pyspark.errors import StreamingQueryException
 
 from marquee.plans.history import priority_lists_from_history
 from marquee.plans.maintenance import RATING_FEED, merge_submissions, rating_change_feed
+from marquee.plans.maintenance_sql import APPENDED_TAGS, EXTENDED_DOCUMENT_TAGS
 from marquee.schemas import TABLES
 from marquee.sources.feeds import Feed, decode_messages, number_kafka_records
 from marquee.sources.tables import Table
 from marquee.sources.warehouse import Warehouse
-from marquee.streaming import log, queues, recommender, requests
+from marquee.streaming import log, queues, ratings, recommender, requests
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.sites import (
+    JULY_2024,
     ODD_SITE,
     arrow_table,
     frame,
+    movie,
     numbered_requests,
     profile,
     request,
@@ -37,6 +40,7 @@ FEED_OF = {
     recommender.log_to_recommendations_job: "app_log",
     recommender.submissions_to_recommendations_job: "service_requests",
     requests.tag_index_stream: "service_requests",
+    requests.tags_to_search_job: "service_requests",
     requests.account_changes_stream: "service_requests",
 }
 FILE_BY_FILE = Feed(options={"maxFilesPerTrigger": "1"})
@@ -86,6 +90,30 @@ def test_result_survives_late_rows_and_a_failure_in_mid_batch(spark, tmp_path, o
         merge_submissions(at_once)
         for table in ("ratings", "refused_submissions"):
             assert_rows(streamed.read(table), at_once.read(table).collect())
+    if job is requests.tags_to_search_job:
+        read = Warehouse(spark, output).read
+        appended = f"select * exclude (is_new) from ({APPENDED_TAGS})"
+        n_new = assert_matches_sql(read("movie_tags"), appended, site) - len(ODD_SITE["movie_tags"])
+        assert n_new + read("refused_tags").count() == sum(row[2] == "newtag" for row in rows)
+        extended = f"select mid, tags from ({EXTENDED_DOCUMENT_TAGS})"
+        assert_matches_sql(read("search_documents").select("mid", "tags"), extended, site)
+
+
+def test_a_rerating_takes_a_movie_off_its_genre_chart_and_adds_no_count(spark, tmp_path, output):
+    site = write_tables(
+        tmp_path / "site",
+        movies=[movie(mid, genres="War") for mid in range(11)],
+        genre_labels=[("War",)],
+        ratings=[(7, 0, 1e30, 0), (7, 0, None, 0), *((8, mid, 4.0, 0) for mid in range(11))],
+    )
+
+    def entries_after(event: tuple):
+        deliver(site, "rating_events", [event])
+        return ratings.live_charts_job(spark, site, output).where("mid = 0").drop("mid", "name")
+
+    charts = [("trending", "197001", 1, 3), ("most_rated", "all", 1, 3), ("genre", "War", 1, 3)]
+    assert_rows(entries_after((1, 7, 0, math.nan, JULY_2024)), [(*c, 5e29) for c in charts])
+    assert_rows(entries_after((2, 7, 0, 1.0, JULY_2024)), [(*c, 2.0) for c in charts[:2]])
 
 
 def test_a_list_is_replaced_even_by_an_empty_one_and_others_stay(spark, tmp_path, output):
