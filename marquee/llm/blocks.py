@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RELEASE_AFTER_BYTES = 4 * BLOCK_BYTES
 
 
 class Words(NamedTuple):
@@ -29,12 +31,29 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def map_wide_rows(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` in batches the size of a block, unless the session names a size of its own.
+
+    A batch is held several times over, in the JVM outside its heap and in the Python worker. At
+    Spark's default of 64 MB that can be 200 MB a task. The setting is read when the result is
+    computed, so it stays on the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BLOCK_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``max_bytes`` plus one row in each."""
+    unreleased = 0
     for batch in batches:
-        release_memory()
+        unreleased += batch.nbytes
+        if unreleased >= _RELEASE_AFTER_BYTES:
+            release_memory()
+            unreleased = 0
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // max_bytes, prepend=-1))
         for start, end in pairwise([*starts, len(sizes)]):

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from marquee.llm import minhash
-from marquee.llm.blocks import binary_rows, blocks, bounds_of, flat_bytes, groups, rebatched
+from marquee.llm.blocks import (
+    binary_rows,
+    blocks,
+    bounds_of,
+    flat_bytes,
+    groups,
+    map_wide_rows,
+    rebatched,
+)
 from marquee.llm.components import LINK_SUMMARY, summarize_links, with_classes
 from marquee.llm.minhash import JaccardSettings
 from marquee.llm.rows import ROW_KEY, row_key, select_rows
@@ -67,7 +75,8 @@ def _key(docs: DataFrame) -> Column:
 def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     texts = docs.select(_key(docs).alias("key"), docs["text"])
     sketches = materialize(
-        spread(texts).mapInArrow(
+        map_wide_rows(
+            spread(texts),
             partial(_sketch, settings=settings),
             f"key {ROW_KEY}, set_id binary, size int, bands array<bigint>",
         )
@@ -77,7 +86,8 @@ def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         .agg(*map(F.expr, ["count(*) as copies", "min(key.doc_id) as first", "min(key) as key"]))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    summaries = _tiles(texts, nodes, settings).mapInArrow(
+    summaries = map_wide_rows(
+        _tiles(texts, nodes, settings),
         partial(_compare_tiles, settings=settings, needed=minhash.matches_needed(settings)),
         LINK_SUMMARY,
     )
@@ -121,9 +131,10 @@ def _tiles(texts: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> Dat
         .where("n_slices > 1")
     )
     shingled = (
-        select_rows(texts, texts["key"], candidates.select("key"))
-        .mapInArrow(
-            partial(_shingle, settings=settings), f"key {ROW_KEY}, shingles binary, minima binary"
+        map_wide_rows(
+            select_rows(texts, texts["key"], candidates.select("key")),
+            partial(_shingle, settings=settings),
+            f"key {ROW_KEY}, shingles binary, minima binary",
         )
         .dropDuplicates(["key"])
         .join(candidates, "key")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import blocks, per_worker
+from marquee.llm.blocks import blocks, map_wide_rows, per_worker
 from marquee.llm.rows import row_key, select_rows, unpacked, with_row
 from marquee.llm.text_likelihood import TextModel
 from marquee.operators.joins import lookup_join
@@ -106,7 +106,8 @@ def identify_languages(
         "declared",
     )
     scored = materialize(
-        spread(rows).mapInArrow(
+        map_wide_rows(
+            spread(rows),
             partial(_own_evidence, model=shared_model, settings=settings),
             with_row(rows, "suffix string, domain string, host string, own array<double>"),
         )

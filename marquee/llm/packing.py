@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import binary_rows, blocks, bounds_of, places_within
+from marquee.llm.blocks import binary_rows, blocks, bounds_of, map_wide_rows, places_within
 from marquee.llm.rows import unpacked
 from marquee.llm.subwords import load_encoder
 from marquee.operators.joins import union_all
@@ -53,7 +53,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
 
     texts = spread(docs.selectExpr("bigint(doc_id) as doc_id", "text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(cut, schema)
+    return map_wide_rows(texts, cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

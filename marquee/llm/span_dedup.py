@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from marquee.llm.blocks import blocks, bounds_of, scrambled
+from marquee.llm.blocks import blocks, bounds_of, map_wide_rows, scrambled
 from marquee.llm.rows import ROW_KEY, row_key, unpacked, with_edits
 from marquee.operators.joins import lookup_join
 from marquee.runtime import materialize, spread
@@ -68,7 +68,8 @@ def drop_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Data
     """
     key = row_key(docs["doc_id"], docs["text"])
     hashed = materialize(
-        spread(docs.select(key.alias("key"), docs["text"])).mapInArrow(
+        map_wide_rows(
+            spread(docs.select(key.alias("key"), docs["text"])),
             partial(_hash_spans, shape=shape),
             f"key {ROW_KEY}, start int, length int, span bigint, check int",
         )

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import blocks, flat_bytes, split_words
+from marquee.llm.blocks import blocks, flat_bytes, map_wide_rows, split_words
 from marquee.runtime import materialize, task_count
 
 UNDETERMINED = "und"
@@ -55,12 +55,14 @@ def fit_text_model(docs: DataFrame, label: str = "lang", max_examples: int = 500
     sizes = materialize(labelled.groupBy("language").count())
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-    counts = (
+    examples = (
         labelled.join(F.broadcast(sizes), "language")
         .where(f"pmod(xxhash64(text), count) < {max_examples}")
         .dropDuplicates(["language", "text"])
         .repartition(task_count(docs.sparkSession))
-        .mapInArrow(_count_ngrams, "language string, feature bigint, n double")
+    )
+    counts = (
+        map_wide_rows(examples, _count_ngrams, "language string, feature bigint, n double")
         .groupBy("language", "feature")
         .agg(F.sum("n").alias("n"))
         .toArrow()
