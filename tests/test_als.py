@@ -162,3 +162,11 @@ def test_split_ignores_partitioning_and_divides_copies(spark):
     test, train = (row["count(1)"] for row in totals[0])
     assert totals[0] == totals[1]
     assert test + train == 150_000 and abs(test / 150_000 - 0.2) < 0.005
+
+
+def test_warm_start_sizes_its_blocks_by_the_given_vectors(spark, monkeypatch):
+    monkeypatch.setattr(als, "_NUMBERS_PER_BLOCK", 20_000)
+    monkeypatch.setattr(TrainingSet, "refine", lambda training, *_: training.largest_block())
+    ratings = spark.range(1000).selectExpr("id div 10 as uid", "id % 50 as mid", "3d as score")
+    vectors = spark.range(50).selectExpr("id as mid", "array(1f, float(id)) as features")
+    assert als.warm_start(ratings, vectors) == 1000
