@@ -71,3 +71,12 @@ def without_broadcasts(settings, monkeypatch):
     """Make small tables take the joins that large ones do."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
+@pytest.fixture
+def scratch_tables(settings, tmp_path):
+    """A function that lists the scratch tables of one test that are still on disk."""
+    folder = tmp_path / "scratch"
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": folder.as_uri()})
+    return lambda: list(folder.rglob("step-*"))

@@ -1,6 +1,7 @@
 """Training keeps only the step at hand on disk."""
 
 from marquee.operators.als import TrainingSet, fit_als
+from marquee.plans.collaborative import als_factors
 from tests.compare import assert_rows
 from tests.disk import assert_shuffles_released, shuffle_files
 
@@ -29,3 +30,16 @@ def test_waves_do_not_change_the_model(spark):
     assert in_waves._n_waves > 1
     whole = fit_als(ratings, n_factors=3, iterations=1).movies.collect()
     assert_rows(in_waves.fit(3, iterations=1).movies, whole, tolerance=1e-5)
+
+
+def test_a_fit_leaves_only_the_two_sides_of_its_model(spark, scratch_tables):
+    model = fit_als(some_ratings(spark), n_factors=3, iterations=1)
+    assert len(scratch_tables()) == 2
+    assert [side.count() for side in model] == [61, 17]
+
+
+def test_a_published_model_is_not_kept_twice(spark, scratch_tables, tmp_path):
+    some_ratings(spark).selectExpr("*", "0L as ts").write.parquet(f"{tmp_path}/ratings.parquet")
+    factors = als_factors(spark, str(tmp_path))
+    assert not scratch_tables()
+    assert factors.where("size(features) = 200").count() == 61 + 17
