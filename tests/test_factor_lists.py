@@ -135,3 +135,10 @@ def test_offline_job_publishes_the_exact_lists_of_its_model(spark, sample_site,
     assert_rows(collaborative.offline_recommender_job(spark, sample_site, output), expected)
     assert warehouse.read("user_lists").count() == len({row[0] for row in lists["user"]})
     assert warehouse.read("similar_movies").count() == len({row[0] for row in lists["movie"]})
+
+
+def test_approximate_neighbours_are_as_good_over_many_regions(spark, larger_site, monkeypatch):
+    monkeypatch.setattr(vector_index, "REGION_ITEMS", 30)
+    vectors = read_rows(larger_site, "movie_vectors")
+    found = collaborative.approximate_vector_neighbours(spark, larger_site)
+    assert_nearly_all_found(found, vectors, vectors, 0.8)
