@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.brute_force import as_vectors
 from tests.compare import assert_rows
 from tests.sites import MAX_ID, MIN_ID, frame, read_rows
+from tests.test_products import directions_in_clusters
 
 
 @pytest.fixture
@@ -142,3 +143,11 @@ def test_approximate_neighbours_are_as_good_over_many_regions(spark, larger_site
     vectors = read_rows(larger_site, "movie_vectors")
     found = collaborative.approximate_vector_neighbours(spark, larger_site)
     assert_nearly_all_found(found, vectors, vectors, 0.8)
+
+
+def test_exact_neighbours_stay_within_their_small_clusters(spark):
+    vectors = list(enumerate(directions_in_clusters(400, 8).tolist()))
+    movies, meter = frame(spark, vectors, "movie_vectors"), spark.sparkContext.accumulator(0)
+    found = nearest_movies(movies, threshold=0.95, meter=meter).collect()
+    assert len(found) == 7 * 3200 and all(row.mid // 8 == row.other_mid // 8 for row in found)
+    assert meter.value < 0.02 * 3200**2
