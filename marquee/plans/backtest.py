@@ -38,7 +38,9 @@ def recommender_backtest_job(spark: SparkSession, inputs: Inputs) -> DataFrame:
         return best_movies(Factors(asking, model.movies), movies)
 
     def by_priority() -> DataFrame:
-        history, graph = with_keys(ratings, users, "uid"), SimilarityGraph(served.graph(warehouse))
+        # Selecting these ratings can take a shuffle of all, and several steps read them.
+        history = materialize(with_keys(ratings, users, "uid"))
+        graph = SimilarityGraph(served.graph(warehouse))
         return priority_lists(materialize(newest_ratings(history)), history, graph)
 
     def judge(name: str, lists: Callable[[], DataFrame]) -> DataFrame:
