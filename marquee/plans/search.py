@@ -1,5 +1,7 @@
 """The search index of the catalogue, and the searches that visitors send."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.catalogue import with_details
@@ -15,18 +17,33 @@ from marquee.sources.journals import Journal
 from marquee.sources.warehouse import Inputs, Warehouse
 
 SEARCHED_FIELDS = ("name", "descri")
+# Sorting postings takes about ten times their stored size on disk, so a catalogue larger than this
+# is indexed in segments that take turns. A lookup reads from every segment, so they stay few.
+SEGMENT_MOVIES = 1 << 16
+_MAX_SEGMENTS = 4
 
 
 def start_index(warehouse: Warehouse) -> None:
     """Publish the index of the inputs' catalogue and tags, unless there is an index already."""
     if warehouse.find("field_statistics") is None:
-        found = document_postings(warehouse.read("movies"), warehouse.starting_rows("movie_tags"))
-        postings = warehouse.started_from("postings", clustered(found, *TERM, "mid"))
+        movies, tags = warehouse.read("movies"), warehouse.starting_rows("movie_tags")
+        postings = warehouse.table("postings")
+        if not postings.exists():
+            postings.overwrite_in_parts(_segments(movies, tags))
         index = with_statistics(postings.read())
         warehouse.overwrite("term_statistics", index.terms)
         warehouse.overwrite("field_statistics", index.fields)
 
 
+def _segments(movies: DataFrame, tags: DataFrame) -> list[DataFrame]:
+    """All postings, as one sorted run for each share of the movies."""
+    n_segments = min(max(math.ceil(movies.count() / SEGMENT_MOVIES), 1), _MAX_SEGMENTS)
+    return [
+        clustered(document_postings(movies.where(due), tags.where(due)), *TERM, "mid")
+        for due in (f"pmod(xxhash64(mid), {n_segments}) = {nth}" for nth in range(n_segments))
+    ]
+
+
 def search_documents(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Publish one search document per movie: its record and its distinct tags."""
     warehouse = Warehouse(spark, inputs, output)

@@ -51,13 +51,14 @@ def tags_to_search_job(
     ``tag_index_stream``, so an output is kept by one of the two.
     """
     warehouse = Warehouse(spark, inputs, output)
+    # These two shuffle the whole catalogue, so they take turns on disk.
+    documents = TaggedDocuments(warehouse)
+    search.start_index(warehouse)
     starts = [
         partial(warehouse.started_from, "movie_tags", warehouse.starting_rows("movie_tags")),
-        partial(TaggedDocuments, warehouse),
         partial(TagField, warehouse),
-        partial(search.start_index, warehouse),
     ]
-    stored, documents, field, _ = concurrently(spark, starts)
+    stored, field = concurrently(spark, starts)
     quarantine = warehouse.table("refused_tags")
 
     def handle(batch: Batch) -> None:
